@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 # CSV options that keep free text unchanged through a write and a read:
 # quotes are escaped by doubling, no whitespace is trimmed, records may span
-# lines, and NULL is kept apart from the empty string.
+# lines, and NULL is kept apart from the empty string (the writer quotes an
+# empty string as "" and the reader turns that back into an empty string).
 CSV_TEXT_OPTIONS = {
     "escape": '"',
     "quote": '"',
@@ -20,7 +21,6 @@ CSV_TEXT_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "nullValue": "\u0000",
-    "emptyValue": '""',
     "encoding": "UTF-8",
 }
 
