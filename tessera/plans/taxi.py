@@ -55,11 +55,13 @@ def mart_rules(start: str = MART_START, end: str = MART_END) -> list[tuple[str,
 
 
 def keeps(start: str = MART_START, end: str = MART_END) -> Column:
-    """True when a trip passes every rule (NULL never passes)."""
+    """Filter condition: every rule passes. A NULL input makes the condition
+    NULL, which a filter drops like false. The plain conjunction lets Spark
+    push each bound into the Parquet scan."""
     cond = None
     for _, passes in mart_rules(start, end):
         cond = passes if cond is None else cond & passes
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def shape_mart(trips: DataFrame) -> DataFrame:
