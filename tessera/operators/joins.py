@@ -42,4 +42,6 @@ def lookup_by_keys(df: DataFrame, keys: DataFrame | list, key: str) -> DataFrame
     if isinstance(keys, list):
         wanted = [k for k in keys if k is not None]
         return df.filter(F.col(key).isin(wanted))
-    return df.join(keys.select(key), key, "left_semi")
+    # Distinct keys first: a key listed many times becomes one row before
+    # the join, so it cannot skew the join's partitions.
+    return df.join(keys.select(key).distinct(), key, "left_semi")

@@ -42,9 +42,10 @@ def gather_sorted(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """All values of each key as one ascending list, repeats kept.
 
     Repeats are first collapsed to (value, times) pairs by a partial
-    aggregate, so only distinct values per key cross the shuffle; the
-    list is expanded again at the end. One key's list is one output row,
-    so it must fit in a task's memory.
+    aggregate, so only distinct values per key cross the shuffle and the
+    gathered list is bounded by the number of distinct values (for
+    ratings, the catalogue), not by how many rows a hot key has. The list
+    is expanded again only in the output row.
     """
     counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_times"))
     gathered = counted.groupBy(key).agg(

@@ -123,17 +123,19 @@ def append_new_urls(spark: SparkSession, pages: DataFrame, table: str) -> None:
 
     The first occurrence is a ``min_by`` aggregate, which Spark reduces per
     partition before the shuffle, so a url repeated on many pages costs one
-    row per partition.
+    row per partition; only then are stored urls removed.
     """
     docs = flatten_documents(classify_pages(pages), keep=["fetched_at", "page_id"])
-    stored = spark.table(table).select(F.col("url").alias("_stored"))
-    fresh = docs.join(stored, docs["url"].eqNullSafe(stored["_stored"]), "left_anti")
-    first = fresh.groupBy("url").agg(
+    first = docs.groupBy("url").agg(
         F.min_by(
             F.struct("created_at", "contents", "title"), F.struct("fetched_at", "page_id", "pos")
         ).alias("d")
     )
-    first.select("url", "d.created_at", "d.contents", "d.title").write.insertInto(table)
+    # One row per url is left, so the anti join against the stored urls
+    # sees no hot key however often a url repeats.
+    stored = spark.table(table).select(F.col("url").alias("_stored"))
+    fresh = first.join(stored, first["url"].eqNullSafe(stored["_stored"]), "left_anti")
+    fresh.select("url", "d.created_at", "d.contents", "d.title").write.insertInto(table)
 
 
 def search_ingest_rerun_safe(spark: SparkSession, data_dir: str) -> DataFrame:
