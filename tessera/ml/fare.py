@@ -57,6 +57,12 @@ def fit_features(mart: DataFrame) -> PipelineModel:
     return Pipeline(stages=feature_stages()).fit(mart)
 
 
+def feature_width(featured: DataFrame) -> int | None:
+    """Length of the assembled feature vector, from the column's metadata."""
+    attrs = featured.schema["features"].metadata.get("ml_attr", {})
+    return attrs.get("num_attrs")
+
+
 def regression(alpha: float, reg_param: float, max_iter: int, features: int | None = None) -> LinearRegression:
     solver = "normal" if features is None or features <= NORMAL_SOLVER_MAX_FEATURES else "auto"
     return LinearRegression(
@@ -123,12 +129,13 @@ def cross_validate(
     """Mean held-out RMSE of every (alpha, reg_param) over ``folds`` folds.
 
     The feature stages are refitted on each fold's training part; all
-    candidates of a fold then share those features, and their fits run as
-    concurrent Spark jobs. Returns [(alpha, reg_param, avg_rmse)].
+    candidates of a fold then share those features and are fitted as
+    concurrent Spark jobs. The held-out part is scored by every candidate
+    in one pass: each model adds its own prediction column and one
+    aggregate computes all the errors. Returns [(alpha, reg_param, avg_rmse)].
     """
     grid = list(product(alphas, reg_params))
     assigned = sample.withColumn("_fold", (F.rand(seed) * folds).cast("int")).cache()
-    evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
     totals = [0.0] * len(grid)
     try:
         for fold in range(folds):
@@ -137,15 +144,22 @@ def cross_validate(
             features = fit_features(train)
             train_f = features.transform(train).select("features", LABEL).cache()
             valid_f = features.transform(valid).select("features", LABEL).cache()
+            width = feature_width(train_f)
 
-            def score(i: int) -> tuple[int, float]:
+            def fit(i: int):
                 alpha, reg = grid[i]
-                model = regression(alpha, reg, max_iter).fit(train_f)
-                return i, evaluator.evaluate(model.transform(valid_f))
+                return regression(alpha, reg, max_iter, width).fit(train_f).setPredictionCol(f"_p{i}")
 
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                for i, rmse in pool.map(score, range(len(grid))):
-                    totals[i] += rmse
+                models = list(pool.map(fit, range(len(grid))))
+            scored = valid_f
+            for model in models:
+                scored = model.transform(scored)
+            errors = scored.agg(*[
+                F.sqrt(F.avg(F.pow(F.col(f"_p{i}") - F.col(LABEL), 2))).alias(f"_e{i}") for i in range(len(grid))
+            ]).first()
+            for i in range(len(grid)):
+                totals[i] += float(errors[f"_e{i}"])
             train_f.unpersist()
             valid_f.unpersist()
     finally:
@@ -166,8 +180,12 @@ def best_params(metrics: list[tuple[float, float, float]]) -> tuple[float, float
 # ------------------------------------------------------------- training
 
 def train_model(train: DataFrame, alpha: float, reg_param: float, max_iter: int = 50) -> PipelineModel:
-    """Feature stages and regression fitted on ``train`` as one model."""
-    return Pipeline(stages=feature_stages() + [regression(alpha, reg_param, max_iter)]).fit(train)
+    """Feature stages and regression fitted on ``train``, kept together as
+    one model so that scoring takes raw mart rows."""
+    features = fit_features(train)
+    featured = features.transform(train)
+    lr = regression(alpha, reg_param, max_iter, feature_width(featured)).fit(featured)
+    return PipelineModel(stages=[*features.stages, lr])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
