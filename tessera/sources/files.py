@@ -8,6 +8,7 @@ Writers replace or append whole datasets; nothing is gathered on the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV options that keep free text unchanged through a write and a read:
@@ -63,6 +64,15 @@ def read_parquet(
     return reader.parquet(path)
 
 
+def read_landed_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Response files landed one per file (JSON bodies) as rows of
+    (source, body): the whole text of each file, parsed later per row so
+    that one unreadable file is quarantined instead of failing the read."""
+    return spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("source"), F.col("value").alias("body")
+    )
+
+
 def inline_table(spark: SparkSession, rows, schema) -> DataFrame:
     """A small table from local rows (tests and parameters only)."""
     return spark.createDataFrame(rows, schema)

@@ -21,6 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.messages import (
     FRAUD_TOPIC,
+    encode_payment,
+    has_key,
+    is_object,
     LEGIT_TOPIC,
     SUSPICIOUS_RECIPIENTS,
     SUSPICIOUS_TYPES,
@@ -147,6 +150,40 @@ def start_line_renderer(
     return _start(lines, sink_dir, checkpoint_dir)
 
 
+def start_encoder(
+    messages: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Reshape arriving payments into five-field messages stamped with the
+    broker time in Seoul; messages without PAYMENT_TYPE, AMOUNT and TO are
+    skipped."""
+    v = parse_json_bytes(F.col("value"))
+    usable = is_object(v) & has_key(v, "PAYMENT_TYPE") & has_key(v, "AMOUNT") & has_key(v, "TO")
+    encoded = messages.filter(usable).select(
+        "partition", "offset", encode_payment(v, F.col("timestamp")).alias("value")
+    )
+    return _start(encoded, sink_dir, checkpoint_dir, None, available_now)
+
+
+def trace_rows(messages: DataFrame) -> DataFrame:
+    """Fraud flag, payment type and recipient of each routable message."""
+    v = parse_json_bytes(F.col("value"))
+    r = route(v)
+    return messages.filter(r != "rejected").select(
+        "partition", "offset", (r == FRAUD_TOPIC).alias("suspicious"),
+        field_text(v, "PAYMENT_TYPE").alias("payment_type"), field_text(v, "TO").alias("recipient"),
+    )
+
+
+def start_trace(messages: DataFrame, sink: str = "console", query_name: str | None = None) -> StreamingQuery:
+    """Show passing payments as (suspicious, type, recipient) on the
+    console, or keep them in an in-memory table named ``query_name`` for
+    small checks (``sink="memory"``; not fault tolerant)."""
+    writer = trace_rows(messages).writeStream.format(sink).outputMode("append")
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.start()
+
+
 def start_replica(messages: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """A named reader: copy (partition, offset, value) of every message to
     a sink. Its checkpoint is its stored position; the file sink commits
@@ -209,6 +246,6 @@ def latest_by_batch(spark: SparkSession, sink_dir: str, key: str, schema: str) -
 __all__ = [
     "FRAUD_TOPIC", "LEGIT_TOPIC", "MESSAGE_SCHEMA", "ROUTED_SCHEMA", "file_source", "kafka_source",
     "route_messages", "start_router", "start_kafka_router", "routed_topic", "render_lines",
-    "start_line_renderer", "start_replica", "payment_amounts", "running_totals",
+    "start_line_renderer", "start_encoder", "trace_rows", "start_trace", "start_replica", "payment_amounts", "running_totals",
     "start_running_totals", "latest_by_batch",
 ]

@@ -100,3 +100,24 @@ def test_routes_add_up_to_the_input(spark, odd_dir):
     counts = {r["route"]: r["count"] for r in routed.groupBy("route").count().collect()}
     assert sum(counts.values()) == total
     assert set(counts) <= {"fraud_payments", "legit_payments", "rejected"}
+
+
+def test_encoder_and_trace_streams(spark, tmp_path):
+    from tessera.streaming import payments as pay
+
+    instant = dt.datetime(2022, 5, 20, 23, 30, tzinfo=dt.timezone.utc)
+    rows = [
+        (None, _payment("롯데", "stranger").encode(), "payments", 0, 0, instant, 0),
+        (None, b'{"TO": "me"}', "payments", 0, 1, instant, 0),
+    ]
+    landing = str(tmp_path / "in")
+    spark.createDataFrame(rows, pay.MESSAGE_SCHEMA).write.parquet(landing)
+    pay.start_encoder(pay.file_source(spark, landing), str(tmp_path / "enc"), str(tmp_path / "c")).awaitTermination()
+    encoded = spark.read.parquet(str(tmp_path / "enc")).collect()
+    assert len(encoded) == 1
+    assert json.loads(bytes(encoded[0].value))["DATE"] == "05/21/2022"
+    query = pay.start_trace(pay.file_source(spark, landing), sink="memory", query_name="payment_trace_check")
+    query.processAllAvailable()
+    query.stop()
+    traced = spark.table("payment_trace_check").collect()
+    assert [(r.suspicious, r.payment_type, r.recipient) for r in traced] == [(True, "롯데", "stranger")]

@@ -97,3 +97,19 @@ def test_word_counts_order(spark):
     texts = spark.createDataFrame([("b a  a\tCafé\ncafé",), ("a b",)], "content string")
     got = [(r.word, r.occurrences) for r in word_counts(texts, "content").collect()]
     assert got == [("a", 3), ("b", 2), ("Café", 1), ("café", 1)]
+
+
+def test_landed_response_files_read_whole(spark, tmp_path):
+    from tessera.plans.search import classify_pages, flatten_documents
+    from tessera.sources.files import read_landed_responses
+
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    body = json.dumps({"documents": [{"contents": "a\\nb", "datetime": "", "title": "t", "url": "u"}], "meta": {}},
+                      indent=2)
+    (folder / "page-1.json").write_text(body, encoding="utf-8")
+    (folder / "page-2.json").write_text('{"documents": [', encoding="utf-8")
+    pages = read_landed_responses(spark, str(folder))
+    classified = classify_pages(pages)
+    assert sorted((r.reason or "ok") for r in classified.collect()) == ["ok", "unparsable"]
+    assert [r.url for r in flatten_documents(classified).collect()] == ["u"]
