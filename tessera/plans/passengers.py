@@ -138,6 +138,16 @@ def old_passengers_by_class(spark: SparkSession, data_dir: str, limit: float = 7
     )
 
 
+def passenger_survival_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class and sex: passengers, survivors and the survival rate."""
+    passengers = load_passengers(spark, data_dir)
+    return passengers.groupBy("Pclass", "Sex").agg(
+        F.count(F.lit(1)).alias("passengers"),
+        F.sum("Survived").cast("bigint").alias("survivors"),
+        F.avg("Survived").alias("survival_rate"),
+    )
+
+
 # ------------------------------------------------------------------ sorts
 
 def sort_names_desc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,3 +349,10 @@ SELECT PassengerId, SibSp, CAST(SibSp AS BIGINT) * SibSp AS sibsp_squared FROM p
 UDF_DEFAULT_STRING_SQL = """
 SELECT PassengerId, SibSp, CAST(CAST(SibSp AS BIGINT) * SibSp AS VARCHAR) AS sibsp_squared FROM passengers
 """
+
+# Passengers, survivors and survival rate per class and sex.
+PASSENGER_SURVIVAL_BY_CLASS_SQL = """
+SELECT Pclass, Sex, CAST(count(*) AS BIGINT) AS passengers, CAST(sum(Survived) AS BIGINT) AS survivors,
+       avg(Survived) AS survival_rate
+FROM passengers GROUP BY Pclass, Sex
+"""

@@ -186,6 +186,33 @@ def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payment_recipient_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stamped payment date (the DATE field, Seoul calendar day) and
+    recipient: routable payments, those routed to fraud, and the sum of
+    integer amounts. Redeliveries count each time; a DATE that is not a
+    valid MM/dd/yyyy date gives a NULL day."""
+    messages = _parsed(load_messages(spark, data_dir))
+    v = F.col("_v")
+    r = route(v)
+    day = F.when(
+        field_text(v, "DATE").rlike(r"^\d{2}/\d{2}/\d{4}$"),
+        F.try_to_timestamp(field_text(v, "DATE"), F.lit("MM/dd/yyyy")),
+    ).cast("date")
+    amount = F.when(
+        F.schema_of_variant(F.variant_get(v, "$.AMOUNT", "variant")) == "BIGINT",
+        F.try_variant_get(v, "$.AMOUNT", "bigint"),
+    )
+    routable = messages.filter(r != "rejected").select(
+        day.alias("payment_date"), field_text(v, "TO").alias("recipient"),
+        (r == FRAUD_TOPIC).cast("int").alias("f"), amount.alias("amount"),
+    )
+    return routable.groupBy("payment_date", "recipient").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("f").cast("bigint").alias("fraud"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("amount_sum"),
+    )
+
+
 # ------------------------------------------------------------ DuckDB SQL
 
 _ROUTED = """
@@ -290,3 +317,15 @@ SELECT l.group_id, l.topic, l.partition, l.committed_offset AS current_offset, e
        e.log_end_offset - l.committed_offset AS lag
 FROM latest l LEFT JOIN ends e ON l.topic = e.topic AND l.partition = e.partition
 """
+
+# Routable payments, fraud and integer amounts per stamped day and recipient.
+PAYMENT_RECIPIENT_DAILY_TOTALS_SQL = _ROUTED + """
+SELECT CASE WHEN regexp_matches(json_extract_string(o, '$.DATE'), '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
+            THEN CAST(try_strptime(json_extract_string(o, '$.DATE'), '%m/%d/%Y') AS DATE) END AS payment_date,
+       json_extract_string(o, '$.TO') AS recipient,
+       CAST(count(*) AS BIGINT) AS payments,
+       CAST(sum(CASE WHEN route = 'fraud_payments' THEN 1 ELSE 0 END) AS BIGINT) AS fraud,
+       CAST(coalesce(sum(CASE WHEN json_type(o, '$.AMOUNT') IN ('BIGINT', 'UBIGINT')
+                              THEN CAST(json_extract(o, '$.AMOUNT') AS BIGINT) END), 0) AS BIGINT) AS amount_sum
+FROM r WHERE route <> 'rejected' GROUP BY 1, 2
+"""

@@ -176,6 +176,21 @@ def fare_quantiles_by_zone(spark: SparkSession, data_dir: str, accuracy: int = 1
     )
 
 
+def zone_pair_fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pick-up and drop-off zone pair over cleaned trips: trips, total
+    fare, total miles and fare per mile (total fare over total miles), to
+    spot routes priced unlike their distance."""
+    mart = clean_trips(load_trips(spark, data_dir))
+    per_pair = mart.groupBy(
+        F.col("pickup_location_id").alias("PULocationID"), F.col("dropoff_location_id").alias("DOLocationID")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("total_fare"),
+        F.sum("trip_distance").alias("total_miles"),
+    )
+    return per_pair.withColumn("fare_per_mile", F.col("total_fare") / F.col("total_miles"))
+
+
 _KEPT = """
 WITH kept AS (
   SELECT * FROM taxi_trips
@@ -234,3 +249,10 @@ r AS (
 SELECT rule, CAST(sum(f) AS BIGINT) AS failing, CAST(sum(CASE WHEN n = 1 THEN f ELSE 0 END) AS BIGINT) AS only_failing
 FROM r GROUP BY rule
 """
+
+# Fare per mile per zone pair of cleaned trips.
+ZONE_PAIR_FARE_PER_MILE_SQL = _KEPT + """
+SELECT PULocationID, DOLocationID, CAST(count(*) AS BIGINT) AS trips, sum(total_amount) AS total_fare,
+       sum(trip_distance) AS total_miles, sum(total_amount) / sum(trip_distance) AS fare_per_mile
+FROM kept GROUP BY 1, 2
+"""
