@@ -104,3 +104,31 @@ def test_als_recovers_low_rank_ratings(spark):
         ranked.sort()
         assert [rk for rk, _ in ranked] == list(range(1, len(ranked) + 1)) and len(ranked) <= 5
         assert all(a[1] >= b[1] for a, b in zip(ranked, ranked[1:]))
+
+
+def test_stream_scoring_equals_batch(spark, tmp_path):
+    import datetime as dt
+
+    from tessera.plans.taxi import TAXI_SCHEMA, clean_trips
+    from tessera.streaming.trips import run_fare_scoring_stream
+
+    rng = random.Random(4)
+    rows = []
+    for i in range(400):
+        ts = dt.datetime(2021, 2, 1 + i % 27, i % 24, 5)
+        dist = rng.uniform(0.5, 15)
+        rows.append((1, ts, ts, rng.randint(0, 4), dist, 1, "N", rng.choice([1, 2, 3]), rng.choice([4, 5]), 1,
+                     1.0, 0.0, 0.5, 0.0, 0.0, 0.3, 3 + 2 * dist + rng.random(), 2.5))
+    trips = spark.createDataFrame(rows, TAXI_SCHEMA)
+    landing = str(tmp_path / "trips")
+    trips.write.parquet(landing)
+    model = fare.train_model(clean_trips(trips), 0.1, 0.1)
+    path = str(tmp_path / "model")
+    fare.save_model(model, path)
+    sink = run_fare_scoring_stream(spark, landing, path, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    streamed = spark.read.parquet(sink)
+    batch = fare.predict(model, clean_trips(trips))
+    assert streamed.count() == batch.count() == clean_trips(trips).count()
+    s = sorted((round(r.trip_distance, 9), r.prediction) for r in streamed.collect())
+    b = sorted((round(r.trip_distance, 9), r.prediction) for r in batch.collect())
+    assert all(abs(x[1] - y[1]) <= 1e-9 * max(1.0, abs(y[1])) for x, y in zip(s, b))

@@ -60,3 +60,30 @@ def test_running_totals_and_replica_after_restarts(spark, tmp_path):
     assert got == {"하나": (4, 250, 1), "롯데": (2, 5, 1), "현대": (1, 1, 0)}
     replica = spark.read.parquet(str(tmp_path / "replica"))
     assert sorted(r.offset for r in replica.collect()) == list(range(8))
+
+
+def test_row_messages_match_python_csv_and_decode(spark, tmp_path, odd_dir):
+    import csv
+    import io
+    import json
+
+    from tessera.plans.ride_messages import decode_rows, publish_rows
+    from tessera.plans.rides import RIDE_HEADER
+
+    source = os.path.join(odd_dir, "ride_lines.parquet")
+    out = str(tmp_path / "run")
+    topic = publish_rows(spark, source, out)
+    published = sorted(json.dumps(json.loads(bytes(r.value).decode("utf-8")))
+                       for r in spark.read.parquet(topic).collect())
+    expected = []
+    for (line,) in spark.read.parquet(source).collect():
+        line = line[:-1] if line.endswith("\r") else line
+        if line and line != RIDE_HEADER:
+            expected.append(json.dumps(next(csv.reader(io.StringIO(line)))))
+    assert published == sorted(expected)
+    decoded = spark.read.parquet(decode_rows(spark, topic, out))
+    assert decoded.count() == len(expected)
+    sample = decoded.filter(F.col("pickup_datetime").isNotNull()).first()
+    assert sample.license.startswith("HV") and sample.PULocationID is not None
+    bad = decoded.filter(F.col("pickup_datetime").isNull()).count()
+    assert bad < decoded.count()
