@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,6 +64,27 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply SQL settings for the duration of a block, then restore them.
+
+    A streaming query copies the session's settings when it starts and
+    keeps its shuffle partition count in its checkpoint, so settings made
+    around ``start()`` belong to that query alone.
+    """
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session zone to UTC so that dates of instants are UTC dates."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.session import session_conf
+
 from tessera.functions.messages import (
     FRAUD_TOPIC,
     encode_payment,
@@ -214,10 +216,13 @@ def running_totals(messages: DataFrame) -> DataFrame:
     )
 
 
-def start_running_totals(messages: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_running_totals(
+    messages: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True, state_partitions: int = 8
+) -> StreamingQuery:
     """Publish the updated totals of each micro-batch to
     ``sink_dir/batch_id=<n>``. A replayed batch overwrites its own folder,
-    so it is never added twice."""
+    so it is never added twice. The state holds one row per payment type,
+    so a few state partitions (fixed at the first start) are enough."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
@@ -228,7 +233,8 @@ def start_running_totals(messages: DataFrame, sink_dir: str, checkpoint_dir: str
         .foreachBatch(publish)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    with session_conf(messages.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+        return writer.start()
 
 
 def latest_by_batch(spark: SparkSession, sink_dir: str, key: str, schema: str) -> DataFrame:
