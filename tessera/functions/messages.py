@@ -8,7 +8,7 @@ built-in expression, so it runs inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import SEOUL, wall_time
@@ -126,6 +126,84 @@ def encode_payment(v: Column, broker_time: Column, zone: str = SEOUL) -> Column:
     return F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8")
 
 
+DECODED_FIELDS = [
+    "p_reason", "p_route", "p_type", "p_to", "p_date", "p_time", "p_amount",
+    "p_date_str", "p_time_str", "p_amount_int", "p_is_amount", "p_has_amount",
+    "p_type_raw", "p_amount_raw", "p_to_raw",
+]
+
+
+def decode_payments(
+    messages: DataFrame,
+    recipients: tuple[str, ...] = SUSPICIOUS_RECIPIENTS,
+    types: tuple[str, ...] = SUSPICIOUS_TYPES,
+) -> DataFrame:
+    """Parse every message once and add its decoded fields as columns.
+
+    The value is parsed by one generator over a one-element array and the
+    fields are extracted by a second, so each is computed once per row;
+    filters on them stay above the generators instead of being pushed
+    below with the JSON parsing copied into every reference. Added columns: p_reason (reject reason or NULL), p_route,
+    the decoded texts p_type, p_to, p_date, p_time, p_amount (NULL for JSON
+    null or an absent key), p_date_str and p_time_str (only when those are
+    JSON strings), p_amount_int with p_is_amount (a JSON integer),
+    p_has_amount, and the raw VARIANT values p_type_raw, p_amount_raw and
+    p_to_raw for re-encoding.
+    """
+    parsed = messages.select(
+        "*", F.inline(F.array(F.struct(parse_json_bytes(F.col("value")).alias("_v"))))
+    )
+    v = F.col("_v")
+
+    def string_or_null(key: str) -> Column:
+        return F.when(F.schema_of_variant(field(v, key)) == "STRING", field_text(v, key))
+
+    is_int = is_integer_field(v, "AMOUNT")
+    fields = F.struct(
+        reject_reason(v).alias("p_reason"),
+        route(v, recipients, types).alias("p_route"),
+        field_text(v, "PAYMENT_TYPE").alias("p_type"),
+        field_text(v, "TO").alias("p_to"),
+        field_text(v, "DATE").alias("p_date"),
+        field_text(v, "TIME").alias("p_time"),
+        field_text(v, "AMOUNT").alias("p_amount"),
+        string_or_null("DATE").alias("p_date_str"),
+        string_or_null("TIME").alias("p_time_str"),
+        F.when(is_int, F.try_variant_get(v, "$.AMOUNT", "bigint")).alias("p_amount_int"),
+        is_int.alias("p_is_amount"),
+        has_key(v, "AMOUNT").alias("p_has_amount"),
+        field(v, "PAYMENT_TYPE").alias("p_type_raw"),
+        field(v, "AMOUNT").alias("p_amount_raw"),
+        field(v, "TO").alias("p_to_raw"),
+    )
+    return parsed.select(*messages.columns, F.inline(F.array(fields)))
+
+
+def _shown_text(c: str) -> Column:
+    return F.coalesce(F.col(c), F.lit("None"))
+
+
+def decoded_line() -> Column:
+    """``[type] date time << to - amount >>`` from decoded columns."""
+    return F.concat(
+        F.lit("["), _shown_text("p_type"), F.lit("] "), _shown_text("p_date"), F.lit(" "), _shown_text("p_time"),
+        F.lit(" << "), _shown_text("p_to"), F.lit(" - "), _shown_text("p_amount"), F.lit(" >>"),
+    )
+
+
+def decoded_encoding(broker_time: Column, zone: str = SEOUL) -> Column:
+    """Five-field message from decoded columns, stamped in ``zone``."""
+    local = wall_time(broker_time, zone)
+    body = F.struct(
+        F.date_format(local, "MM/dd/yyyy").alias("DATE"),
+        F.date_format(local, "HH:mm:ss").alias("TIME"),
+        F.col("p_type_raw").alias("PAYMENT_TYPE"),
+        F.col("p_amount_raw").alias("AMOUNT"),
+        F.col("p_to_raw").alias("TO"),
+    )
+    return F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8")
+
+
 def json_string_array(values: Column) -> Column:
     """An array of strings as UTF-8 JSON bytes."""
     return F.encode(F.to_json(values), "UTF-8")

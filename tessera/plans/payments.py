@@ -18,13 +18,9 @@ from tessera.functions.dates import SEOUL, instant_from_local, micros_between
 from tessera.functions.messages import (
     FRAUD_TOPIC,
     LEGIT_TOPIC,
-    encode_payment,
-    field_text,
-    has_key,
-    is_object,
-    parse_json_bytes,
-    reject_reason,
-    route,
+    REJECTED,
+    decode_payments,
+    decoded_encoding,
 )
 from tessera.session import run_dir, table_path
 from tessera.sources.files import read_parquet
@@ -35,8 +31,9 @@ def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "payment_messages"))
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_v", parse_json_bytes(F.col("value")))
+def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message table with every value parsed once and decoded."""
+    return decode_payments(load_messages(spark, data_dir))
 
 
 # ---------------------------------------------------------- stream jobs
@@ -84,29 +81,30 @@ def payment_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- reports
 
 def payment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = _parsed(load_messages(spark, data_dir))
-    reason = reject_reason(F.col("_v"))
-    return messages.filter(reason.isNotNull()).select("partition", "offset", "value", reason.alias("reason"))
+    messages = decoded(spark, data_dir)
+    return messages.filter(F.col("p_reason").isNotNull()).select(
+        "partition", "offset", "value", F.col("p_reason").alias("reason")
+    )
+
+
+def _routable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decoded(spark, data_dir).filter(F.col("p_route") != REJECTED)
 
 
 def payment_trace_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud flag, payment type and recipient of each routable message."""
-    messages = _parsed(load_messages(spark, data_dir))
-    r = route(F.col("_v"))
-    return messages.filter(r != "rejected").select(
+    return _routable(spark, data_dir).select(
         "partition",
         "offset",
-        (r == FRAUD_TOPIC).alias("suspicious"),
-        field_text(F.col("_v"), "PAYMENT_TYPE").alias("payment_type"),
-        field_text(F.col("_v"), "TO").alias("recipient"),
+        (F.col("p_route") == FRAUD_TOPIC).alias("suspicious"),
+        F.col("p_type").alias("payment_type"),
+        F.col("p_to").alias("recipient"),
     )
 
 
 def fraud_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = _parsed(load_messages(spark, data_dir))
-    r = route(F.col("_v"))
-    routable = messages.filter(r != "rejected").select(
-        field_text(F.col("_v"), "PAYMENT_TYPE").alias("payment_type"), (r == FRAUD_TOPIC).cast("int").alias("f")
+    routable = _routable(spark, data_dir).select(
+        F.col("p_type").alias("payment_type"), (F.col("p_route") == FRAUD_TOPIC).cast("int").alias("f")
     )
     return routable.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("f").cast("bigint").alias("fraud")
@@ -114,12 +112,12 @@ def fraud_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_message_encode(spark: SparkSession, data_dir: str, zone: str = SEOUL) -> DataFrame:
-    """Five-field messages stamped with the broker time in Seoul."""
-    messages = _parsed(load_messages(spark, data_dir))
-    v = F.col("_v")
-    usable = is_object(v) & has_key(v, "PAYMENT_TYPE") & has_key(v, "AMOUNT") & has_key(v, "TO")
+    """Five-field messages stamped with the broker time in Seoul, for every
+    message that is an object with PAYMENT_TYPE, AMOUNT and TO."""
+    messages = decoded(spark, data_dir)
+    usable = F.col("p_reason").isNull() & F.col("p_has_amount")
     return messages.filter(usable).select(
-        "partition", "offset", encode_payment(v, F.col("timestamp"), zone).alias("value")
+        "partition", "offset", decoded_encoding(F.col("timestamp"), zone).alias("value")
     )
 
 
@@ -153,12 +151,10 @@ def payment_arrival_delay(
 ) -> DataFrame:
     """Messages that reached the topic more than ``threshold_seconds``
     after the Seoul date and time stamped inside them."""
-    messages = _parsed(load_messages(spark, data_dir))
-    v = F.col("_v")
-    date_text = F.when(F.schema_of_variant(F.variant_get(v, "$.DATE", "variant")) == "STRING", field_text(v, "DATE"))
-    time_text = F.when(F.schema_of_variant(F.variant_get(v, "$.TIME", "variant")) == "STRING", field_text(v, "TIME"))
-    timed = messages.filter(is_object(v)).select(
-        "partition", "offset", "timestamp", instant_from_local(date_text, time_text, zone).alias("event_time")
+    messages = decoded(spark, data_dir)
+    timed = messages.select(
+        "partition", "offset", "timestamp",
+        instant_from_local(F.col("p_date_str"), F.col("p_time_str"), zone).alias("event_time"),
     )
     delayed = timed.filter(F.col("event_time").isNotNull()).withColumn(
         "delay_seconds", micros_between(F.col("timestamp"), F.col("event_time"))
@@ -191,20 +187,13 @@ def payment_recipient_daily_totals(spark: SparkSession, data_dir: str) -> DataFr
     recipient: routable payments, those routed to fraud, and the sum of
     integer amounts. Redeliveries count each time; a DATE that is not a
     valid MM/dd/yyyy date gives a NULL day."""
-    messages = _parsed(load_messages(spark, data_dir))
-    v = F.col("_v")
-    r = route(v)
+    date_text = F.col("p_date")
     day = F.when(
-        field_text(v, "DATE").rlike(r"^\d{2}/\d{2}/\d{4}$"),
-        F.try_to_timestamp(field_text(v, "DATE"), F.lit("MM/dd/yyyy")),
+        date_text.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_timestamp(date_text, F.lit("MM/dd/yyyy"))
     ).cast("date")
-    amount = F.when(
-        F.schema_of_variant(F.variant_get(v, "$.AMOUNT", "variant")) == "BIGINT",
-        F.try_variant_get(v, "$.AMOUNT", "bigint"),
-    )
-    routable = messages.filter(r != "rejected").select(
-        day.alias("payment_date"), field_text(v, "TO").alias("recipient"),
-        (r == FRAUD_TOPIC).cast("int").alias("f"), amount.alias("amount"),
+    routable = _routable(spark, data_dir).select(
+        day.alias("payment_date"), F.col("p_to").alias("recipient"),
+        (F.col("p_route") == FRAUD_TOPIC).cast("int").alias("f"), F.col("p_amount_int").alias("amount"),
     )
     return routable.groupBy("payment_date", "recipient").agg(
         F.count(F.lit(1)).alias("payments"),

@@ -48,17 +48,19 @@ def readable(body: Column) -> Column:
 
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``reason`` ('no_body', 'unparsable' or NULL when readable)
-    and ``docs``, the typed documents array of readable pages."""
-    body = _body()
+    and ``docs``, the typed documents array of readable pages.
+
+    The body is parsed once per row by a generator, so later filters on
+    ``reason`` or ``docs`` do not copy the parsing into each reference."""
+    parsed = pages.select("*", F.inline(F.array(F.struct(_body().alias("_body")))))
+    body = F.col("_body")
     reason = (
         F.when(F.col("body").isNull(), F.lit("no_body"))
         .when(~readable(body), F.lit("unparsable"))
     )
-    return pages.withColumn("_body", body).select(
-        "*",
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.try_variant_get(F.col("_body"), "$.documents", DOCUMENTS_TYPE)).alias("docs"),
-    ).drop("_body")
+    docs = F.try_variant_get(body, "$.documents", DOCUMENTS_TYPE)
+    fields = F.struct(reason.alias("reason"), F.when(reason.isNull(), docs).alias("docs"))
+    return parsed.select(*pages.columns, F.inline(F.array(fields)))
 
 
 def flatten_documents(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -22,20 +22,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.session import session_conf
 
 from tessera.functions.messages import (
+    FRAUD_ALERT_PREFIX,
     FRAUD_TOPIC,
-    encode_payment,
-    has_key,
-    is_object,
     LEGIT_TOPIC,
+    REJECTED,
     SUSPICIOUS_RECIPIENTS,
     SUSPICIOUS_TYPES,
-    field_text,
-    fraud_alert_line,
-    is_integer_field,
-    parse_json_bytes,
-    payment_line,
-    reject_reason,
-    route,
+    decode_payments,
+    decoded_encoding,
+    decoded_line,
 )
 
 MESSAGE_SCHEMA = (
@@ -91,8 +86,8 @@ def route_messages(
     """(partition, offset, value, route): each message with the topic it
     belongs to — fraud, legit, or the 'rejected' quarantine. The value is
     forwarded as the original bytes."""
-    v = parse_json_bytes(F.col("value"))
-    return messages.select("partition", "offset", "value", route(v, recipients, types).alias("route"))
+    decoded = decode_payments(messages.select("partition", "offset", "value"), recipients, types)
+    return decoded.select("partition", "offset", "value", F.col("p_route").alias("route"))
 
 
 def _start(df: DataFrame, sink_dir: str, checkpoint_dir: str, partition_by=None, available_now=True) -> StreamingQuery:
@@ -139,9 +134,9 @@ def routed_topic(spark: SparkSession, router_sink: str, topic: str) -> DataFrame
 
 
 def render_lines(routed: DataFrame, alert: bool) -> DataFrame:
-    v = parse_json_bytes(F.col("value"))
-    line = fraud_alert_line(v) if alert else payment_line(v)
-    return routed.select("partition", "offset", line.alias("line"))
+    decoded = decode_payments(routed.select("partition", "offset", "value"))
+    line = F.concat(F.lit(FRAUD_ALERT_PREFIX), decoded_line()) if alert else decoded_line()
+    return decoded.select("partition", "offset", line.alias("line"))
 
 
 def start_line_renderer(
@@ -158,21 +153,20 @@ def start_encoder(
     """Reshape arriving payments into five-field messages stamped with the
     broker time in Seoul; messages without PAYMENT_TYPE, AMOUNT and TO are
     skipped."""
-    v = parse_json_bytes(F.col("value"))
-    usable = is_object(v) & has_key(v, "PAYMENT_TYPE") & has_key(v, "AMOUNT") & has_key(v, "TO")
-    encoded = messages.filter(usable).select(
-        "partition", "offset", encode_payment(v, F.col("timestamp")).alias("value")
+    decoded = decode_payments(messages.select("partition", "offset", "value", "timestamp"))
+    usable = F.col("p_reason").isNull() & F.col("p_has_amount")
+    encoded = decoded.filter(usable).select(
+        "partition", "offset", decoded_encoding(F.col("timestamp")).alias("value")
     )
     return _start(encoded, sink_dir, checkpoint_dir, None, available_now)
 
 
 def trace_rows(messages: DataFrame) -> DataFrame:
     """Fraud flag, payment type and recipient of each routable message."""
-    v = parse_json_bytes(F.col("value"))
-    r = route(v)
-    return messages.filter(r != "rejected").select(
-        "partition", "offset", (r == FRAUD_TOPIC).alias("suspicious"),
-        field_text(v, "PAYMENT_TYPE").alias("payment_type"), field_text(v, "TO").alias("recipient"),
+    decoded = decode_payments(messages.select("partition", "offset", "value"))
+    return decoded.filter(F.col("p_route") != REJECTED).select(
+        "partition", "offset", (F.col("p_route") == FRAUD_TOPIC).alias("suspicious"),
+        F.col("p_type").alias("payment_type"), F.col("p_to").alias("recipient"),
     )
 
 
@@ -195,13 +189,11 @@ def start_replica(messages: DataFrame, sink_dir: str, checkpoint_dir: str, avail
 
 def payment_amounts(messages: DataFrame) -> DataFrame:
     """Routable messages as (payment_type, is_amount, amount)."""
-    v = parse_json_bytes(F.col("value"))
-    valid = messages.select(v.alias("v")).filter(reject_reason(F.col("v")).isNull())
-    is_int = is_integer_field(F.col("v"), "AMOUNT")
-    return valid.select(
-        field_text(F.col("v"), "PAYMENT_TYPE").alias("payment_type"),
-        is_int.alias("is_amount"),
-        F.when(is_int, F.try_variant_get(F.col("v"), "$.AMOUNT", "bigint")).alias("amount"),
+    decoded = decode_payments(messages.select("value"))
+    return decoded.filter(F.col("p_reason").isNull()).select(
+        F.col("p_type").alias("payment_type"),
+        F.col("p_is_amount").alias("is_amount"),
+        F.col("p_amount_int").alias("amount"),
     )
 
 
