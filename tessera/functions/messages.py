@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import SEOUL, wall_time
+from tessera.operators.columns import add_once
 
 FRAUD_TOPIC = "fraud_payments"
 LEGIT_TOPIC = "legit_payments"
@@ -140,43 +141,40 @@ def decode_payments(
 ) -> DataFrame:
     """Parse every message once and add its decoded fields as columns.
 
-    The value is parsed by one generator over a one-element array and the
-    fields are extracted by a second, so each is computed once per row;
-    filters on them stay above the generators instead of being pushed
-    below with the JSON parsing copied into every reference. Added columns: p_reason (reject reason or NULL), p_route,
+    The value is parsed once per row and the fields are then extracted once
+    per row (``add_once``), so filters on them do not copy the JSON parsing
+    into every reference. Added columns: p_reason (reject reason or NULL), p_route,
     the decoded texts p_type, p_to, p_date, p_time, p_amount (NULL for JSON
     null or an absent key), p_date_str and p_time_str (only when those are
     JSON strings), p_amount_int with p_is_amount (a JSON integer),
     p_has_amount, and the raw VARIANT values p_type_raw, p_amount_raw and
     p_to_raw for re-encoding.
     """
-    parsed = messages.select(
-        "*", F.inline(F.array(F.struct(parse_json_bytes(F.col("value")).alias("_v"))))
-    )
+    parsed = add_once(messages, {"_v": parse_json_bytes(F.col("value"))})
     v = F.col("_v")
 
     def string_or_null(key: str) -> Column:
         return F.when(F.schema_of_variant(field(v, key)) == "STRING", field_text(v, key))
 
     is_int = is_integer_field(v, "AMOUNT")
-    fields = F.struct(
-        reject_reason(v).alias("p_reason"),
-        route(v, recipients, types).alias("p_route"),
-        field_text(v, "PAYMENT_TYPE").alias("p_type"),
-        field_text(v, "TO").alias("p_to"),
-        field_text(v, "DATE").alias("p_date"),
-        field_text(v, "TIME").alias("p_time"),
-        field_text(v, "AMOUNT").alias("p_amount"),
-        string_or_null("DATE").alias("p_date_str"),
-        string_or_null("TIME").alias("p_time_str"),
-        F.when(is_int, F.try_variant_get(v, "$.AMOUNT", "bigint")).alias("p_amount_int"),
-        is_int.alias("p_is_amount"),
-        has_key(v, "AMOUNT").alias("p_has_amount"),
-        field(v, "PAYMENT_TYPE").alias("p_type_raw"),
-        field(v, "AMOUNT").alias("p_amount_raw"),
-        field(v, "TO").alias("p_to_raw"),
-    )
-    return parsed.select(*messages.columns, F.inline(F.array(fields)))
+    fields = {
+        "p_reason": reject_reason(v),
+        "p_route": route(v, recipients, types),
+        "p_type": field_text(v, "PAYMENT_TYPE"),
+        "p_to": field_text(v, "TO"),
+        "p_date": field_text(v, "DATE"),
+        "p_time": field_text(v, "TIME"),
+        "p_amount": field_text(v, "AMOUNT"),
+        "p_date_str": string_or_null("DATE"),
+        "p_time_str": string_or_null("TIME"),
+        "p_amount_int": F.when(is_int, F.try_variant_get(v, "$.AMOUNT", "bigint")),
+        "p_is_amount": is_int,
+        "p_has_amount": has_key(v, "AMOUNT"),
+        "p_type_raw": field(v, "PAYMENT_TYPE"),
+        "p_amount_raw": field(v, "AMOUNT"),
+        "p_to_raw": field(v, "TO"),
+    }
+    return add_once(parsed, fields, keep=messages.columns)
 
 
 def _shown_text(c: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import strict_date
 from tessera.functions.text import first_word, split_fields, strip_trailing_cr
+from tessera.operators.columns import add_once
 from tessera.session import run_dir, table_path
 from tessera.sources.files import read_parquet, read_text_csv, write_csv, write_parquet
 
@@ -29,9 +30,11 @@ def classify_ride_lines(lines: DataFrame, header: str = RIDE_HEADER) -> DataFram
     """Non-header lines with their pick-up date or their reject reason.
 
     Columns: value (as stored), trip_date (NULL for rejects), reason
-    ('empty', 'too_few_fields', 'bad_date', or NULL when accepted).
+    ('empty', 'too_few_fields', 'bad_date', or NULL when accepted). Each
+    line is split and its date parsed once, however the result is filtered.
     """
-    line = strip_trailing_cr(F.col("value"))
+    stripped = add_once(lines, {"_line": strip_trailing_cr(F.col("value"))}, keep=["value"])
+    line = F.col("_line")
     fields = split_fields(line)
     trip_date = strict_date(first_word(F.get(fields, 2)))
     reason = (
@@ -39,9 +42,8 @@ def classify_ride_lines(lines: DataFrame, header: str = RIDE_HEADER) -> DataFram
         .when(F.size(fields) < 3, F.lit("too_few_fields"))
         .when(trip_date.isNull(), F.lit("bad_date"))
     )
-    return lines.filter(line != F.lit(header)).select(
-        "value", trip_date.alias("trip_date"), reason.alias("reason")
-    )
+    non_header = stripped.filter(line != F.lit(header))
+    return add_once(non_header, {"trip_date": trip_date, "reason": reason}, keep=["value"])
 
 
 def count_trips_per_date(lines: DataFrame, header: str = RIDE_HEADER) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_date
 from tessera.functions.messages import is_object
+from tessera.operators.columns import add_once
 from tessera.session import run_dir, table_path
 from tessera.sources.files import (
     append_csv_by_position,
@@ -50,17 +51,16 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``reason`` ('no_body', 'unparsable' or NULL when readable)
     and ``docs``, the typed documents array of readable pages.
 
-    The body is parsed once per row by a generator, so later filters on
+    The body is parsed once per row (``add_once``), so later filters on
     ``reason`` or ``docs`` do not copy the parsing into each reference."""
-    parsed = pages.select("*", F.inline(F.array(F.struct(_body().alias("_body")))))
+    parsed = add_once(pages, {"_body": _body()})
     body = F.col("_body")
     reason = (
         F.when(F.col("body").isNull(), F.lit("no_body"))
         .when(~readable(body), F.lit("unparsable"))
     )
     docs = F.try_variant_get(body, "$.documents", DOCUMENTS_TYPE)
-    fields = F.struct(reason.alias("reason"), F.when(reason.isNull(), docs).alias("docs"))
-    return parsed.select(*pages.columns, F.inline(F.array(fields)))
+    return add_once(parsed, {"reason": reason, "docs": F.when(reason.isNull(), docs)}, keep=pages.columns)
 
 
 def flatten_documents(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
