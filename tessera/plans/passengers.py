@@ -39,9 +39,11 @@ def filter_by_name(passengers: DataFrame, name: str | DataFrame) -> DataFrame:
 
 
 def filter_by_name_sql(passengers: DataFrame, name: str) -> DataFrame:
-    """The same filter written as SQL text."""
-    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return passengers.filter(f"Name = '{escaped}'")
+    """The same filter written as SQL text, with the name passed as a named
+    parameter rather than pasted into the text."""
+    return passengers.sparkSession.sql(
+        "SELECT * FROM {passengers} WHERE Name = :name", args={"name": name}, passengers=passengers
+    )
 
 
 def passenger_name_filter(spark: SparkSession, data_dir: str) -> DataFrame:
