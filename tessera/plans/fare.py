@@ -147,3 +147,39 @@ def stream_fare_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, table_path(data_dir, "taxi_trips"), model_path, f"{out}/scored", f"{out}/checkpoints/scoring"
     )
     return read_parquet(spark, sink)
+
+
+_MART_ROWS = """
+WITH kept AS (
+  SELECT passenger_count, PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id,
+         trip_distance, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_time,
+         dayname(tpep_pickup_datetime) AS day_of_week, total_amount
+  FROM taxi_trips
+  WHERE total_amount > 0 AND total_amount < 5000 AND trip_distance > 0 AND trip_distance < 500
+    AND passenger_count < 4
+    AND CAST(tpep_pickup_datetime AS DATE) >= DATE '2021-01-01'
+    AND CAST(tpep_pickup_datetime AS DATE) < DATE '2021-08-01'
+)
+"""
+
+# Category index of each categorical feature value: falling frequency, ties by text.
+FARE_CATEGORY_INDEX_SQL = _MART_ROWS + """
+, c AS (
+  SELECT 'pickup_location_id' AS feature, CAST(pickup_location_id AS VARCHAR) AS category FROM kept
+  UNION ALL SELECT 'dropoff_location_id', CAST(dropoff_location_id AS VARCHAR) FROM kept
+  UNION ALL SELECT 'day_of_week', day_of_week FROM kept
+), n AS (SELECT feature, category, CAST(count(*) AS BIGINT) AS rows FROM c GROUP BY 1, 2)
+SELECT feature, category, rows,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY rows DESC, category) - 1 AS INTEGER) AS category_index
+FROM n
+"""
+
+# Numeric inputs divided by their sample standard deviation.
+FARE_SCALED_NUMERIC_SQL = _MART_ROWS + """
+, s AS (SELECT stddev_samp(passenger_count) AS sp, stddev_samp(trip_distance) AS sd, stddev_samp(pickup_time) AS st FROM kept)
+SELECT passenger_count, trip_distance, pickup_time,
+       CASE WHEN sp = 0 THEN 0.0 ELSE passenger_count / sp END AS passenger_count_scaled,
+       CASE WHEN sd = 0 THEN 0.0 ELSE trip_distance / sd END AS trip_distance_scaled,
+       CASE WHEN st = 0 THEN 0.0 ELSE pickup_time / st END AS pickup_time_scaled
+FROM kept, s
+"""

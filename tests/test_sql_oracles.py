@@ -10,10 +10,10 @@ import os
 import duckdb
 import pytest
 
-from tessera.plans import blog, lessons, movies, passengers, payments, rides, search, taxi
+from tessera.plans import blog, fare, lessons, movies, passengers, payments, rides, search, taxi
 from tests.conftest import as_multiset, data_dir
 
-MODULES = [blog, lessons, movies, passengers, payments, rides, search, taxi]
+MODULES = [blog, fare, lessons, movies, passengers, payments, rides, search, taxi]
 
 
 def _pairs():
