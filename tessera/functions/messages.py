@@ -47,6 +47,7 @@ def field(v: Column, key: str) -> Column:
 
 
 def has_key(v: Column, key: str) -> Column:
+    """True when the key is present, even holding JSON null."""
     return field(v, key).isNotNull()
 
 
@@ -109,6 +110,7 @@ def payment_line(v: Column) -> Column:
 
 
 def fraud_alert_line(v: Column) -> Column:
+    """The payment line prefixed as a fraud alert."""
     return F.concat(F.lit(FRAUD_ALERT_PREFIX), payment_line(v))
 
 

@@ -54,6 +54,7 @@ def feature_stages() -> list:
 
 
 def fit_features(mart: DataFrame) -> PipelineModel:
+    """Fit the five feature stages on mart rows."""
     return Pipeline(stages=feature_stages()).fit(mart)
 
 
@@ -64,6 +65,7 @@ def feature_width(featured: DataFrame) -> int | None:
 
 
 def regression(alpha: float, reg_param: float, max_iter: int, features: int | None = None) -> LinearRegression:
+    """Elastic-net linear regression on total_amount; the normal-equation solver unless the features are too many for it."""
     solver = "normal" if features is None or features <= NORMAL_SOLVER_MAX_FEATURES else "auto"
     return LinearRegression(
         featuresCol="features", labelCol=LABEL, maxIter=max_iter, solver=solver,
@@ -168,6 +170,7 @@ def cross_validate(
 
 
 def grid_metrics_frame(spark: SparkSession, metrics: list[tuple[float, float, float]]) -> DataFrame:
+    """Per-candidate metrics as a small DataFrame (one row per grid pair)."""
     return spark.createDataFrame(metrics, "alpha double, reg_param double, avg_rmse double")
 
 
@@ -194,12 +197,15 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
+    """Save a fitted pipeline, replacing an earlier one at ``path``."""
     model.write().overwrite().save(path)
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a saved pipeline."""
     return PipelineModel.load(path)
 
 
 def rmse(scored: DataFrame, prediction: str = "prediction") -> float:
+    """Root-mean-square error of a prediction column against total_amount."""
     return RegressionEvaluator(labelCol=LABEL, predictionCol=prediction, metricName="rmse").evaluate(scored)

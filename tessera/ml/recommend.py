@@ -26,6 +26,7 @@ def as_int_ids(ratings: DataFrame) -> DataFrame:
 def fit_als(
     train: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: float = 0.1, seed: int = 42
 ) -> ALSModel:
+    """Explicit-feedback ALS with a fixed seed; unseen users or items score nothing."""
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed,
         userCol=USER, itemCol=ITEM, ratingCol=RATING,

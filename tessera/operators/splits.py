@@ -24,6 +24,7 @@ def hash_split_column(key: Column, train_percent: int = 80) -> Column:
 
 
 def with_split(df: DataFrame, train_share: float = 0.8, seed: int = 42, name: str = "split") -> DataFrame:
+    """Add a seeded 'train'/'test' column."""
     return df.withColumn(name, random_split_column(train_share, seed))
 
 

@@ -20,10 +20,12 @@ POST_COLUMNS = ["pk", "title", "content", "created_time", "updated_time"]
 
 
 def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blog snapshot table."""
     return read_parquet(spark, table_path(data_dir, "blog_posts"))
 
 
 def load_saves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post saves that arrived after the snapshot."""
     return read_parquet(spark, table_path(data_dir, "post_saves"))
 
 
@@ -77,11 +79,13 @@ def post_lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All posts numbered from the largest key down."""
     posts = load_posts(spark, data_dir).select("pk", "title", "created_time")
     return with_position(posts, [F.col("pk").desc()]).select("position", "pk", "title", "created_time")
 
 
 def post_labels_and_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display label ``[pk] title`` and page path ``/blog/pk/`` of every post."""
     posts = load_posts(spark, data_dir)
     return posts.select(
         "pk",
@@ -99,6 +103,7 @@ def word_counts(texts: DataFrame, column: str) -> DataFrame:
 
 
 def post_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word frequencies over all post texts, most frequent first."""
     return word_counts(load_posts(spark, data_dir), "content")
 
 

@@ -32,6 +32,7 @@ def stage_mart(spark: SparkSession, data_dir: str, out: str) -> str:
 
 
 def read_split(spark: SparkSession, mart_path: str, split: str) -> DataFrame:
+    """One side of a stored mart, without the split column."""
     return read_parquet(spark, mart_path).filter(F.col("split") == split).drop("split")
 
 
@@ -51,6 +52,7 @@ def stage_tuning(
 
 
 def read_params(spark: SparkSession, params_path: str) -> tuple[float, float]:
+    """The stored (alpha, reg_param) pair."""
     row = read_parquet(spark, params_path).first()
     return float(row["alpha"]), float(row["reg_param"])
 
@@ -78,30 +80,36 @@ def _through_training(spark: SparkSession, data_dir: str, job: str) -> tuple[str
 # ------------------------------------------------------------------- jobs
 
 def fare_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index of every categorical value as the fitted feature stage assigns it."""
     return model_lib.category_index(clean_trips(load_trips(spark, data_dir)))
 
 
 def fare_scaled_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric inputs of every mart row and their scaled values."""
     return model_lib.scaled_numeric(clean_trips(load_trips(spark, data_dir)))
 
 
 def fare_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full feature vector of every mart row."""
     return model_lib.feature_vectors(clean_trips(load_trips(spark, data_dir)))
 
 
 def fare_grid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated RMSE of every candidate pair."""
     out = run_dir(spark, "fare_grid_metrics")
     metrics, _ = stage_tuning(spark, stage_mart(spark, data_dir, out), out)
     return read_parquet(spark, metrics)
 
 
 def fare_hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning (alpha, reg_param), also stored for the training job."""
     out = run_dir(spark, "fare_hyperparameter_search")
     _, params = stage_tuning(spark, stage_mart(spark, data_dir, out), out)
     return read_parquet(spark, params)
 
 
 def fare_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for every test row from the model fitted on train."""
     _, _, _, predictions = _through_training(spark, data_dir, "fare_model_training")
     return read_parquet(spark, predictions)
 

@@ -27,16 +27,19 @@ NO_GENRES = "(no genres listed)"
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings table."""
     return read_parquet(spark, table_path(data_dir, "movie_ratings"))
 
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movie catalogue."""
     return read_parquet(spark, table_path(data_dir, "movies"))
 
 
 # ------------------------------------------------------- keyed reductions
 
 def rating_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user key of every rating, duplicates kept."""
     return project_keys(load_ratings(spark, data_dir), "userId")
 
 
@@ -46,14 +49,17 @@ def reduce_ratings_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_movies_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movie id each user rated, as one ascending list per user."""
     return gather_sorted(load_ratings(spark, data_dir), "userId", "movieId", "movie_ids")
 
 
 def count_ratings_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows per user."""
     return count_by_key(load_ratings(spark, data_dir), "userId", "ratings")
 
 
 def distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users and distinct movies in the ratings."""
     ratings = load_ratings(spark, data_dir)
     return ratings.agg(
         distinct_count(ratings, "userId").cast("bigint").alias("users"),
@@ -94,11 +100,13 @@ def _titles(movies: DataFrame) -> DataFrame:
 
 
 def join_ratings_movies_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings with titles, for movies in the catalogue only."""
     joined = join_inner(_rating_columns(load_ratings(spark, data_dir)), _titles(load_movies(spark, data_dir)), "movieId")
     return joined.select("userId", "movieId", "rating", "title")
 
 
 def join_ratings_movies_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating, with its title when the movie is known."""
     joined = join_left(_rating_columns(load_ratings(spark, data_dir)), _titles(load_movies(spark, data_dir)), "movieId")
     return joined.select("userId", "movieId", "rating", "title")
 

@@ -25,6 +25,7 @@ PASSENGER_COLUMNS = [
 
 
 def load_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passenger table."""
     return read_parquet(spark, table_path(data_dir, "passengers"))
 
 
@@ -75,10 +76,12 @@ def passenger_name_like(spark: SparkSession, data_dir: str, pattern: str = "%A%"
 # ------------------------------------------------------------- aggregates
 
 def passenger_count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of passenger rows."""
     return load_passengers(spark, data_dir).agg(F.count(F.lit(1)).alias("passengers"))
 
 
 def passenger_age_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oldest and youngest age and the age sum, NULL ages ignored."""
     return load_passengers(spark, data_dir).agg(
         F.max("Age").alias("max_age"), F.min("Age").alias("min_age"), F.sum("Age").alias("sum_age")
     )
@@ -90,10 +93,12 @@ def count_present(df: DataFrame) -> DataFrame:
 
 
 def passenger_column_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-missing values of every passenger column, in one row."""
     return count_present(load_passengers(spark, data_dir).select(*PASSENGER_COLUMNS))
 
 
 def class_max_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oldest age per class."""
     return load_passengers(spark, data_dir).groupBy("Pclass").agg(F.max("Age").alias("max_age"))
 
 
@@ -102,6 +107,7 @@ def _age_stats():
 
 
 def class_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximum, minimum, sum and mean age per class."""
     return load_passengers(spark, data_dir).groupBy("Pclass").agg(
         *_age_stats(), F.sum("Age").alias("sum_age"), F.avg("Age").alias("avg_age")
     )
@@ -118,6 +124,7 @@ def aggregate_by_spec(df: DataFrame, key: str, spec: dict[str, str]) -> DataFram
 
 
 def class_column_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oldest age, sibling total and mean fare per class."""
     passengers = load_passengers(spark, data_dir)
     out = aggregate_by_spec(passengers, "Pclass", {"Age": "max", "SibSp": "sum", "Fare": "mean"})
     return out.select("Pclass", "max_Age", F.col("sum_SibSp").cast("bigint"), "avg_Fare")
@@ -153,12 +160,14 @@ def passenger_survival_by_class(spark: SparkSession, data_dir: str) -> DataFrame
 # ------------------------------------------------------------------ sorts
 
 def sort_names_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All passengers numbered by name descending in code-point order."""
     passengers = load_passengers(spark, data_dir).select("PassengerId", "Name")
     ranked = with_position(passengers, [F.col("Name").desc(), F.col("PassengerId").asc()])
     return ranked.select("position", "PassengerId", "Name")
 
 
 def sort_multi_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All passengers numbered by class and fare, both descending."""
     passengers = load_passengers(spark, data_dir).select("PassengerId", "Pclass", "Fare")
     ranked = with_position(
         passengers, [F.col("Pclass").desc(), F.col("Fare").desc(), F.col("PassengerId").asc()]
@@ -167,6 +176,7 @@ def sort_multi_desc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_mixed_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All passengers numbered by class ascending and age descending, NULL ages last."""
     passengers = load_passengers(spark, data_dir).select("PassengerId", "Pclass", "Age")
     ranked = with_position(
         passengers,
@@ -188,6 +198,7 @@ def sort_project(spark: SparkSession, data_dir: str, project_first: bool = True)
 
 
 def top_fares(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` highest fares, ranked."""
     passengers = load_passengers(spark, data_dir).select("PassengerId", "Name", "Fare")
     best = top_k(passengers, [F.col("Fare").desc(), F.col("PassengerId").asc()], n)
     return best.select("rank", "PassengerId", "Name", "Fare")
@@ -196,6 +207,7 @@ def top_fares(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 # ------------------------------------------------------- text and UDFs
 
 def mask_passenger_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name with all but its first and last character starred."""
     passengers = load_passengers(spark, data_dir)
     return passengers.select("PassengerId", mask_name(F.col("Name")).alias("masked_name"))
 
@@ -224,6 +236,7 @@ def register_squared_untyped(spark: SparkSession, name: str = "squared_text") ->
 
 
 def udf_squared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SibSp squared by the typed function, called from SQL text."""
     load_passengers(spark, data_dir).createOrReplaceTempView("passengers")
     register_squared(spark)
     return spark.sql(
@@ -232,6 +245,7 @@ def udf_squared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def udf_default_string(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SibSp squared by the untyped function, which returns text."""
     load_passengers(spark, data_dir).createOrReplaceTempView("passengers")
     register_squared_untyped(spark)
     return spark.sql(

@@ -28,6 +28,7 @@ from tessera.streaming import payments as streams
 
 
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment message table (topic columns)."""
     return read_parquet(spark, table_path(data_dir, "payment_messages"))
 
 
@@ -81,6 +82,7 @@ def payment_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- reports
 
 def payment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages the router cannot judge, with the reason."""
     messages = decoded(spark, data_dir)
     return messages.filter(F.col("p_reason").isNotNull()).select(
         "partition", "offset", "value", F.col("p_reason").alias("reason")
@@ -103,6 +105,7 @@ def payment_trace_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routable messages, fraud-routed ones and their share per payment type."""
     routable = _routable(spark, data_dir).select(
         F.col("p_type").alias("payment_type"), (F.col("p_route") == FRAUD_TOPIC).cast("int").alias("f")
     )
@@ -136,6 +139,7 @@ def payment_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: count, offset range, first and last broker time, offset gaps."""
     messages = load_messages(spark, data_dir)
     return messages.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),

@@ -30,6 +30,7 @@ def stage_split(spark: SparkSession, data_dir: str, out: str, train_share: float
 
 
 def read_split(spark: SparkSession, split_path: str, split: str) -> DataFrame:
+    """One side of the stored ratings split, without the split column."""
     return read_parquet(spark, split_path).filter(F.col("split") == split).drop("split")
 
 
@@ -59,17 +60,20 @@ def stage_recommend(
 
 
 def movie_ratings_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating's user, movie and rating with its stored train/test side."""
     path = stage_split(spark, data_dir, run_dir(spark, "movie_ratings_split"))
     return read_parquet(spark, path).select("userId", "movieId", "rating", "split")
 
 
 def movie_als_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test ratings the saved model can score, with its prediction."""
     out = run_dir(spark, "movie_als_training")
     _, scores = stage_training(spark, stage_split(spark, data_dir, out), out)
     return read_parquet(spark, scores)
 
 
 def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five titled recommendations for every known test user, from the saved model."""
     out = run_dir(spark, "movie_recommendations")
     split = stage_split(spark, data_dir, out)
     model_path, _ = stage_training(spark, split, out)

@@ -42,12 +42,14 @@ def decode_rows(spark: SparkSession, topic_path: str, out: str) -> str:
 
 
 def trip_rows_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ride data line published as a JSON array of its fields."""
     out = run_dir(spark, "trip_rows_publish")
     sink = publish_rows(spark, table_path(data_dir, "ride_lines"), out)
     return read_parquet(spark, sink, schema=MESSAGE_VALUE_SCHEMA)
 
 
 def trip_rows_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published ride rows decoded back into typed trip columns."""
     out = run_dir(spark, "trip_rows_decode")
     topic = publish_rows(spark, table_path(data_dir, "ride_lines"), out)
     return read_parquet(spark, decode_rows(spark, topic, out), schema=DECODED_COLUMNS)

@@ -34,6 +34,7 @@ class NoResponseError(ValueError):
 
 
 def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed search pages."""
     return read_parquet(spark, table_path(data_dir, "search_pages"))
 
 
@@ -156,6 +157,7 @@ def search_ingest_rerun_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that give no documents: no body, or a body that does not parse."""
     classified = classify_pages(load_pages(spark, data_dir))
     return classified.filter(F.col("reason").isNotNull()).select("page_id", "status", "reason")
 

@@ -130,6 +130,7 @@ def taxi_rejects_by_rule(
 
 
 def hourly_weekday_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean fare and mean distance per weekday and pick-up hour of cleaned trips."""
     mart = clean_trips(load_trips(spark, data_dir))
     return mart.groupBy("day_of_week", "pickup_time").agg(
         F.count(F.lit(1)).alias("trips"),

@@ -134,6 +134,7 @@ def routed_topic(spark: SparkSession, router_sink: str, topic: str) -> DataFrame
 
 
 def render_lines(routed: DataFrame, alert: bool) -> DataFrame:
+    """Each routed message as a text line (an alert line for fraud)."""
     decoded = decode_payments(routed.select("partition", "offset", "value"))
     line = F.concat(F.lit(FRAUD_ALERT_PREFIX), decoded_line()) if alert else decoded_line()
     return decoded.select("partition", "offset", line.alias("line"))

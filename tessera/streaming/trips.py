@@ -34,6 +34,7 @@ DECODED_COLUMNS = (
 def parquet_stream(
     spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """A folder (or single file) of Parquet rows read as a stream."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -98,6 +99,7 @@ def ride_rows_to_messages(lines: DataFrame, header: str = RIDE_HEADER, keep_head
 def start_row_publisher(
     lines: DataFrame, sink_dir: str, checkpoint_dir: str, keep_header: bool = False, available_now: bool = True
 ) -> StreamingQuery:
+    """Publish arriving ride lines as row messages to a file sink."""
     writer = (
         ride_rows_to_messages(lines, keep_header=keep_header).writeStream.format("parquet")
         .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
@@ -125,6 +127,7 @@ def decode_ride_rows(messages: DataFrame) -> DataFrame:
 def start_row_decoder(
     messages: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
+    """Decode arriving row messages into typed trip columns."""
     writer = (
         decode_ride_rows(messages).writeStream.format("parquet")
         .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)

@@ -52,3 +52,14 @@ def test_router_restart_routes_each_message_once(spark, tmp_path):
     pay.start_router(pay.file_source(spark, landing), sink, ckpt).awaitTermination()
     routed = sorted((r.offset, r.route) for r in spark.read.parquet(sink).collect())
     assert routed == [(0, "legit_payments"), (1, "fraud_payments"), (2, "legit_payments"), (3, "rejected")]
+
+
+def test_hash_split_is_repeatable_across_partitionings(spark):
+    from tessera.operators.splits import hash_split_column
+
+    df = spark.range(20000).withColumnRenamed("id", "k")
+    a = {r.k: r.s for r in df.repartition(3).select("k", hash_split_column(F.col("k")).alias("s")).collect()}
+    b = {r.k: r.s for r in df.repartition(11).select("k", hash_split_column(F.col("k")).alias("s")).collect()}
+    assert a == b
+    share = sum(1 for s in a.values() if s == "train") / len(a)
+    assert abs(share - 0.8) < 0.01
