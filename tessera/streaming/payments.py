@@ -17,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.session import session_conf
@@ -232,10 +233,15 @@ def start_running_totals(
 
 def latest_by_batch(spark: SparkSession, sink_dir: str, key: str, schema: str) -> DataFrame:
     """Current value of every key: its row from the latest batch that
-    updated it."""
-    published = spark.read.schema(f"{schema}, batch_id bigint").parquet(sink_dir)
+    updated it. Before the first batch there is nothing, and no rows."""
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     others = [c for c in columns if c != key]
+    try:
+        published = spark.read.schema(f"{schema}, batch_id bigint").parquet(sink_dir)
+    except AnalysisException as error:
+        if getattr(error, "getCondition", lambda: None)() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
     latest = published.groupBy(key).agg(
         F.max_by(F.struct(*others), F.col("batch_id")).alias("_v")
     )

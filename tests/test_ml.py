@@ -132,3 +132,42 @@ def test_stream_scoring_equals_batch(spark, tmp_path):
     s = sorted((round(r.trip_distance, 9), r.prediction) for r in streamed.collect())
     b = sorted((round(r.trip_distance, 9), r.prediction) for r in batch.collect())
     assert all(abs(x[1] - y[1]) <= 1e-9 * max(1.0, abs(y[1])) for x, y in zip(s, b))
+
+
+def test_one_feature_regression_matches_sql(spark, small_dir):
+    import duckdb
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    from tessera.plans.taxi import clean_trips, load_trips
+
+    mart = clean_trips(load_trips(spark, small_dir)).select("trip_distance", "total_amount")
+    rows = mart.collect()
+    featured = VectorAssembler(inputCols=["trip_distance"], outputCol="features").transform(mart)
+    model = LinearRegression(featuresCol="features", labelCol="total_amount", solver="normal", regParam=0.0).fit(featured)
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (x DOUBLE, y DOUBLE)")
+    con.executemany("INSERT INTO t VALUES (?, ?)", [(r.trip_distance, r.total_amount) for r in rows])
+    slope, intercept = con.execute("SELECT regr_slope(y, x), regr_intercept(y, x) FROM t").fetchone()
+    assert abs(model.coefficients[0] - slope) <= 1e-6 * abs(slope)
+    assert abs(model.intercept - intercept) <= 1e-6 * max(1.0, abs(intercept))
+
+
+def test_cold_start_rows_match_sql(spark, tmp_path, small_dir):
+    import duckdb
+
+    from tessera.plans.recommend import stage_split, stage_training
+
+    out = str(tmp_path / "run")
+    split = stage_split(spark, small_dir, out)
+    _, scores = stage_training(spark, split, out)
+    got = spark.read.parquet(scores).count()
+    con = duckdb.connect()
+    want = con.execute(f"""
+        WITH s AS (SELECT * FROM read_parquet('{split}/**/*.parquet', hive_partitioning = true))
+        SELECT count(*) FROM s t
+        WHERE t.split = 'test'
+          AND t.userId IN (SELECT userId FROM s WHERE split = 'train')
+          AND t.movieId IN (SELECT movieId FROM s WHERE split = 'train')
+    """).fetchone()[0]
+    assert got == want

@@ -87,3 +87,8 @@ def test_row_messages_match_python_csv_and_decode(spark, tmp_path, odd_dir):
     assert sample.license.startswith("HV") and sample.PULocationID is not None
     bad = decoded.filter(F.col("pickup_datetime").isNull()).count()
     assert bad < decoded.count()
+
+
+def test_counts_before_any_batch_are_empty(spark, tmp_path):
+    got = trips.current_trip_counts(spark, str(tmp_path / "never-written"))
+    assert got.collect() == [] and got.columns == ["trip_date", "trips"]
