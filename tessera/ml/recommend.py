@@ -24,7 +24,8 @@ def as_int_ids(ratings: DataFrame) -> DataFrame:
 
 
 def fit_als(
-    train: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: float = 0.1, seed: int = 42
+    train: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: float = 0.1, seed: int = 42,
+    blocks: int | None = None,
 ) -> ALSModel:
     """Explicit-feedback ALS with a fixed seed; unseen users or items score nothing."""
     als = ALS(
@@ -32,6 +33,10 @@ def fit_als(
         userCol=USER, itemCol=ITEM, ratingCol=RATING,
         coldStartStrategy="drop", implicitPrefs=False,
     )
+    if blocks:
+        # More blocks spread the factor solves of a large rating table over
+        # more tasks; the default follows the cluster's parallelism.
+        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     return als.fit(as_int_ids(train))
 
 

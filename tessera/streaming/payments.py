@@ -13,8 +13,6 @@ exactly-once; ``foreachBatch`` writes are made idempotent by batch id.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -48,14 +46,18 @@ def file_source(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: directories as they are, a
-    single file as a glob that matches only that file."""
-    if os.path.isfile(path):
-        parent, name = os.path.split(path)
+    single file as a glob that matches only that file. The check goes
+    through the path's own Hadoop file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
+        parent, name = path.rstrip("/").rsplit("/", 1)
         return f"{parent}/{{{name}}}"
     return path
 
