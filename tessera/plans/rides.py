@@ -8,7 +8,7 @@ give no date are quarantined with a reason instead of stopping the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import strict_date
@@ -90,6 +90,24 @@ def ride_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select("value", "reason")
 
 
+def pickup_hour(value: Column) -> Column:
+    """Hour 0-23 of a ride line's pick-up time: the two digits after the
+    date's space; NULL when the time is cut short or not an hour."""
+    pickup = F.get(split_fields(strip_trailing_cr(value)), 2)
+    digits = F.regexp_extract(pickup, r"^\d{4}-\d{2}-\d{2} (\d{2})(:|$)", 1)
+    return F.when((digits != "") & (digits.cast("int") <= 23), digits.cast("int"))
+
+
+def hourly_ride_counts(spark: SparkSession, data_dir: str, header: str = RIDE_HEADER) -> DataFrame:
+    """Trips per pick-up date and hour. Lines are accepted exactly as for the
+    daily count; a line whose time is cut short counts under a NULL hour, so
+    the hours of a date always add up to its daily count."""
+    lines = read_parquet(spark, table_path(data_dir, "ride_lines"))
+    accepted = classify_ride_lines(lines, header).filter(F.col("reason").isNull())
+    timed = add_once(accepted, {"pickup_hour": pickup_hour(F.col("value"))}, keep=["trip_date"])
+    return timed.groupBy("trip_date", "pickup_hour").agg(F.count(F.lit(1)).alias("trips"))
+
+
 _LINES = f"""
 WITH l AS (SELECT value, regexp_replace(value, '\\r$', '') AS line FROM ride_lines),
 nh AS (SELECT value, line, string_split(line, ',') AS parts FROM l WHERE line <> '{RIDE_HEADER}'),
@@ -115,3 +133,13 @@ SELECT value,
             ELSE 'bad_date' END AS reason
 FROM c WHERE trip_date IS NULL
 """
+
+# Trips per pick-up date and hour; a cut-short time counts under a NULL hour.
+HOURLY_RIDE_COUNTS_SQL = _LINES + """
+SELECT trip_date,
+       CASE WHEN regexp_extract(parts[3], '^[0-9]{4}-[0-9]{2}-[0-9]{2} ([0-9]{2})(:|$)', 1) <> ''
+             AND CAST(regexp_extract(parts[3], '^[0-9]{4}-[0-9]{2}-[0-9]{2} ([0-9]{2})(:|$)', 1) AS INTEGER) <= 23
+            THEN CAST(regexp_extract(parts[3], '^[0-9]{4}-[0-9]{2}-[0-9]{2} ([0-9]{2})(:|$)', 1) AS INTEGER) END AS pickup_hour,
+       CAST(count(*) AS BIGINT) AS trips
+FROM c WHERE trip_date IS NOT NULL GROUP BY 1, 2
+"""

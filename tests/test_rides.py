@@ -60,3 +60,17 @@ def test_rejects_plus_counts_cover_all_non_header_lines(spark, odd_dir):
     rejected = ride_line_rejects(spark, odd_dir).count()
     accepted = classify_ride_lines(lines).filter(F.col("reason").isNull()).count()
     assert rejected + accepted == non_header
+
+
+def test_hourly_counts_add_up_to_daily(spark, tmp_path):
+    from tessera.plans.rides import hourly_ride_counts
+
+    lines = LINES + ["HV0003,B1,2020-03-27 10:46", "HV0003,B1,2020-03-27 25:00:00,x", "HV0003,B1,2020-03-27"]
+    folder = str(tmp_path / "data")
+    spark.createDataFrame([(x,) for x in lines], "value string").write.parquet(f"{folder}/ride_lines.parquet")
+    hourly = {(r.trip_date, r.pickup_hour): r.trips for r in hourly_ride_counts(spark, folder).collect()}
+    assert hourly[(dt.date(2020, 3, 27), 10)] == 1 + 1
+    assert hourly[(dt.date(2020, 3, 27), None)] == 2
+    daily = run_daily_trip_counts(spark, spark.read.parquet(f"{folder}/ride_lines.parquet"), str(tmp_path / "d"))
+    for row in daily.collect():
+        assert sum(n for (d, _), n in hourly.items() if d == row.trip_date) == row.trips
