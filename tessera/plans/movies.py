@@ -162,6 +162,15 @@ def movie_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def movie_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per genre and rating value (half stars). Ratings are reduced
+    to one count per (movie, value) before meeting the genre list, so a hot
+    movie adds a handful of rows, not all of its ratings."""
+    per_value = load_ratings(spark, data_dir).groupBy("movieId", "rating").agg(F.count(F.lit(1)).alias("n"))
+    joined = movie_genres(load_movies(spark, data_dir)).join(per_value, "movieId")
+    return joined.groupBy("genre", "rating").agg(F.sum("n").cast("bigint").alias("ratings"))
+
+
 # ------------------------------------------------------------ DuckDB SQL
 
 # The user key of every rating.
@@ -228,3 +237,14 @@ SELECT genre, CAST(count(*) AS BIGINT) AS movies, CAST(coalesce(sum(n), 0) AS BI
        sum(s) / sum(n) AS avg_rating
 FROM g LEFT JOIN r USING (movieId) GROUP BY genre
 """
+
+# Ratings per genre and rating value.
+MOVIE_RATING_HISTOGRAM_SQL = """
+WITH g AS (
+  SELECT DISTINCT movieId, genre
+  FROM (SELECT movieId, unnest(string_split(genres, '|')) AS genre FROM movies)
+  WHERE genre <> '' AND genre <> '(no genres listed)'
+)
+SELECT g.genre, r.rating, CAST(count(*) AS BIGINT) AS ratings
+FROM g JOIN movie_ratings r ON r.movieId = g.movieId GROUP BY 1, 2
+"""
