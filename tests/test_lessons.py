@@ -55,3 +55,38 @@ def test_csv_export_keeps_text(spark, tmp_path, odd_dir):
     assert as_multiset(back.collect()) == as_multiset(names.collect())
     assert os.listdir(path)
     assert back.filter(F.col("Cabin").isNull()).count() == names.filter(F.col("Cabin").isNull()).count()
+
+
+def test_recorded_descending_name_order(spark):
+    from tessera.operators.ranking import with_position
+
+    names = ["Zabour", "de Mulder", "van Billiard", "Zimmerman", "del Carlo", "de Messemaeker",
+             "van Melkebeke", "de Pelsmaeker"]
+    df = spark.createDataFrame(list(enumerate(names)), "PassengerId long, Name string")
+    ordered = with_position(df, [F.col("Name").desc(), F.col("PassengerId").asc()]).orderBy("position")
+    assert [r.Name for r in ordered.collect()] == [
+        "van Melkebeke", "van Billiard", "del Carlo", "de Pelsmaeker", "de Mulder", "de Messemaeker",
+        "Zimmerman", "Zabour",
+    ]
+
+
+def test_lag_example(spark, tmp_path):
+    import datetime as dt
+
+    from tessera.plans.payments import consumer_lag_report
+    from tessera.streaming.payments import MESSAGE_SCHEMA
+
+    # Made-up positions: one group at the log end, one four behind, one on an empty partition.
+    at = dt.datetime(2022, 5, 24, tzinfo=dt.timezone.utc)
+    messages = [(None, b"{}", "payments", 0, o, at, 0) for o in range(7)] + \
+               [(None, b"{}", "payments", 1, o, at, 0) for o in range(9)]
+    commits = [("g", "payments", 0, 3, at, None), ("g", "payments", 0, 7, at + dt.timedelta(1), None),
+               ("h", "payments", 1, 5, at, None), ("h", "payments", 2, 0, at, None)]
+    folder = tmp_path / "data"
+    spark.createDataFrame(messages, MESSAGE_SCHEMA).write.parquet(str(folder / "payment_messages.parquet"))
+    spark.createDataFrame(
+        commits, "group_id string, topic string, partition int, committed_offset long, committed_at timestamp, metadata string"
+    ).write.parquet(str(folder / "consumer_offsets.parquet"))
+    got = {(r.group_id, r.partition): (r.current_offset, r.log_end_offset, r.lag)
+           for r in consumer_lag_report(spark, str(folder)).collect()}
+    assert got == {("g", 0): (7, 7, 0), ("h", 1): (5, 9, 4), ("h", 2): (0, None, None)}
