@@ -182,7 +182,9 @@ SELECT feature, category, rows,
 FROM n
 """
 
-# Numeric inputs divided by their sample standard deviation.
+# Numeric inputs divided by their sample standard deviation. Deviations
+# summed in a different order can differ in the last bit, so compare
+# to a relative tolerance.
 FARE_SCALED_NUMERIC_SQL = _MART_ROWS + """
 , s AS (SELECT stddev_samp(passenger_count) AS sp, stddev_samp(trip_distance) AS sd, stddev_samp(pickup_time) AS st FROM kept)
 SELECT passenger_count, trip_distance, pickup_time,
