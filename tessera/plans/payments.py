@@ -82,7 +82,7 @@ def payment_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- reports
 
 def payment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages the router cannot judge, with the reason."""
+    """Messages the router cannot decide on, with the reason."""
     messages = decoded(spark, data_dir)
     return messages.filter(F.col("p_reason").isNotNull()).select(
         "partition", "offset", "value", F.col("p_reason").alias("reason")
