@@ -186,10 +186,15 @@ FROM n
 # summed in a different order can differ in the last bit, so compare
 # to a relative tolerance.
 FARE_SCALED_NUMERIC_SQL = _MART_ROWS + """
-, s AS (SELECT stddev_samp(passenger_count) AS sp, stddev_samp(trip_distance) AS sd, stddev_samp(pickup_time) AS st FROM kept)
+, s AS (
+  SELECT passenger_count, trip_distance, pickup_time,
+         stddev_samp(passenger_count) OVER () AS sp, stddev_samp(trip_distance) OVER () AS sd,
+         stddev_samp(pickup_time) OVER () AS st
+  FROM kept
+)
 SELECT passenger_count, trip_distance, pickup_time,
        CASE WHEN sp = 0 THEN 0.0 ELSE passenger_count / sp END AS passenger_count_scaled,
        CASE WHEN sd = 0 THEN 0.0 ELSE trip_distance / sd END AS trip_distance_scaled,
        CASE WHEN st = 0 THEN 0.0 ELSE pickup_time / st END AS pickup_time_scaled
-FROM kept, s
+FROM s
 """

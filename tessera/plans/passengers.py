@@ -227,12 +227,12 @@ def register_squared(spark: SparkSession, name: str = "squared") -> None:
 
 def register_squared_untyped(spark: SparkSession, name: str = "squared_text") -> None:
     """Register the squaring function with no declared result type; Spark
-    then returns its result as a string."""
+    then returns its result as a string. Rows reach it in Arrow batches."""
 
     def squared(x):
         return None if x is None else x * x
 
-    spark.udf.register(name, squared)
+    spark.udf.register(name, F.udf(squared, useArrow=True))
 
 
 def udf_squared(spark: SparkSession, data_dir: str) -> DataFrame:
