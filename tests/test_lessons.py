@@ -90,3 +90,13 @@ def test_lag_example(spark, tmp_path):
     got = {(r.group_id, r.partition): (r.current_offset, r.log_end_offset, r.lag)
            for r in consumer_lag_report(spark, str(folder)).collect()}
     assert got == {("g", 0): (7, 7, 0), ("h", 1): (5, 9, 4), ("h", 2): (0, None, None)}
+
+
+def test_command_line_resolves_jobs():
+    import pytest
+
+    from tessera.__main__ import resolve
+
+    assert resolve("rides:daily_trip_counts").__name__ == "daily_trip_counts"
+    with pytest.raises(SystemExit):
+        resolve("rides")
