@@ -1,7 +1,7 @@
 """Run one job from the command line or with spark-submit.
 
     python -m tessera rides:daily_trip_counts /data/current --show 20
-    spark-submit --py-files tessera.zip -m tessera taxi:top_zone_routes /data/current --out /data/reports/routes
+    spark-submit --py-files tessera.zip tessera/__main__.py taxi:top_zone_routes /data/current --out /data/reports/routes
 
 The job is named as ``<module>:<function>`` under ``tessera.plans``; it is
 called with the session and the data folder. With ``--out`` the result is
