@@ -22,7 +22,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CATEGORICAL = ["pickup_location_id", "dropoff_location_id", "day_of_week"]
@@ -76,25 +76,19 @@ def regression(alpha: float, reg_param: float, max_iter: int, features: int | No
 # -------------------------------------------------------- feature reports
 
 def category_index(mart: DataFrame) -> DataFrame:
-    """(feature, category, rows, category_index) as the fitted indexer
-    assigns them. Rows per category come from one grouped aggregate; the
-    index comes from the fitted stage's labels (one entry per category)."""
-    spark = mart.sparkSession
-    model = StringIndexer(
-        inputCols=CATEGORICAL, outputCols=[f"{c}_index" for c in CATEGORICAL],
-        stringOrderType="frequencyDesc", handleInvalid="keep",
-    ).fit(mart)
-    labels = [
-        (feature, label, i)
-        for feature, feature_labels in zip(CATEGORICAL, model.labelsArray)
-        for i, label in enumerate(feature_labels)
-    ]
-    index = spark.createDataFrame(labels, "feature string, category string, category_index int")
+    """(feature, category, rows, category_index): the index the fitted
+    indexer stage assigns, by falling row count with ties by text in
+    code-point order. One pass counts every (feature, category); the
+    numbering then runs per feature over those counts, one row per category,
+    so its size is the vocabulary, not the data."""
     pairs = F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("category")) for c in CATEGORICAL
     ])
     counts = mart.select(F.inline(pairs)).groupBy("feature", "category").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.join(index, ["feature", "category"]).select("feature", "category", "rows", "category_index")
+    order = Window.partitionBy("feature").orderBy(F.col("rows").desc(), F.col("category").asc())
+    return counts.select(
+        "feature", "category", "rows", (F.row_number().over(order) - 1).cast("int").alias("category_index")
+    )
 
 
 def scaled_numeric(mart: DataFrame) -> DataFrame:

@@ -63,3 +63,16 @@ def test_hash_split_is_repeatable_across_partitionings(spark):
     assert a == b
     share = sum(1 for s in a.values() if s == "train") / len(a)
     assert abs(share - 0.8) < 0.01
+
+
+def test_category_index_equals_fitted_indexer(spark, small_dir):
+    from pyspark.ml.feature import StringIndexer
+
+    mart = clean_trips(load_trips(spark, small_dir))
+    model = StringIndexer(
+        inputCols=fare.CATEGORICAL, outputCols=[f"{c}_i" for c in fare.CATEGORICAL],
+        stringOrderType="frequencyDesc", handleInvalid="keep",
+    ).fit(mart)
+    fitted = {(f, label): i for f, labels in zip(fare.CATEGORICAL, model.labelsArray) for i, label in enumerate(labels)}
+    got = {(r.feature, r.category): r.category_index for r in fare.category_index(mart).collect()}
+    assert got == fitted
