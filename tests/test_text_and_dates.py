@@ -89,3 +89,31 @@ def test_strict_date_and_wall_time(spark):
     assert dates == [dt.date(2020, 3, 1), None, None, None, None]
     times = [r[0] for r in df.select(strict_wall_time(F.col("s"))).collect()]
     assert times == [None, None, None, dt.datetime(2020, 3, 1, 10, 0), None]
+
+
+def _python_mask(name):
+    if name is None:
+        return None
+    if len(name) >= 3:
+        return name[0] + "*" * (len(name) - 2) + name[-1]
+    return name + name if len(name) == 1 else name
+
+
+names = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12))
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(names, min_size=1, max_size=8))
+def test_mask_name_matches_python(spark, batch):
+    df = spark.createDataFrame([(n,) for n in batch], "name string")
+    got = [r[0] for r in df.select(mask_name(F.col("name"))).collect()]
+    assert got == [_python_mask(n) for n in batch]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.text(alphabet=st.sampled_from(list("ab é\t\n\r\x0b\x0c,.")), max_size=30))
+def test_words_match_python_split(spark, text):
+    import re
+
+    got = spark.createDataFrame([(text,)], "t string").select(words(F.col("t"))).first()[0]
+    assert got == [w for w in re.split(r"[ \t\n\x0b\x0c\r]+", text) if w]
