@@ -96,10 +96,13 @@ def ingest_search_pages(
     ``out_dir/landing`` and appended to the table by position.
     """
     require_response(pages)
-    classified = classify_pages(pages)
+    # Parse every body once: the classified pages are stored, and both the
+    # quarantine and the documents are read from that copy.
+    classified_path = f"{out_dir}/classified"
+    write_parquet(classify_pages(pages), classified_path)
+    classified = read_parquet(spark, classified_path)
     write_parquet(
-        classified.filter(F.col("reason") == "unparsable").select("page_id", "status", "body"),
-        f"{out_dir}/quarantine",
+        classified.filter(F.col("reason") == "unparsable").drop("reason", "docs"), f"{out_dir}/quarantine"
     )
     docs = flatten_documents(classified).select("created_at", "contents", "title", "url")
     landing = f"{out_dir}/landing"

@@ -113,3 +113,18 @@ def test_landed_response_files_read_whole(spark, tmp_path):
     classified = classify_pages(pages)
     assert sorted((r.reason or "ok") for r in classified.collect()) == ["ok", "unparsable"]
     assert [r.url for r in flatten_documents(classified).collect()] == ["u"]
+
+
+def test_ingest_landed_files(spark, tmp_path):
+    from tessera.sources.files import read_landed_responses
+
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    body = json.dumps({"documents": [{"contents": "x", "datetime": "", "title": "t", "url": "u1"},
+                                     {"contents": "y", "datetime": "", "title": "t", "url": "u2"}], "meta": {}})
+    (folder / "a.json").write_text(body, encoding="utf-8")
+    (folder / "b.json").write_text("not json", encoding="utf-8")
+    table = ingest_search_pages(spark, read_landed_responses(spark, str(folder)), "landed_docs", str(tmp_path / "run"))
+    assert sorted(r.url for r in table.collect()) == ["u1", "u2"]
+    quarantined = spark.read.parquet(str(tmp_path / "run" / "quarantine")).collect()
+    assert len(quarantined) == 1 and quarantined[0].source.endswith("b.json")
