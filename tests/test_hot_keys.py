@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tessera.operators.keyed import gather_sorted
 from tessera.plans.blog import apply_saves

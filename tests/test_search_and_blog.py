@@ -9,7 +9,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans.blog import apply_saves, word_counts
 from tessera.plans.search import (

@@ -6,7 +6,6 @@ import datetime as dt
 import math
 import os
 
-from pyspark.sql import functions as F
 
 from tessera.plans.taxi import (
     TAXI_SCHEMA,
