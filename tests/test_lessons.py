@@ -21,6 +21,9 @@ def test_name_filter_sql_text_equals_column(spark, odd_dir):
         by_text = passengers.filter_by_name_sql(table, row.Name).collect()
         assert by_column and as_multiset(by_column) == as_multiset(by_text)
     assert passengers.filter_by_name(table, "nobody, Mr. None").count() == 0
+    name = table.orderBy("PassengerId").first().Name
+    spellings = [table.filter(table["Name"] == name), table.filter(F.col("Name") == name), table.filter(table.Name == name)]
+    assert len({tuple(as_multiset(df.collect())) for df in spellings}) == 1
 
 
 def test_projection_before_or_after_sort(spark, odd_dir):
