@@ -83,8 +83,3 @@ def session_conf(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session zone to UTC so that dates of instants are UTC dates."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
