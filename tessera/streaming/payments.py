@@ -144,11 +144,12 @@ def render_lines(routed: DataFrame, alert: bool) -> DataFrame:
 
 
 def start_line_renderer(
-    spark: SparkSession, router_sink: str, topic: str, sink_dir: str, checkpoint_dir: str
+    spark: SparkSession, router_sink: str, topic: str, sink_dir: str, checkpoint_dir: str,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Render each message of ``topic`` as a text line (alerts for fraud)."""
     lines = render_lines(routed_topic(spark, router_sink, topic), alert=topic == FRAUD_TOPIC)
-    return _start(lines, sink_dir, checkpoint_dir)
+    return _start(lines, sink_dir, checkpoint_dir, None, available_now)
 
 
 def start_encoder(
