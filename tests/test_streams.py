@@ -92,3 +92,26 @@ def test_row_messages_match_python_csv_and_decode(spark, tmp_path, odd_dir):
 def test_counts_before_any_batch_are_empty(spark, tmp_path):
     got = trips.current_trip_counts(spark, str(tmp_path / "never-written"))
     assert got.collect() == [] and got.columns == ["trip_date", "trips"]
+
+
+def test_continuous_router_picks_up_arrivals(spark, tmp_path):
+    import json
+
+    # Made-up payment messages arriving while the router runs.
+    def rows(start):
+        return [(None, json.dumps({"PAYMENT_TYPE": "하나", "TO": "me" if i % 2 else "stranger"}).encode(),
+                 "payments", 0, i, None, 0) for i in range(start, start + 5)]
+
+    landing = str(tmp_path / "in")
+    spark.createDataFrame(rows(0), pay.MESSAGE_SCHEMA).write.parquet(landing)
+    query = pay.start_router(pay.file_source(spark, landing), str(tmp_path / "routes"), str(tmp_path / "c"),
+                             available_now=False)
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame(rows(5), pay.MESSAGE_SCHEMA).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    routed = spark.read.parquet(str(tmp_path / "routes"))
+    assert sorted(r.offset for r in routed.collect()) == list(range(10))
+    assert routed.filter(F.col("route") == "fraud_payments").count() == 5
