@@ -192,6 +192,28 @@ def zone_pair_fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_pair.withColumn("fare_per_mile", F.col("total_fare") / F.col("total_miles"))
 
 
+def taxi_quality_by_vendor_month(
+    spark: SparkSession, data_dir: str, start: str = MART_START, end: str = MART_END
+) -> DataFrame:
+    """Data-quality counts per vendor (NULL for rows without one) and
+    pick-up month over all raw trips: trips, drop-offs before the pick-up,
+    pick-ups outside [start, end), refunds (negative total) and trips of
+    zero distance. One pass; each count is a sum of a 0/1 flag."""
+    trips = load_trips(spark, data_dir)
+    pickup = F.col("tpep_pickup_datetime")
+    pickup_date = F.to_date(pickup)
+    flags = {
+        "dropoff_before_pickup": F.col("tpep_dropoff_datetime") < pickup,
+        "outside_period": (pickup_date < F.lit(start).cast("date")) | (pickup_date >= F.lit(end).cast("date")),
+        "refunds": F.col("total_amount") < 0,
+        "zero_distance": F.col("trip_distance") == 0,
+    }
+    return trips.groupBy("VendorID", F.trunc(pickup_date, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        *[F.sum(F.coalesce(flag, F.lit(False)).cast("long")).alias(name) for name, flag in flags.items()],
+    )
+
+
 _KEPT = """
 WITH kept AS (
   SELECT * FROM taxi_trips
@@ -257,3 +279,14 @@ SELECT PULocationID, DOLocationID, CAST(count(*) AS BIGINT) AS trips, sum(total_
        sum(trip_distance) AS total_miles, sum(total_amount) / sum(trip_distance) AS fare_per_mile
 FROM kept GROUP BY 1, 2
 """
+
+# Data-quality counts per vendor and pick-up month.
+TAXI_QUALITY_BY_VENDOR_MONTH_SQL = """
+SELECT VendorID, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS month, CAST(count(*) AS BIGINT) AS trips,
+       CAST(sum(CASE WHEN tpep_dropoff_datetime < tpep_pickup_datetime THEN 1 ELSE 0 END) AS BIGINT) AS dropoff_before_pickup,
+       CAST(sum(CASE WHEN CAST(tpep_pickup_datetime AS DATE) < DATE '2021-01-01'
+                       OR CAST(tpep_pickup_datetime AS DATE) >= DATE '2021-08-01' THEN 1 ELSE 0 END) AS BIGINT) AS outside_period,
+       CAST(sum(CASE WHEN total_amount < 0 THEN 1 ELSE 0 END) AS BIGINT) AS refunds,
+       CAST(sum(CASE WHEN trip_distance = 0 THEN 1 ELSE 0 END) AS BIGINT) AS zero_distance
+FROM taxi_trips GROUP BY 1, 2
+"""
