@@ -126,6 +126,8 @@ def test_stream_scoring_equals_batch(spark, tmp_path):
     path = str(tmp_path / "model")
     fare.save_model(model, path)
     sink = run_fare_scoring_stream(spark, landing, path, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    # A restart on the same checkpoint with no new trips scores nothing again.
+    run_fare_scoring_stream(spark, landing, path, str(tmp_path / "out"), str(tmp_path / "ckpt"))
     streamed = spark.read.parquet(sink)
     batch = fare.predict(model, clean_trips(trips))
     assert streamed.count() == batch.count() == clean_trips(trips).count()
