@@ -163,11 +163,12 @@ def monthly_zone_revenue(
     )
 
 
-def fare_quantiles_by_zone(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def fare_quantiles_by_zone(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of total_amount per pick-up
     zone over cleaned trips. Each partition keeps a bounded quantile
     summary per zone, so a hot zone costs no more memory than a cold one;
-    the rank error is at most 1/accuracy of the zone's trips."""
+    the rank error is at most 1/accuracy of the zone's trips (0.1% by
+    default, so a zone under 1000 trips gets its exact quantile)."""
     mart = clean_trips(load_trips(spark, data_dir))
     q = F.percentile_approx("total_amount", [0.5, 0.9], accuracy)
     return (

@@ -69,4 +69,4 @@ def test_quantiles_within_one_percent_of_rank(spark, small_dir):
         for q, v in ((0.5, got.p50), (0.9, got.p90)):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
-            assert ranks and min(abs(rk - target) for rk in ranks) <= max(1, 0.01 * n)
+            assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n
