@@ -16,10 +16,14 @@ from tessera.ml import fare as model_lib
 from tessera.operators.splits import sample_rows
 from tessera.plans.taxi import build_feature_mart, clean_trips, load_trips
 from tessera.session import run_dir, table_path
-from tessera.sources.files import read_parquet, write_parquet
+from tessera.sources.files import read_parquet, read_sink, write_parquet
 from tessera.streaming.trips import run_fare_scoring_stream
 
 PARAMS_SCHEMA = "alpha double, reg_param double"
+SCORED_SCHEMA = (
+    "tpep_pickup_datetime timestamp_ntz, PULocationID int, DOLocationID int, trip_distance double, "
+    "total_amount double, prediction double"
+)
 
 
 # ----------------------------------------------------------------- stages
@@ -154,7 +158,7 @@ def stream_fare_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = run_fare_scoring_stream(
         spark, table_path(data_dir, "taxi_trips"), model_path, f"{out}/scored", f"{out}/checkpoints/scoring"
     )
-    return read_parquet(spark, sink)
+    return read_sink(spark, sink, SCORED_SCHEMA)
 
 
 _MART_ROWS = """

@@ -23,7 +23,7 @@ from tessera.functions.messages import (
     decoded_encoding,
 )
 from tessera.session import run_dir, table_path
-from tessera.sources.files import read_parquet
+from tessera.sources.files import read_parquet, read_sink
 from tessera.streaming import payments as streams
 
 
@@ -55,9 +55,7 @@ def payment_fraud_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected, from one checkpointed streaming query."""
     out = run_dir(spark, "payment_fraud_routing")
     sink = run_router(spark, table_path(data_dir, "payment_messages"), out)
-    return spark.read.schema(streams.ROUTED_SCHEMA).parquet(sink).select(
-        "partition", "offset", "route", "value"
-    )
+    return read_sink(spark, sink, streams.ROUTED_SCHEMA).select("partition", "offset", "route", "value")
 
 
 def _rendered(spark: SparkSession, data_dir: str, topic: str, job: str) -> DataFrame:
@@ -66,7 +64,7 @@ def _rendered(spark: SparkSession, data_dir: str, topic: str, job: str) -> DataF
     lines = f"{out}/lines"
     query = streams.start_line_renderer(spark, sink, topic, lines, f"{out}/checkpoints/lines")
     query.awaitTermination()
-    return spark.read.schema("partition int, offset bigint, line string").parquet(lines)
+    return read_sink(spark, lines, "partition int, offset bigint, line string")
 
 
 def payment_legit_lines(spark: SparkSession, data_dir: str) -> DataFrame:

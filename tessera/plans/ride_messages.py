@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import run_dir, table_path
-from tessera.sources.files import read_parquet
+from tessera.sources.files import read_sink
 from tessera.streaming.trips import (
     DECODED_COLUMNS,
     LINE_SCHEMA,
@@ -45,11 +45,11 @@ def trip_rows_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ride data line published as a JSON array of its fields."""
     out = run_dir(spark, "trip_rows_publish")
     sink = publish_rows(spark, table_path(data_dir, "ride_lines"), out)
-    return read_parquet(spark, sink, schema=MESSAGE_VALUE_SCHEMA)
+    return read_sink(spark, sink, MESSAGE_VALUE_SCHEMA)
 
 
 def trip_rows_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published ride rows decoded back into typed trip columns."""
     out = run_dir(spark, "trip_rows_decode")
     topic = publish_rows(spark, table_path(data_dir, "ride_lines"), out)
-    return read_parquet(spark, decode_rows(spark, topic, out), schema=DECODED_COLUMNS)
+    return read_sink(spark, decode_rows(spark, topic, out), DECODED_COLUMNS)

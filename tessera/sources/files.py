@@ -7,6 +7,7 @@ Writers replace or append whole datasets; nothing is gathered on the driver.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -73,6 +74,17 @@ def read_landed_responses(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_sink(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Rows a stream sink holds at ``path``. A sink that never received a
+    batch (empty input) has no folder yet; it reads as no rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if getattr(error, "getCondition", lambda: None)() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def inline_table(spark: SparkSession, rows, schema) -> DataFrame:
     """A small table from local rows (tests and parameters only)."""
     return spark.createDataFrame(rows, schema)

@@ -115,3 +115,12 @@ def test_continuous_router_picks_up_arrivals(spark, tmp_path):
     routed = spark.read.parquet(str(tmp_path / "routes"))
     assert sorted(r.offset for r in routed.collect()) == list(range(10))
     assert routed.filter(F.col("route") == "fraud_payments").count() == 5
+
+
+def test_empty_message_table_routes_to_nothing(spark, tmp_path):
+    from tessera.plans.payments import payment_fraud_routing, payment_legit_lines
+
+    folder = tmp_path / "data"
+    spark.createDataFrame([], pay.MESSAGE_SCHEMA).write.parquet(str(folder / "payment_messages.parquet"))
+    assert payment_fraud_routing(spark, str(folder)).collect() == []
+    assert payment_legit_lines(spark, str(folder)).columns == ["partition", "offset", "line"]
