@@ -187,6 +187,23 @@ def search_daily_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_new_urls_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search term and UTC fetch day: urls seen there for the first
+    time. A url's first occurrence is its earliest fetch, then lowest
+    page_id, then position in the documents array, as the rerun-safe load
+    keeps it; each url counts on exactly one (term, day). The first
+    occurrence is a ``min_by`` reduced per partition before the shuffle."""
+    docs = flatten_documents(
+        classify_pages(load_pages(spark, data_dir)), keep=["query", "fetched_at", "page_id"]
+    ).filter(F.col("url").isNotNull())
+    first = docs.groupBy("url").agg(
+        F.min_by(F.struct("query", "fetched_at"), F.struct("fetched_at", "page_id", "pos")).alias("f")
+    )
+    return first.groupBy(
+        F.col("f.query").alias("query"), utc_date(F.col("f.fetched_at")).alias("fetch_date")
+    ).agg(F.count(F.lit(1)).alias("new_urls"))
+
+
 _PAGES = """
 WITH c AS (
   SELECT *, CASE WHEN body IS NULL THEN 'no_body'
@@ -233,3 +250,14 @@ SELECT pc.query, pc.fetch_date, pc.pages, pc.readable_pages, coalesce(dc.documen
        coalesce(dc.distinct_urls, 0) AS distinct_urls
 FROM pc LEFT JOIN dc ON pc.query = dc.query AND pc.fetch_date = dc.fetch_date
 """
+
+# Urls first seen on each search term and UTC fetch day.
+SEARCH_NEW_URLS_BY_DAY_SQL = _PAGES + """
+, f AS (
+  SELECT doc.url AS url, query, fetched_at,
+         row_number() OVER (PARTITION BY doc.url ORDER BY fetched_at, page_id, pos) AS rn
+  FROM d WHERE doc.url IS NOT NULL
+)
+SELECT query, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_date, CAST(count(*) AS BIGINT) AS new_urls
+FROM f WHERE rn = 1 GROUP BY 1, 2
+"""

@@ -127,3 +127,11 @@ def test_ingest_landed_files(spark, tmp_path):
     assert sorted(r.url for r in table.collect()) == ["u1", "u2"]
     quarantined = spark.read.parquet(str(tmp_path / "run" / "quarantine")).collect()
     assert len(quarantined) == 1 and quarantined[0].source.endswith("b.json")
+
+
+def test_new_urls_add_up_to_the_unique_url_table(spark, odd_dir):
+    from tessera.plans.search import search_ingest_rerun_safe, search_new_urls_by_day
+
+    new = search_new_urls_by_day(spark, odd_dir).agg({"new_urls": "sum"}).first()[0]
+    unique = search_ingest_rerun_safe(spark, odd_dir).filter("url IS NOT NULL").count()
+    assert new == unique
