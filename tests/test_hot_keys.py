@@ -75,3 +75,20 @@ def test_genre_counts_reduce_ratings_per_movie_first(spark, small_dir):
     assert _partial_before_every_exchange(plan)
     movies = spark.createDataFrame([(1, "A|B|A||(no genres listed)")], "movieId long, genres string")
     assert sorted(r.genre for r in movie_genres(movies).collect()) == ["A", "B"]
+
+
+def test_hot_redelivered_value_is_exact_and_pre_reduced(spark, tmp_path):
+    from tessera.plans.payments import payment_redelivery_dedup
+    from tessera.streaming.payments import MESSAGE_SCHEMA
+
+    # Made-up messages: one value delivered 1000 times, 2000 others once.
+    at = dt.datetime(2022, 5, 20, tzinfo=dt.timezone.utc)
+    hot = [(None, b'{"TO": "me"}', "payments", i % 3, i, at + dt.timedelta(seconds=i), 0) for i in range(1000)]
+    cold = [(None, f'{{"n": {i}}}'.encode(), "payments", i % 3, 1000 + i, at, 0) for i in range(2000)]
+    folder = tmp_path / "data"
+    spark.createDataFrame(hot + cold, MESSAGE_SCHEMA).repartition(8).write.parquet(str(folder / "payment_messages.parquet"))
+    out = payment_redelivery_dedup(spark, str(folder))
+    first = out.filter(out.copies == 1000).collect()
+    assert len(first) == 1 and (first[0].partition, first[0].offset) == (0, 0)
+    assert out.count() == 2001
+    assert _partial_before_every_exchange(_plan(out))
