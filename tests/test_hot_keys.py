@@ -30,6 +30,7 @@ def _partial_before_every_exchange(plan: str) -> bool:
 
 
 def test_hot_user_gather_is_exact_and_pre_reduced(spark):
+    # Ratings made up for the test: user 1 holds a third of all rows.
     rows = [(1, m % 7) for m in range(3000)] + [(u, u % 5) for u in range(2, 6002)]
     df = spark.createDataFrame(rows, "u long, m long").repartition(8)
     out = gather_sorted(df, "u", "m", "ids")
@@ -57,6 +58,8 @@ def test_hot_post_upsert_is_exact_and_pre_reduced(spark):
 def test_hot_url_load_is_exact(spark, tmp_path):
     import json
 
+    # Search pages made up for the test: one url on every third page.
+
     docs = [{"contents": f"c{i}", "datetime": "", "title": "t", "url": "hot"} for i in range(50)]
     pages = [(i, "q", 1, dt.datetime(2022, 5, 1, 0, i % 60), 200,
               json.dumps({"documents": docs if i % 3 == 0 else [{"contents": "x", "datetime": "", "title": "t", "url": f"u{i}"}]}))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.plans.rides import RIDE_HEADER, classify_ride_lines, ride_line_rejects, run_daily_trip_counts
 from tessera.sources.files import read_text_lines
 
+# Ride lines made up for the tests, truncated and malformed ones included.
 LINES = [
     RIDE_HEADER,
     "HV0003,B02848,2020-03-27 10:41:04,2020-03-27 10:43:04,163,165,",

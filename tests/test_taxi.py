@@ -16,6 +16,7 @@ from tessera.plans.taxi import (
     taxi_rejects_by_rule,
 )
 
+# Trips made up for the tests, varied one field at a time around the bounds.
 OK = dict(passenger_count=1, trip_distance=2.0, total_amount=10.0, ts=dt.datetime(2021, 3, 1, 13, 5))
 
 
