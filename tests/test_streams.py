@@ -124,3 +124,16 @@ def test_empty_message_table_routes_to_nothing(spark, tmp_path):
     spark.createDataFrame([], pay.MESSAGE_SCHEMA).write.parquet(str(folder / "payment_messages.parquet"))
     assert payment_fraud_routing(spark, str(folder)).collect() == []
     assert payment_legit_lines(spark, str(folder)).columns == ["partition", "offset", "line"]
+
+
+def test_kafka_source_needs_the_connector(spark):
+    """Without the connector the source fails at lookup, naming Kafka; no
+    connection is attempted."""
+    import pytest
+
+    try:
+        pay.kafka_source(spark, "localhost:9092", "payments")
+    except Exception as error:
+        assert "kafka" in str(error).lower()
+    else:
+        pytest.skip("the Kafka connector is on the class path")
