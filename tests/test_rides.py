@@ -42,6 +42,8 @@ def test_counts_csv_export_and_law(spark, tmp_path):
     parts = [p for p in os.listdir(tmp_path / "run" / "trips_by_date") if p.endswith(".csv")]
     with open(tmp_path / "run" / "trips_by_date" / parts[0], encoding="utf-8") as f:
         assert f.readline().strip() == "trip_date,trips"
+        exported = [line.strip().split(",") for line in f if line.strip()]
+    assert exported == [["2020-03-01", "2"], ["2020-03-27", "2"]]
     rejects = spark.read.parquet(str(tmp_path / "run" / "rejects_by_reason")).agg(F.sum("lines")).first()[0]
     assert sum(t for _, t in got) + rejects == len(LINES) - 2
 
