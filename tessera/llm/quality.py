@@ -22,7 +22,7 @@ from tessera.llm.wordhash import SPACES, mixed, text_groups, word_hashes
 
 BUCKET_BITS = 14
 #: Most labelled documents that the model learns from.
-SAMPLE = 8000
+SAMPLE = 5000
 
 
 def _features(data: np.ndarray, starts: np.ndarray):
@@ -119,6 +119,7 @@ def train_quality(sample: DataFrame, text: str = "text", dim: int = 16, epochs:
     order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
     label = rows["label"].to_numpy().astype(int)[order]
     packed = rows["counts"].to_pylist()
+    del rows
     docs = [(np.frombuffer(x, "<i4", len(x) // 8), np.frombuffer(x, "<f4", offset=len(x) // 2)) for x in (packed[i] for i in order)]
     if len(set(label.tolist())) < 2:
         share = float(label.mean()) if len(label) else 0.5

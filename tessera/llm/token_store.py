@@ -6,18 +6,21 @@ id. Ids are coded in blocks of equal number whose bit offsets the file lists, so
 blocks are independent: the reader decodes all blocks of a file side by side,
 one id of each at a time.
 
-File layout, all numbers little-endian: ``MAGIC``; as unsigned 64-bit integers
-the number of documents, of ids, of code lengths and of ids in the corpus before
-this file; code lengths by id (8 bits each); document ids (signed 64 bits) and
+A file is a row of segments, each readable by itself. Their layout, all numbers
+little-endian: ``MAGIC``; as unsigned 64-bit integers the number of documents, of
+ids, of code lengths, of ids in the corpus before it and of bytes of codes; code lengths by id (8 bits each); document ids (signed 64 bits) and
 which of them are null (8 bits); ids a document (32 bits); bit offset of each
 block (64 bits); the codes.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -35,19 +38,20 @@ from tessera.session import run_dir
 MAGIC = b"IDSHUFF1"
 #: Longest code in bits, and ids in a block.
 LONGEST, BLOCK = 20, 2048
-#: Ids in a file, about.
-FILE_IDS = 16 << 20
+#: Ids in a segment, about; a file has any number of segments.
+SEGMENT_IDS = 2 << 20
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 
 
 class WordEncoder:
-    """A tokenizer that drops white space, applied to each distinct word once.
+    """A tokenizer that lowers letters and drops white space, applied to each distinct word once.
 
     As no token spans a space, a text's ids are those of its words in a row.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
@@ -55,24 +59,20 @@ class WordEncoder:
     def _ids(self, words: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set(words) - self.known.keys())
+        new = [w for w in words if w not in self.known]
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found), strict=True))
+        self.known.update(zip(new, (array("I", x.ids).tobytes() for x in found), strict=True))
         return list(map(self.known.__getitem__, words))
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
-        words = pc.split_pattern(texts, " ")
+        # The tokenizer lowers letters and parts them from other signs itself. Doing so
+        # first makes more words equal; it is left out where an apostrophe may form a
+        # piece with letters or characters beyond Latin-1 may combine.
+        simple = pc.invert(pc.match_substring_regex(texts, r"['\x{100}-\x{10FFFF}]"))
+        apart = pc.replace_substring_regex(pc.utf8_lower(texts), r"([^\s\p{L}\p{N}]+)", r" \1 ")
+        words = pc.split_pattern(pc.if_else(simple, apart, texts), " ")
         units = words.flatten().dictionary_encode()
-        distinct = units.dictionary.to_pylist()
-        # The tokenizer lowers letters and parts them from a stop or comma itself; doing
-        # so here for Latin words only makes equal ones meet.
-        stem, tail = [], []
-        for word in distinct:
-            stop = word[-1:] if word[-1:] in (".", ",") and word[:-1].isalpha() else ""
-            core = word[:-1] if stop else word
-            stem.append(core.lower() if core.isalpha() and max(core) <= "ÿ" else core)
-            tail.append(stop)
-        table = [a + b for a, b in zip(self._ids(stem), self._ids(tail), strict=True)]
+        table = self._ids(units.dictionary.to_pylist())
         strings = Strings.of([*table, np.uint32(end_id).tobytes()], 4)
         edges = words.offsets.to_numpy()
         unit = np.insert(units.indices.to_numpy(), edges[1:] - edges[0], len(table))
@@ -178,55 +178,62 @@ def _count(batches):
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
 
-def _write(batches, folder: str, lengths: np.ndarray, offsets: dict[int, int]):
-    store, root = fs.FileSystem.from_uri(folder)
-    store.create_dir(root, recursive=True)
-    run: list[tuple] = []
-    start = end = size = 0
-
-    def finish():
-        name = f"{uuid.uuid4().hex}.ids"
-        ids = np.frombuffer(b"".join([r[1] for r in run]), "<u4")
-        blocks, codes = pack(ids, lengths)
-        with store.open_output_stream(f"{root}/{name}") as out:
-            out.write(MAGIC + np.array([len(run), len(ids), len(lengths), start], "<u8").tobytes() + lengths.tobytes())
-            out.write(np.array([r[0] or 0 for r in run], "<i8").tobytes() + np.array([r[0] is None for r in run], np.uint8).tobytes())
-            out.write(np.array([len(r[1]) // 4 for r in run], "<u4").tobytes() + blocks.tobytes() + codes)
-        return pa.RecordBatch.from_pylist([{"file": name, "start": start, "documents": len(run)}])
-
-    for batch in batches:
-        for row in batch.to_pylist():
-            at = offsets[row["part"]] + row["before"]
-            if run and (at != end or size >= FILE_IDS):
-                yield finish()
-                run, size = [], 0
-            if not run:
-                start = at
-            run.append((row["doc_id"], row["ids"]))
-            end = at + len(row["ids"]) // 4
-            size += len(row["ids"]) // 4
-    if run:
-        yield finish()
+def make_segment(rows: list[tuple[int | None, bytes]], start: int, lengths: np.ndarray) -> bytes:
+    """Documents and their ids as a segment; ``start`` ids of the corpus come before it."""
+    ids = np.frombuffer(b"".join([r[1] for r in rows]), "<u4")
+    blocks, codes = pack(ids, lengths)
+    return b"".join([
+        MAGIC,
+        np.array([len(rows), len(ids), len(lengths), start, len(codes)], "<u8").tobytes(),
+        lengths.tobytes(),
+        np.array([r[0] or 0 for r in rows], "<i8").tobytes(),
+        np.array([r[0] is None for r in rows], np.uint8).tobytes(),
+        np.array([len(r[1]) // 4 for r in rows], "<u4").tobytes(),
+        blocks.tobytes(),
+        codes,
+    ])
 
 
-def read_file(data: bytes) -> Iterator[tuple[int | None, int, bytes]]:
-    """(document id, ids in the corpus before it, ids) of a file, in order."""
-    if data[: len(MAGIC)] != MAGIC:
-        raise ValueError("not a file of token ids")
-    at = len(MAGIC)
+def read_segments(stream) -> Iterator[tuple[int | None, int, bytes]]:
+    """(document id, ids in the corpus before it, ids) of all segments of an open file, in order."""
 
     def take(kind: str, count: int) -> np.ndarray:
-        nonlocal at
-        found = np.frombuffer(data, kind, count, at)
-        at += found.nbytes
-        return found
+        return np.frombuffer(stream.read(np.dtype(kind).itemsize * count), kind, count)
+
+    while magic := stream.read(len(MAGIC)):
+        if magic != MAGIC:
+            raise ValueError("not a file of token ids")
+        documents, count, symbols, start, size = map(int, take("<u8", 5))
+        lengths, names, missing = take("u1", symbols), take("<i8", documents), take("u1", documents)
+        sizes, blocks = take("<u4", documents).astype(np.int64), take("<u8", -(-count // BLOCK))
+        ids = unpack(blocks, stream.read(size), count, lengths)
+        for name, null, a, n in zip(names.tolist(), missing.tolist(), (np.cumsum(sizes) - sizes).tolist(), sizes.tolist(), strict=True):
+            yield (None if null else name), start + a, ids[a : a + n].tobytes()
 
-    documents, count, symbols, start = map(int, take("<u8", 4))
-    lengths, names, missing = take("u1", symbols), take("<i8", documents), take("u1", documents)
-    sizes, blocks = take("<u4", documents).astype(np.int64), take("<u8", -(-count // BLOCK))
-    ids = unpack(blocks, data[at:], count, lengths)
-    for name, null, a, n in zip(names.tolist(), missing.tolist(), (np.cumsum(sizes) - sizes).tolist(), sizes.tolist(), strict=True):
-        yield (None if null else name), start + a, ids[a : a + n].tobytes()
+
+def _write(batches, folder: str, lengths: np.ndarray, offsets: dict[int, int]):
+    """Write one file with all rows of a task, in segments of neighbouring documents."""
+    store, root = fs.FileSystem.from_uri(folder)
+    name, out = f"{uuid.uuid4().hex}.ids", None
+    rows: list[tuple[int | None, bytes]] = []
+    start = end = 0
+    for batch in batches:
+        for part, doc_id, before, ids in zip(*(batch[c] for c in ("part", "doc_id", "before", "ids")), strict=True):
+            at = offsets[part.as_py()] + before.as_py()
+            if rows and (at != end or end - start >= SEGMENT_IDS):
+                out.write(make_segment(rows, start, lengths))
+                rows = []
+            if not rows:
+                start = at
+            if out is None:
+                store.create_dir(root, recursive=True)
+                out = store.open_output_stream(f"{root}/{name}")
+            rows.append((doc_id.as_py(), ids.as_py()))
+            end = at + len(rows[-1][1]) // 4
+    if out is not None:
+        out.write(make_segment(rows, start, lengths))
+        out.close()
+        yield pa.RecordBatch.from_pylist([{"file": name}])
 
 
 def _read(batches, folder: str):
@@ -235,9 +242,8 @@ def _read(batches, folder: str):
     for batch in batches:
         for name in batch["file"].to_pylist():
             with store.open_input_stream(f"{root}/{name}") as stream:
-                rows = list(read_file(stream.read()))
-            for i in range(0, len(rows), 2000):
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows[i : i + 2000], strict=True), schema, strict=True)], schema=schema)
+                for rows in batched(read_segments(stream), 2000):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
 
 def write_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> tuple[str, DataFrame]:
@@ -261,7 +267,7 @@ def write_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> tu
 
     folder = run_dir(spark, "token_files")
     uri = folder if folder.startswith("file:") or "://" in folder else f"file://{folder}"
-    files = encoded.mapInArrow(partial(_write, folder=uri, lengths=code_lengths(total), offsets=offsets), "file string, start long, documents long")
+    files = encoded.mapInArrow(partial(_write, folder=uri, lengths=code_lengths(total), offsets=offsets), "file string")
     return uri, stored(files, "token_files")
 
 
