@@ -27,7 +27,8 @@ def connected_components(links: DataFrame, job: str) -> DataFrame:
             break
         rounds.append(step)
         a, b = (step.select(F.col("id").alias(x), F.col("component").alias(f"{x}2")) for x in "ab")
-        links = links.join(a, "a").join(b, "b").where("a2 != b2").select(F.col("a2").alias("a"), F.col("b2").alias("b")).distinct()
+        links = links.join(a, "a").join(b, "b").where("a2 != b2").select(F.col("a2").alias("a"), F.col("b2").alias("b"))
+        links = stored(links.distinct(), job)
     if not rounds:
         return step
     found = rounds.pop()

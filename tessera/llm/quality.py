@@ -22,7 +22,7 @@ from tessera.llm.wordhash import SPACES, mixed, text_groups, word_hashes
 
 BUCKET_BITS = 14
 #: Most labelled documents that the model learns from.
-SAMPLE = 5000
+SAMPLE = 3000
 
 
 def _features(data: np.ndarray, starts: np.ndarray):
