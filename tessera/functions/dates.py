@@ -37,7 +37,7 @@ def instant_from_local(date_text: Column, time_text: Column, zone: str) -> Colum
     """Instant of a ``MM/dd/yyyy`` date and ``HH:mm:ss`` time read as wall
     time in ``zone``; NULL when either text is not a valid date or time."""
     d = F.regexp_extract(date_text, r"^(\d{2})/(\d{2})/(\d{4})$", 0)
-    t = F.regexp_extract(time_text, r"^(\d{2}):(\d{2}):(\d{2})$", 0)
+    t = F.regexp_extract(time_text, r"^(\d{2}):([0-5]\d):([0-5]\d)$", 0)
     ok = (d != "") & (t != "")
     return F.when(
         ok,

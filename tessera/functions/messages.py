@@ -32,7 +32,21 @@ PAYMENT_KEYS = ("DATE", "TIME", "PAYMENT_TYPE", "AMOUNT", "TO")
 def parse_json_bytes(value: Column) -> Column:
     """UTF-8 JSON bytes as a VARIANT; NULL for invalid UTF-8 or JSON."""
     text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    return F.when(F.is_valid_utf8(text), parse_json_text(text))
+
+
+def parse_json_text(text: Column) -> Column:
+    """One JSON value as a VARIANT; NULL for invalid JSON or text after the value.
+
+    The parser stops after the first value, so the text is parsed as the first
+    element of an array with a known end. The array is parsed once.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = F.transform(F.array(framed), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == "end") & F.variant_get(v, "$[2]", "variant").isNull(),
+        F.variant_get(v, "$[0]", "variant"),
+    ))
+    return F.get(alone, 0)
 
 
 def is_object(v: Column) -> Column:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Split on commas that are outside double-quoted runs: a comma is a
-# separator when an even number of quotes follows it to the end of the line.
-_CSV_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# The inside of a quoted field, and a comma with the field after it. A quoted
+# field that a cut-short line leaves open goes to the end of the line.
+_QUOTED = '"([^"]*+(?:""[^"]*+)*+)'
+_CSV_FIELD = ',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*+|$)|[^,]*+)'
 
 
 def strip_trailing_cr(c: Column) -> Column:
     """Drop one trailing carriage return (files written with CRLF ends)."""
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def split_fields(c: Column, sep: str = ",") -> Column:
@@ -35,12 +36,15 @@ def csv_fields(c: Column) -> Column:
     """Parse one CSV line into its field strings: comma separator,
     double-quote quoting, surrounding quotes removed and doubled quotes
     turned back into one. Short lines give short arrays."""
-    raw = F.split(c, _CSV_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_CSV_FIELD), F.lit(1))
     return F.transform(
         raw,
         lambda x: F.when(
-            x.rlike('^".*"$'),
-            F.regexp_replace(F.regexp_extract(x, '^"(.*)"$', 1), '""', '"'),
+            x.startswith('"'),
+            F.concat(
+                F.replace(F.regexp_extract(x, "^" + _QUOTED, 1), F.lit('""'), F.lit('"')),
+                F.regexp_extract(x, "(?s)^" + _QUOTED + '"(.*)$', 2),
+            ),
         ).otherwise(x),
     )
 

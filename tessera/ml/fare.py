@@ -33,9 +33,6 @@ LABEL = "total_amount"
 # the regularisation strength: 0.1 to 0.5 in steps of 0.1.
 GRID_VALUES = (0.1, 0.2, 0.3, 0.4, 0.5)
 
-# The normal-equation solver handles at most this many features.
-NORMAL_SOLVER_MAX_FEATURES = 4096
-
 
 def feature_stages() -> list:
     """Index → one-hot → assemble numbers → scale → assemble all."""
@@ -58,17 +55,10 @@ def fit_features(mart: DataFrame) -> PipelineModel:
     return Pipeline(stages=feature_stages()).fit(mart)
 
 
-def feature_width(featured: DataFrame) -> int | None:
-    """Length of the assembled feature vector, from the column's metadata."""
-    attrs = featured.schema["features"].metadata.get("ml_attr", {})
-    return attrs.get("num_attrs")
-
-
-def regression(alpha: float, reg_param: float, max_iter: int, features: int | None = None) -> LinearRegression:
-    """Elastic-net linear regression on total_amount; the normal-equation solver unless the features are too many for it."""
-    solver = "normal" if features is None or features <= NORMAL_SOLVER_MAX_FEATURES else "auto"
+def regression(alpha: float, reg_param: float, max_iter: int) -> LinearRegression:
+    """Elastic-net linear regression on total_amount by the normal equations."""
     return LinearRegression(
-        featuresCol="features", labelCol=LABEL, maxIter=max_iter, solver=solver,
+        featuresCol="features", labelCol=LABEL, maxIter=max_iter, solver="normal",
         elasticNetParam=alpha, regParam=reg_param,
     )
 
@@ -140,11 +130,10 @@ def cross_validate(
             features = fit_features(train)
             train_f = features.transform(train).select("features", LABEL).cache()
             valid_f = features.transform(valid).select("features", LABEL).cache()
-            width = feature_width(train_f)
 
             def fit(i: int):
                 alpha, reg = grid[i]
-                return regression(alpha, reg, max_iter, width).fit(train_f).setPredictionCol(f"_p{i}")
+                return regression(alpha, reg, max_iter).fit(train_f).setPredictionCol(f"_p{i}")
 
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
                 models = list(pool.map(fit, range(len(grid))))
@@ -181,7 +170,7 @@ def train_model(train: DataFrame, alpha: float, reg_param: float, max_iter: int
     one model so that scoring takes raw mart rows."""
     features = fit_features(train)
     featured = features.transform(train)
-    lr = regression(alpha, reg_param, max_iter, feature_width(featured)).fit(featured)
+    lr = regression(alpha, reg_param, max_iter).fit(featured)
     return PipelineModel(stages=[*features.stages, lr])
 
 

@@ -76,16 +76,16 @@ def colocate_ratings_by_user(
 
 
 def approx_distinct_raters(
-    spark: SparkSession, data_dir: str, relative_sd: float = 0.01
+    spark: SparkSession, data_dir: str, log2_registers: int = 12
 ) -> DataFrame:
-    """Estimated distinct raters per movie from a HyperLogLog++ sketch.
+    """Estimated distinct raters per movie from a HyperLogLog sketch.
 
     Each partition builds one small sketch per movie and only sketches are
     shuffled, so memory per movie is fixed however many users rated it.
     """
     ratings = load_ratings(spark, data_dir)
     return ratings.groupBy("movieId").agg(
-        F.approx_count_distinct("userId", rsd=relative_sd).cast("bigint").alias("raters_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", F.lit(log2_registers))).cast("bigint").alias("raters_estimate")
     )
 
 

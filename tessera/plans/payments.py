@@ -39,22 +39,23 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- stream jobs
 
-def run_router(spark: SparkSession, source_path: str, out_dir: str) -> str:
+def run_router(spark: SparkSession, source_path: str, out_dir: str, **rule: tuple[str, ...]) -> str:
     """Route every message under ``source_path`` into ``out_dir/routes``
-    and wait until all available input is processed. Returns the sink."""
+    and wait until all available input is processed. Returns the sink.
+    ``rule`` may name other suspicious ``recipients`` and ``types``."""
     sink = f"{out_dir}/routes"
     query = streams.start_router(
-        streams.file_source(spark, source_path), sink, f"{out_dir}/checkpoints/router"
+        streams.file_source(spark, source_path), sink, f"{out_dir}/checkpoints/router", **rule
     )
     query.awaitTermination()
     return sink
 
 
-def payment_fraud_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_fraud_routing(spark: SparkSession, data_dir: str, **rule: tuple[str, ...]) -> DataFrame:
     """Every message with its route: fraud_payments, legit_payments or
     rejected, from one checkpointed streaming query."""
     out = run_dir(spark, "payment_fraud_routing")
-    sink = run_router(spark, table_path(data_dir, "payment_messages"), out)
+    sink = run_router(spark, table_path(data_dir, "payment_messages"), out, **rule)
     return read_sink(spark, sink, streams.ROUTED_SCHEMA).select("partition", "offset", "route", "value")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_date
-from tessera.functions.messages import is_object
+from tessera.functions.messages import is_object, parse_json_text
 from tessera.operators.columns import add_once
 from tessera.session import run_dir, table_path
 from tessera.sources.files import (
@@ -39,7 +39,7 @@ def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _body() -> Column:
-    return F.try_parse_json(F.col("body"))
+    return parse_json_text(F.col("body"))
 
 
 def readable(body: Column) -> Column:

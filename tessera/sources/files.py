@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 # CSV options that keep free text unchanged through a write and a read:
 # quotes are escaped by doubling, no whitespace is trimmed, records may span
-# lines, and NULL is kept apart from the empty string (the writer quotes an
+# lines but end with a line feed only (so text may hold any line break), and NULL is kept apart from the empty string (the writer quotes an
 # empty string as "" and the reader turns that back into an empty string).
 CSV_TEXT_OPTIONS = {
     "escape": '"',
@@ -22,6 +22,7 @@ CSV_TEXT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    "lineSep": "\n",
     "nullValue": "\u0000",
     "encoding": "UTF-8",
 }

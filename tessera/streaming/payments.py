@@ -107,18 +107,20 @@ def _start(df: DataFrame, sink_dir: str, checkpoint_dir: str, partition_by=None,
 
 
 def start_router(
-    messages: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True
+    messages: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True,
+    recipients: tuple[str, ...] = SUSPICIOUS_RECIPIENTS, types: tuple[str, ...] = SUSPICIOUS_TYPES,
 ) -> StreamingQuery:
     """Route a message stream into ``sink_dir/route=<topic>`` folders."""
-    return _start(route_messages(messages), sink_dir, checkpoint_dir, ["route"], available_now)
+    return _start(route_messages(messages, recipients, types), sink_dir, checkpoint_dir, ["route"], available_now)
 
 
 def start_kafka_router(
-    messages: DataFrame, servers: str, checkpoint_dir: str, rejected_topic: str = "payments_rejected"
+    messages: DataFrame, servers: str, checkpoint_dir: str, rejected_topic: str = "payments_rejected",
+    recipients: tuple[str, ...] = SUSPICIOUS_RECIPIENTS, types: tuple[str, ...] = SUSPICIOUS_TYPES,
 ) -> StreamingQuery:
     """Route to Kafka topics in one query, via the ``topic`` column (needs
     the Kafka connector; untested here)."""
-    routed = route_messages(messages).select(
+    routed = route_messages(messages, recipients, types).select(
         F.when(F.col("route") == "rejected", F.lit(rejected_topic)).otherwise(F.col("route")).alias("topic"),
         "value",
     )

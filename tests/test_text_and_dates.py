@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import instant_from_local, strict_date, strict_wall_time, wall_time
-from tessera.functions.text import csv_fields, mask_name, words
+from tessera.functions.text import csv_fields, mask_name, strip_trailing_cr, words
 
 
 def test_mask_name_golden_and_edges(spark):
@@ -32,6 +32,9 @@ def test_csv_fields_quoted_and_short_lines(spark):
         'a,"b,c",d',
         '"say ""hi""",x',
         "HV000",
+        '"HV0003","B02',
+        '"open, to the end',
+        '"ab"c,d',
     ]
     df = spark.createDataFrame([(x,) for x in lines], "v string")
     got = [r[0] for r in df.select(csv_fields(F.col("v"))).collect()]
@@ -51,6 +54,22 @@ def test_csv_fields_round_trip_python_writer(spark, fields):
     assert got == _python_csv(line)
 
 
+def test_long_csv_line_is_split(spark):
+    line = ",".join(['"x"'] * 50_000)
+    assert spark.createDataFrame([(line,)], "v string").select(F.size(csv_fields(F.col("v")))).first()[0] == 50_000
+
+
+def test_only_one_trailing_carriage_return_is_dropped(spark):
+    df = spark.createDataFrame([("a\r\r",), ("a\r",), ("a",)], "v string")
+    assert [r[0] for r in df.select(strip_trailing_cr(F.col("v"))).collect()] == ["a\r", "a", "a"]
+
+
+def test_second_sixty_is_no_time(spark):
+    df = spark.createDataFrame([("03/01/2022", "10:00:60"), ("03/01/2022", "10:00:59")], "d string, t string")
+    got = [r[0] for r in df.select(instant_from_local(F.col("d"), F.col("t"), "Asia/Seoul").isNull()).collect()]
+    assert got == [True, False]
+
+
 def test_words_split_on_whitespace_runs(spark):
     df = spark.createDataFrame([("  Café café\t\nx  y ",), ("",)], "t string")
     got = [r[0] for r in df.select(words(F.col("t"))).collect()]
