@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import stored
+from tessera.llm.storage import hashed_sample, stored
 from tessera.session import run_dir
 
 #: First bytes of the skippable frame that holds a dictionary.
@@ -171,7 +171,7 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> tuple[str, DataFra
     rows = keyed.join(repeated, "sha1", "left").select(
         "page_id", "url", "html", "refers_to", revisit.alias("revisit")
     )
-    sample = pages.select("page_id", "url", F.substring(payload, 1, SAMPLE_BYTES).alias("html")).orderBy(F.xxhash64("page_id")).limit(SAMPLE)
+    sample = hashed_sample(pages, "page_id", SAMPLE).select("page_id", "url", F.substring(payload, 1, SAMPLE_BYTES).alias("html"))
     dictionary = train_dictionary([make_record(r["page_id"], r["url"], r["html"].encode()) for r in sample.collect()])
     folder = run_dir(pages.sparkSession, "archives")
     uri = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"

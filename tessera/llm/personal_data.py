@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import hashed_sample
+
 KINDS = ("email", "ip", "card", "phone")
 #: Documents that the field learns from, rounds of message passing, least probability of an added span.
 SAMPLE, ROUNDS, SURE = 3000, 8, 0.95
@@ -203,7 +205,7 @@ def train_field(docs: DataFrame, text: str = "text", steps: int = 400, rate: flo
     words it is linked to, which is the pseudo-likelihood of the field.
     """
     likely = docs.where(F.col(text).rlike(r"@|[0-9]{3}")).select("doc_id", F.col(text).alias("text"))
-    rows = likely.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).select(F.substring("text", 1, 20_000).alias("text")).toArrow()
+    rows = hashed_sample(likely, "doc_id", SAMPLE).select(F.substring("text", 1, 20_000).alias("text")).toArrow()
     texts = rows["text"].to_pylist()
     graph = _Graph(texts, [pattern_spans(t) for t in texts], SAMPLE_WORDS)
     label, labels = np.array(graph.label, int), len(KINDS) + 1

@@ -1,8 +1,9 @@
-"""Write a table to the shared folder and read it back, to cut its lineage."""
+"""Tables in the shared folder, and samples of bounded size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.session import run_dir
 
@@ -16,3 +17,12 @@ def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hashed_sample(rows: DataFrame, id_col: str, most: int) -> DataFrame:
+    """Up to ``most`` rows with different identifiers, those with the smallest hashes.
+
+    Only identifiers are sorted, so tasks pass on no texts beyond the sample's.
+    """
+    ids = rows.select(id_col).where(F.col(id_col).isNotNull()).distinct().orderBy(F.xxhash64(id_col), id_col).limit(most)
+    return rows.join(F.broadcast(ids), id_col).dropDuplicates([id_col])
