@@ -8,7 +8,9 @@ built-in expression, so it runs inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import SEOUL, wall_time
@@ -109,57 +111,27 @@ def route(
     )
 
 
-def _shown(v: Column, key: str) -> Column:
-    return F.coalesce(field_text(v, key), F.lit("None"))
-
-
-def payment_line(v: Column) -> Column:
-    """``[type] date time << to - amount >>``; JSON null or absent fields
-    print as 'None'."""
-    return F.concat(
-        F.lit("["), _shown(v, "PAYMENT_TYPE"), F.lit("] "),
-        _shown(v, "DATE"), F.lit(" "), _shown(v, "TIME"),
-        F.lit(" << "), _shown(v, "TO"), F.lit(" - "), _shown(v, "AMOUNT"), F.lit(" >>"),
-    )
-
-
-def fraud_alert_line(v: Column) -> Column:
-    """The payment line prefixed as a fraud alert."""
-    return F.concat(F.lit(FRAUD_ALERT_PREFIX), payment_line(v))
-
-
-def encode_payment(v: Column, broker_time: Column, zone: str = SEOUL) -> Column:
-    """Five-field UTF-8 JSON message stamped with the broker time as
-    ``MM/dd/yyyy`` and ``HH:mm:ss`` wall time in ``zone``. The three payment
-    fields keep their JSON types; NULL becomes JSON null."""
-    local = wall_time(broker_time, zone)
-    body = F.struct(
-        F.date_format(local, "MM/dd/yyyy").alias("DATE"),
-        F.date_format(local, "HH:mm:ss").alias("TIME"),
-        field(v, "PAYMENT_TYPE").alias("PAYMENT_TYPE"),
-        field(v, "AMOUNT").alias("AMOUNT"),
-        field(v, "TO").alias("TO"),
-    )
-    return F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8")
+# Decoded columns that a payment's text line and its five-field message show.
+LINE_COLUMNS = ("p_type", "p_date", "p_time", "p_to", "p_amount")
+ENCODED_COLUMNS = ("p_type_raw", "p_amount_raw", "p_to_raw")
 
 
-DECODED_FIELDS = [
-    "p_reason", "p_route", "p_type", "p_to", "p_date", "p_time", "p_amount",
-    "p_date_str", "p_time_str", "p_amount_int", "p_is_amount", "p_has_amount",
-    "p_type_raw", "p_amount_raw", "p_to_raw",
-]
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse JSON objects that repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def decode_payments(
     messages: DataFrame,
+    columns: Iterable[str],
     recipients: tuple[str, ...] = SUSPICIOUS_RECIPIENTS,
     types: tuple[str, ...] = SUSPICIOUS_TYPES,
 ) -> DataFrame:
-    """Parse every message once and add its decoded fields as columns.
+    """Parse every message once and add the decoded ``columns``.
 
     The value is parsed once per row and the fields are then extracted once
     per row (``add_once``), so filters on them do not copy the JSON parsing
-    into every reference. Added columns: p_reason (reject reason or NULL), p_route,
+    into every reference. Columns to choose from: p_reason (reject reason or NULL), p_route,
     the decoded texts p_type, p_to, p_date, p_time, p_amount (NULL for JSON
     null or an absent key), p_date_str and p_time_str (only when those are
     JSON strings), p_amount_int with p_is_amount (a JSON integer),
@@ -190,7 +162,7 @@ def decode_payments(
         "p_amount_raw": field(v, "AMOUNT"),
         "p_to_raw": field(v, "TO"),
     }
-    return add_once(parsed, fields, keep=messages.columns)
+    return add_once(parsed, {name: fields[name] for name in columns}, keep=messages.columns)
 
 
 def _shown_text(c: str) -> Column:

@@ -21,12 +21,6 @@ def split_fields(c: Column, sep: str = ",") -> Column:
     return F.split(c, "\\" + sep if sep in ".|*+?()[]{}^$\\" else sep, -1)
 
 
-def nth_field(c: Column, index: int, sep: str = ",") -> Column:
-    """The ``index``-th (0-based) field of a delimited line; NULL when the
-    line is shorter (rather than raising, as list indexing would)."""
-    return F.get(split_fields(c, sep), index)
-
-
 def first_word(c: Column) -> Column:
     """Text up to the first space."""
     return F.substring_index(c, " ", 1)

@@ -174,6 +174,14 @@ def train_model(train: DataFrame, alpha: float, reg_param: float, max_iter: int
     return PipelineModel(stages=[*features.stages, lr])
 
 
+def error_by(scored: DataFrame, *keys: str) -> DataFrame:
+    """Per key of scored rows: trips, root-mean-square error and mean error of the prediction."""
+    error = F.col("prediction") - F.col(LABEL)
+    return scored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("trips"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(error).alias("mean_error")
+    )
+
+
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Score raw mart rows: trip_distance, day_of_week, total_amount, prediction."""
     return model.transform(rows).select("trip_distance", "day_of_week", LABEL, "prediction")

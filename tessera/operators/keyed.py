@@ -21,11 +21,6 @@ def count_by_key(df: DataFrame, key: str, name: str = "count") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def count_by_value(df: DataFrame, column: str, name: str = "count") -> DataFrame:
-    """Frequency of each value."""
-    return count_by_key(df, column, name)
-
-
 def reduce_by_key_with_total(
     df: DataFrame, key: str, value: str, prefix: str
 ) -> DataFrame:

@@ -23,11 +23,6 @@ def hash_split_column(key: Column, train_percent: int = 80) -> Column:
     return F.when(bucket < train_percent, F.lit("train")).otherwise(F.lit("test"))
 
 
-def with_split(df: DataFrame, train_share: float = 0.8, seed: int = 42, name: str = "split") -> DataFrame:
-    """Add a seeded 'train'/'test' column."""
-    return df.withColumn(name, random_split_column(train_share, seed))
-
-
 def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A sample without replacement."""
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)

@@ -71,10 +71,10 @@ def post_audit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, out).select(*POST_COLUMNS)
 
 
-def post_lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts fetched by a table of keys: here the keys of all saved posts,
-    repeats and unknown keys included (they match once and never)."""
-    keys = load_saves(spark, data_dir).select("pk")
+def post_lookup_by_key(spark: SparkSession, data_dir: str, keys: DataFrame | list | None = None) -> DataFrame:
+    """Posts fetched by a list or a table of keys, by default the keys of all
+    saved posts. A repeated key matches once, an unknown one never."""
+    keys = load_saves(spark, data_dir).select("pk") if keys is None else keys
     return lookup_by_keys(load_posts(spark, data_dir), keys, "pk").select(*POST_COLUMNS)
 
 

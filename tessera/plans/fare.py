@@ -152,6 +152,14 @@ def fare_model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, path)
 
 
+def fare_error_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the saved fare model per pick-up zone of the test trips. A
+    positive mean error means that the model asks too much there."""
+    _, mart, model_path, _ = _through_training(spark, data_dir, "fare_error_by_zone")
+    scored = model_lib.load_model(model_path).transform(read_split(spark, mart, "test"))
+    return model_lib.error_by(scored, "pickup_location_id")
+
+
 def stream_fare_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score taxi trips as they arrive on a stream with the saved model."""
     out, _, model_path, _ = _through_training(spark, data_dir, "stream_fare_scoring")

@@ -47,11 +47,11 @@ def filter_by_name_sql(passengers: DataFrame, name: str) -> DataFrame:
     )
 
 
-def passenger_name_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passengers named like the passenger with the smallest PassengerId
-    (the name to look for is taken from the table itself)."""
+def passenger_name_filter(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Passengers called ``name``; by default, called like the passenger with
+    the smallest PassengerId."""
     passengers = load_passengers(spark, data_dir)
-    wanted = passengers.agg(F.min_by("Name", "PassengerId").alias("Name"))
+    wanted = passengers.agg(F.min_by("Name", "PassengerId").alias("Name")) if name is None else name
     return filter_by_name(passengers, wanted).select(*PASSENGER_COLUMNS)
 
 

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import SEOUL, instant_from_local, micros_between
 from tessera.functions.messages import (
+    ENCODED_COLUMNS,
     FRAUD_TOPIC,
     LEGIT_TOPIC,
     REJECTED,
+    accept_repeated_keys,
     decode_payments,
     decoded_encoding,
 )
@@ -32,9 +34,10 @@ def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "payment_messages"))
 
 
-def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message table with every value parsed once and decoded."""
-    return decode_payments(load_messages(spark, data_dir))
+def decoded(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The message table with every value parsed once into the named decoded ``columns``."""
+    accept_repeated_keys(spark)
+    return decode_payments(load_messages(spark, data_dir), columns)
 
 
 # ---------------------------------------------------------- stream jobs
@@ -82,19 +85,19 @@ def payment_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages the router cannot decide on, with the reason."""
-    messages = decoded(spark, data_dir)
+    messages = decoded(spark, data_dir, "p_reason")
     return messages.filter(F.col("p_reason").isNotNull()).select(
         "partition", "offset", "value", F.col("p_reason").alias("reason")
     )
 
 
-def _routable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decoded(spark, data_dir).filter(F.col("p_route") != REJECTED)
+def _routable(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return decoded(spark, data_dir, "p_route", *columns).filter(F.col("p_route") != REJECTED)
 
 
 def payment_trace_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud flag, payment type and recipient of each routable message."""
-    return _routable(spark, data_dir).select(
+    return _routable(spark, data_dir, "p_type", "p_to").select(
         "partition",
         "offset",
         (F.col("p_route") == FRAUD_TOPIC).alias("suspicious"),
@@ -105,7 +108,7 @@ def payment_trace_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routable messages, fraud-routed ones and their share per payment type."""
-    routable = _routable(spark, data_dir).select(
+    routable = _routable(spark, data_dir, "p_type").select(
         F.col("p_type").alias("payment_type"), (F.col("p_route") == FRAUD_TOPIC).cast("int").alias("f")
     )
     return routable.groupBy("payment_type").agg(
@@ -116,7 +119,7 @@ def fraud_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_message_encode(spark: SparkSession, data_dir: str, zone: str = SEOUL) -> DataFrame:
     """Five-field messages stamped with the broker time in Seoul, for every
     message that is an object with PAYMENT_TYPE, AMOUNT and TO."""
-    messages = decoded(spark, data_dir)
+    messages = decoded(spark, data_dir, "p_reason", "p_has_amount", *ENCODED_COLUMNS)
     usable = F.col("p_reason").isNull() & F.col("p_has_amount")
     return messages.filter(usable).select(
         "partition", "offset", decoded_encoding(F.col("timestamp"), zone).alias("value")
@@ -154,7 +157,7 @@ def payment_arrival_delay(
 ) -> DataFrame:
     """Messages that reached the topic more than ``threshold_seconds``
     after the Seoul date and time stamped inside them."""
-    messages = decoded(spark, data_dir)
+    messages = decoded(spark, data_dir, "p_date_str", "p_time_str")
     timed = messages.select(
         "partition", "offset", "timestamp",
         instant_from_local(F.col("p_date_str"), F.col("p_time_str"), zone).alias("event_time"),
@@ -194,7 +197,7 @@ def payment_recipient_daily_totals(spark: SparkSession, data_dir: str) -> DataFr
     day = F.when(
         date_text.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_timestamp(date_text, F.lit("MM/dd/yyyy"))
     ).cast("date")
-    routable = _routable(spark, data_dir).select(
+    routable = _routable(spark, data_dir, "p_date", "p_to", "p_amount_int").select(
         day.alias("payment_date"), F.col("p_to").alias("recipient"),
         (F.col("p_route") == FRAUD_TOPIC).cast("int").alias("f"), F.col("p_amount_int").alias("amount"),
     )

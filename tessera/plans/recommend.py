@@ -79,3 +79,20 @@ def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path, _ = stage_training(spark, split, out)
     path = stage_recommend(spark, data_dir, split, model_path, out)
     return read_text_csv(spark, path, RECOMMENDATION_SCHEMA, header=True)
+
+
+def catalogue_coverage(recommendations: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every movie with the number of users it is recommended to, most first,
+    and the share of the catalogue that is recommended to anyone."""
+    users = recommendations.groupBy(F.col("movieId").cast("bigint").alias("movieId")).agg(
+        F.count_distinct("userId").alias("users")
+    )
+    counted = movies.select(F.col("movieId").cast("bigint").alias("movieId"), "title").join(users, "movieId", "left")
+    counted = counted.withColumn("users", F.coalesce("users", F.lit(0)).cast("bigint"))
+    coverage = counted.agg(F.avg((F.col("users") > 0).cast("int"))).first()[0]
+    return counted.withColumn("coverage", F.lit(coverage).cast("double")).orderBy(F.desc("users"), "movieId")
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the catalogue the stored top-five recommendations reach."""
+    return catalogue_coverage(movie_recommendations(spark, data_dir), load_movies(spark, data_dir))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.plans.rides import RIDE_HEADER
 from tessera.session import run_dir, table_path
 from tessera.sources.files import read_sink
 from tessera.streaming.trips import (
@@ -21,11 +22,13 @@ from tessera.streaming.trips import (
 )
 
 
-def publish_rows(spark: SparkSession, lines_path: str, out: str, keep_header: bool = False) -> str:
+def publish_rows(
+    spark: SparkSession, lines_path: str, out: str, keep_header: bool = False, header: str = RIDE_HEADER
+) -> str:
     """Publish every line under ``lines_path`` to ``out/trip_rows``."""
     sink = f"{out}/trip_rows"
     query = start_row_publisher(
-        parquet_stream(spark, lines_path, LINE_SCHEMA), sink, f"{out}/checkpoints/publish", keep_header
+        parquet_stream(spark, lines_path, LINE_SCHEMA), sink, f"{out}/checkpoints/publish", keep_header, header=header
     )
     query.awaitTermination()
     return sink
@@ -41,10 +44,12 @@ def decode_rows(spark: SparkSession, topic_path: str, out: str) -> str:
     return sink
 
 
-def trip_rows_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_rows_publish(
+    spark: SparkSession, data_dir: str, header: str = RIDE_HEADER, keep_header: bool = False
+) -> DataFrame:
     """Every ride data line published as a JSON array of its fields."""
     out = run_dir(spark, "trip_rows_publish")
-    sink = publish_rows(spark, table_path(data_dir, "ride_lines"), out)
+    sink = publish_rows(spark, table_path(data_dir, "ride_lines"), out, keep_header, header)
     return read_sink(spark, sink, MESSAGE_VALUE_SCHEMA)
 
 

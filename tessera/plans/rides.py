@@ -77,16 +77,16 @@ def run_daily_trip_counts(
     )
 
 
-def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_trip_counts(spark: SparkSession, data_dir: str, header: str = RIDE_HEADER) -> DataFrame:
     """Trips per pick-up calendar date from the ride lines, exported as CSV."""
     lines = read_parquet(spark, table_path(data_dir, "ride_lines"))
-    return run_daily_trip_counts(spark, lines, run_dir(spark, "daily_trip_counts"))
+    return run_daily_trip_counts(spark, lines, run_dir(spark, "daily_trip_counts"), header)
 
 
-def ride_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_line_rejects(spark: SparkSession, data_dir: str, header: str = RIDE_HEADER) -> DataFrame:
     """Every non-header ride line the trip count cannot use, with its reason."""
     lines = read_parquet(spark, table_path(data_dir, "ride_lines"))
-    classified = classify_ride_lines(lines)
+    classified = classify_ride_lines(lines, header)
     return classified.filter(F.col("reason").isNotNull()).select("value", "reason")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_date
-from tessera.functions.messages import is_object, parse_json_text
+from tessera.functions.messages import accept_repeated_keys, is_object, parse_json_text
 from tessera.operators.columns import add_once
 from tessera.session import run_dir, table_path
 from tessera.sources.files import (
@@ -35,6 +35,7 @@ class NoResponseError(ValueError):
 
 def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed search pages."""
+    accept_repeated_keys(spark)
     return read_parquet(spark, table_path(data_dir, "search_pages"))
 
 
@@ -145,16 +146,15 @@ def append_new_urls(spark: SparkSession, pages: DataFrame, table: str) -> None:
 
 
 def search_ingest_rerun_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load pages in runs ordered by fetch time — the earlier half, then
-    all pages, then all pages again — into a table that stores each url
-    once. Repeated pages and runs add nothing."""
+    """Load pages in two runs ordered by fetch time, each page once, into a
+    table that stores each url once. Loading a run again adds nothing."""
     out = run_dir(spark, "search_ingest_rerun_safe")
     table = _table_name("search_urls", out)
     create_table_if_missing(spark, table, UNIQUE_URL_TABLE_DDL, f"{out}/table")
     pages = load_pages(spark, data_dir)
     cut = pages.agg(F.percentile_approx(F.unix_micros("fetched_at"), 0.5)).first()[0]
-    earlier = pages.filter(F.unix_micros("fetched_at") < F.lit(cut))
-    for run in (earlier, pages, pages):
+    earlier = F.coalesce(F.unix_micros("fetched_at") < F.lit(cut), F.lit(False))
+    for run in (pages.filter(earlier), pages.filter(~earlier)):
         append_new_urls(spark, run, table)
     return spark.table(table)
 
@@ -167,23 +167,18 @@ def search_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_daily_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search term and UTC fetch day: pages, readable pages, documents
-    and distinct urls. Page counts and url counts are two aggregations
-    over the same (query, day) keys, joined on those small results."""
-    classified = classify_pages(load_pages(spark, data_dir)).withColumn(
-        "fetch_date", utc_date(F.col("fetched_at"))
-    )
-    per_page = classified.groupBy("query", "fetch_date").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.sum(F.col("reason").isNull().cast("int")).cast("bigint").alias("readable_pages"),
-        F.coalesce(F.sum(F.size("docs")), F.lit(0)).cast("bigint").alias("documents"),
-    )
-    urls = flatten_documents(classified, keep=["query", "fetch_date"]).groupBy("query", "fetch_date").agg(
-        F.count_distinct("url").alias("distinct_urls")
+    and distinct urls, in one pass: a page gives a row per document, or one
+    row without a position if it has none, and its first row counts the page."""
+    classified = classify_pages(load_pages(spark, data_dir))
+    rows = classified.select(
+        "query", utc_date(F.col("fetched_at")).alias("fetch_date"), "reason", F.posexplode_outer("docs").alias("pos", "doc")
     )
-    joined = per_page.join(urls, ["query", "fetch_date"], "left")
-    return joined.select(
-        "query", "fetch_date", "pages", "readable_pages", "documents",
-        F.coalesce(F.col("distinct_urls"), F.lit(0)).cast("bigint").alias("distinct_urls"),
+    first = F.coalesce("pos", F.lit(0)) == 0
+    return rows.groupBy("query", "fetch_date").agg(
+        F.count_if(first).alias("pages"),
+        F.count_if(first & F.col("reason").isNull()).alias("readable_pages"),
+        F.count("pos").alias("documents"),
+        F.count_distinct("doc.url").alias("distinct_urls"),
     )
 
 

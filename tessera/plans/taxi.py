@@ -97,12 +97,14 @@ def build_feature_mart(
     ``out_dir``, replacing earlier ones. Returns the stored mart."""
     mart = clean_trips(trips, start, end).withColumn("split", random_split_column(train_share, seed))
     write_parquet(mart, out_dir, partition_by=["split"])
-    return read_parquet(spark, out_dir).select(*MART_COLUMNS, "split")
+    return read_parquet(spark, out_dir, schema=mart.schema).select(*MART_COLUMNS, "split")
 
 
-def taxi_feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_feature_mart(
+    spark: SparkSession, data_dir: str, start: str = MART_START, end: str = MART_END
+) -> DataFrame:
     """The seven-column fare mart with its stored 80/20 train/test split."""
-    return build_feature_mart(spark, load_trips(spark, data_dir), run_dir(spark, "taxi_feature_mart"))
+    return build_feature_mart(spark, load_trips(spark, data_dir), run_dir(spark, "taxi_feature_mart"), start, end)
 
 
 def taxi_rejects_by_rule(

@@ -86,17 +86,6 @@ def read_sink(spark: SparkSession, path: str, schema: StructType | str) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def inline_table(spark: SparkSession, rows, schema) -> DataFrame:
-    """A small table from local rows (tests and parameters only)."""
-    return spark.createDataFrame(rows, schema)
-
-
-def as_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a DataFrame so that SQL text can query it."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet dataset at ``path``."""
     writer = df.write.mode("overwrite")
@@ -137,8 +126,3 @@ def append_csv_by_position(
     """Append headerless CSV files to ``table``, matching columns by position."""
     schema = spark.table(table).schema
     read_text_csv(spark, csv_path, schema, header=header).write.insertInto(table)
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """All rows of a catalog table."""
-    return spark.table(name)

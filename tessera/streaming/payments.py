@@ -21,12 +21,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.session import session_conf
 
 from tessera.functions.messages import (
+    ENCODED_COLUMNS,
     FRAUD_ALERT_PREFIX,
     FRAUD_TOPIC,
     LEGIT_TOPIC,
+    LINE_COLUMNS,
     REJECTED,
     SUSPICIOUS_RECIPIENTS,
     SUSPICIOUS_TYPES,
+    accept_repeated_keys,
     decode_payments,
     decoded_encoding,
     decoded_line,
@@ -43,6 +46,7 @@ def file_source(
     spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A directory (or file) of Parquet messages read as a stream."""
+    accept_repeated_keys(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -70,6 +74,7 @@ def kafka_source(
     max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """A Kafka topic as a stream (needs the Kafka connector; untested here)."""
+    accept_repeated_keys(spark)
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
@@ -89,7 +94,7 @@ def route_messages(
     """(partition, offset, value, route): each message with the topic it
     belongs to — fraud, legit, or the 'rejected' quarantine. The value is
     forwarded as the original bytes."""
-    decoded = decode_payments(messages.select("partition", "offset", "value"), recipients, types)
+    decoded = decode_payments(messages.select("partition", "offset", "value"), ["p_route"], recipients, types)
     return decoded.select("partition", "offset", "value", F.col("p_route").alias("route"))
 
 
@@ -140,7 +145,7 @@ def routed_topic(spark: SparkSession, router_sink: str, topic: str) -> DataFrame
 
 def render_lines(routed: DataFrame, alert: bool) -> DataFrame:
     """Each routed message as a text line (an alert line for fraud)."""
-    decoded = decode_payments(routed.select("partition", "offset", "value"))
+    decoded = decode_payments(routed.select("partition", "offset", "value"), LINE_COLUMNS)
     line = F.concat(F.lit(FRAUD_ALERT_PREFIX), decoded_line()) if alert else decoded_line()
     return decoded.select("partition", "offset", line.alias("line"))
 
@@ -160,7 +165,9 @@ def start_encoder(
     """Reshape arriving payments into five-field messages stamped with the
     broker time in Seoul; messages without PAYMENT_TYPE, AMOUNT and TO are
     skipped."""
-    decoded = decode_payments(messages.select("partition", "offset", "value", "timestamp"))
+    decoded = decode_payments(
+        messages.select("partition", "offset", "value", "timestamp"), ["p_reason", "p_has_amount", *ENCODED_COLUMNS]
+    )
     usable = F.col("p_reason").isNull() & F.col("p_has_amount")
     encoded = decoded.filter(usable).select(
         "partition", "offset", decoded_encoding(F.col("timestamp")).alias("value")
@@ -170,7 +177,7 @@ def start_encoder(
 
 def trace_rows(messages: DataFrame) -> DataFrame:
     """Fraud flag, payment type and recipient of each routable message."""
-    decoded = decode_payments(messages.select("partition", "offset", "value"))
+    decoded = decode_payments(messages.select("partition", "offset", "value"), ["p_route", "p_type", "p_to"])
     return decoded.filter(F.col("p_route") != REJECTED).select(
         "partition", "offset", (F.col("p_route") == FRAUD_TOPIC).alias("suspicious"),
         F.col("p_type").alias("payment_type"), F.col("p_to").alias("recipient"),
@@ -196,7 +203,7 @@ def start_replica(messages: DataFrame, sink_dir: str, checkpoint_dir: str, avail
 
 def payment_amounts(messages: DataFrame) -> DataFrame:
     """Routable messages as (payment_type, is_amount, amount)."""
-    decoded = decode_payments(messages.select("value"))
+    decoded = decode_payments(messages.select("value"), ["p_reason", "p_type", "p_is_amount", "p_amount_int"])
     return decoded.filter(F.col("p_reason").isNull()).select(
         F.col("p_type").alias("payment_type"),
         F.col("p_is_amount").alias("is_amount"),

@@ -97,11 +97,12 @@ def ride_rows_to_messages(lines: DataFrame, header: str = RIDE_HEADER, keep_head
 
 
 def start_row_publisher(
-    lines: DataFrame, sink_dir: str, checkpoint_dir: str, keep_header: bool = False, available_now: bool = True
+    lines: DataFrame, sink_dir: str, checkpoint_dir: str, keep_header: bool = False, available_now: bool = True,
+    header: str = RIDE_HEADER,
 ) -> StreamingQuery:
     """Publish arriving ride lines as row messages to a file sink."""
     writer = (
-        ride_rows_to_messages(lines, keep_header=keep_header).writeStream.format("parquet")
+        ride_rows_to_messages(lines, header, keep_header).writeStream.format("parquet")
         .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
     )
     return _trigger(writer, available_now).start()

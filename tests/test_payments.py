@@ -12,15 +12,16 @@ import os
 from pyspark.sql import functions as F
 
 from tessera.functions.messages import (
-    encode_payment,
-    fraud_alert_line,
+    ENCODED_COLUMNS,
+    accept_repeated_keys,
+    decode_payments,
+    decoded_encoding,
     parse_json_bytes,
-    payment_line,
     reject_reason,
     route,
 )
 from tessera.plans.payments import payment_fraud_routing
-from tessera.streaming.payments import route_messages
+from tessera.streaming.payments import render_lines, route_messages
 
 
 def _messages(spark, values):
@@ -76,11 +77,10 @@ def test_recorded_lines(spark):
     fraud = _payment("롯데", "stranger", 213946, time="15:14:09")
     missing = json.dumps({"PAYMENT_TYPE": "삼성", "TO": None, "AMOUNT": "40315"})
     df = _messages(spark, [legit, fraud, missing])
-    v = parse_json_bytes(F.col("value"))
-    got = [r[0] for r in df.select(payment_line(v)).orderBy("offset").collect()]
+    got = [r.line for r in render_lines(df, alert=False).orderBy("offset").collect()]
     assert got[0] == "[현대] 05/24/2022 15:07:32 << me - 71202 >>"
     assert got[2] == "[삼성] None None << None - 40315 >>"
-    alert = df.filter(F.col("offset") == 1).select(fraud_alert_line(v)).first()[0]
+    alert = render_lines(df.filter(F.col("offset") == 1), alert=True).first().line
     assert alert == "이상거래 - [롯데] 05/24/2022 15:14:09 << stranger - 213946 >>"
 
 
@@ -88,7 +88,7 @@ def test_encode_stamps_seoul_date_and_keeps_types(spark):
     instant = dt.datetime(2022, 5, 20, 23, 30, tzinfo=dt.timezone.utc)
     value = json.dumps({"PAYMENT_TYPE": "현대", "AMOUNT": "40315", "TO": None, "MEMO": "m"})
     df = spark.createDataFrame([(value.encode(), instant)], "value binary, timestamp timestamp")
-    out = df.select(encode_payment(parse_json_bytes(F.col("value")), F.col("timestamp"))).first()[0]
+    out = decode_payments(df, ENCODED_COLUMNS).select(decoded_encoding(F.col("timestamp"))).first()[0]
     assert json.loads(bytes(out).decode("utf-8")) == {
         "DATE": "05/21/2022", "TIME": "08:30:00", "PAYMENT_TYPE": "현대", "AMOUNT": "40315", "TO": None,
     }
@@ -121,3 +121,10 @@ def test_encoder_and_trace_streams(spark, tmp_path):
     query.stop()
     traced = spark.table("payment_trace_check").collect()
     assert [(r.suspicious, r.payment_type, r.recipient) for r in traced] == [(True, "롯데", "stranger")]
+
+
+def test_repeated_keys_are_accepted_and_routing_extracts_no_other_fields(spark):
+    accept_repeated_keys(spark)
+    routed = route_messages(_messages(spark, ['{"TO": "stranger", "TO": "me", "PAYMENT_TYPE": "x"}']))
+    assert routed.first().route == "legit_payments"
+    assert "AMOUNT" not in routed._jdf.queryExecution().optimizedPlan().toString()
