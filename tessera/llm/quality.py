@@ -96,7 +96,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int =
     """Up to ``most`` labelled documents, by the hash of their identifier.
 
     Labels of one document that disagree, null labels and labels without a
-    document are left out.
+    document are left out. The result's ``label`` takes the place of a column of
+    that name in ``docs``.
     """
     agreed = (
         labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
@@ -105,7 +106,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int =
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
     chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id", "label")
-    return docs.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    return docs.drop("label").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
 
 
 def train_quality(sample: DataFrame, text: str = "text", dim: int = 16, epochs: int = 12, steps: int = 1500, rate: float = 40.0, seed: int = 7) -> QualityModel:
