@@ -8,18 +8,15 @@ class path (that path is not exercised by the tests).
 
 All routes leave one query through one sink, partitioned by route, so a
 message is committed to exactly one route in one place. File sinks are
-exactly-once; ``foreachBatch`` writes are made idempotent by batch id.
+exactly-once; running totals are published whole, so a replayed batch adds nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.session import session_conf
-
 from tessera.functions.messages import (
     ENCODED_COLUMNS,
     FRAUD_ALERT_PREFIX,
@@ -34,12 +31,14 @@ from tessera.functions.messages import (
     decoded_encoding,
     decoded_line,
 )
+from tessera.streaming.totals import read_totals, start_totals
 
 MESSAGE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp, timestampType int"
 )
 ROUTED_SCHEMA = "partition int, offset bigint, value binary, route string"
+TOTALS_SCHEMA = "payment_type string, messages bigint, amount_sum bigint, amount_missing bigint"
 
 
 def file_source(
@@ -225,44 +224,18 @@ def running_totals(messages: DataFrame) -> DataFrame:
 def start_running_totals(
     messages: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True, state_partitions: int = 8
 ) -> StreamingQuery:
-    """Publish the updated totals of each micro-batch to
-    ``sink_dir/batch_id=<n>``. A replayed batch overwrites its own folder,
-    so it is never added twice. The state holds one row per payment type,
-    so a few state partitions (fixed at the first start) are enough."""
+    """Keep the totals per payment type current; read them with ``current_totals``."""
+    return start_totals(running_totals(messages), sink_dir, checkpoint_dir, available_now, state_partitions)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
 
-    writer = (
-        running_totals(messages).writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(publish)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    with session_conf(messages.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
-        return writer.start()
-
-
-def latest_by_batch(spark: SparkSession, sink_dir: str, key: str, schema: str) -> DataFrame:
-    """Current value of every key: its row from the latest batch that
-    updated it. Before the first batch there is nothing, and no rows."""
-    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
-    others = [c for c in columns if c != key]
-    try:
-        published = spark.read.schema(f"{schema}, batch_id bigint").parquet(sink_dir)
-    except AnalysisException as error:
-        if getattr(error, "getCondition", lambda: None)() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    latest = published.groupBy(key).agg(
-        F.max_by(F.struct(*others), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in others])
+def current_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Latest published totals of every payment type."""
+    return read_totals(spark, sink_dir, TOTALS_SCHEMA)
 
 
 __all__ = [
     "FRAUD_TOPIC", "LEGIT_TOPIC", "MESSAGE_SCHEMA", "ROUTED_SCHEMA", "file_source", "kafka_source",
     "route_messages", "start_router", "start_kafka_router", "routed_topic", "render_lines",
     "start_line_renderer", "start_encoder", "trace_rows", "start_trace", "start_replica", "payment_amounts", "running_totals",
-    "start_running_totals", "latest_by_batch",
+    "start_running_totals", "current_totals",
 ]

@@ -18,8 +18,8 @@ from tessera.functions.messages import decode_string_array, json_string_array
 from tessera.functions.text import csv_fields, strip_trailing_cr
 from tessera.plans.rides import RIDE_HEADER, classify_ride_lines
 from tessera.plans.taxi import TAXI_SCHEMA, keeps
-from tessera.session import session_conf
-from tessera.streaming.payments import latest_by_batch, stream_path
+from tessera.streaming.payments import stream_path
+from tessera.streaming.totals import read_totals, start_totals
 
 LINE_SCHEMA = "value string"
 MESSAGE_VALUE_SCHEMA = "value binary"
@@ -57,31 +57,13 @@ def start_trip_counts(
     lines: DataFrame, sink_dir: str, checkpoint_dir: str, header: str = RIDE_HEADER, available_now: bool = True,
     state_partitions: int = 8,
 ) -> StreamingQuery:
-    """Keep per-date counts as streaming state and publish the dates each
-    micro-batch changed to ``sink_dir/batch_id=<n>``, overwriting that folder
-    if a batch is replayed after a failure.
-
-    Lines are reduced to one partial count per date in each input partition
-    before the shuffle, and the state holds one row per date, so a few
-    state partitions (``state_partitions``, fixed at the first start and
-    kept in the checkpoint) serve any input volume."""
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
-
-    writer = (
-        trip_counts(lines, header).writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(publish)
-    )
-    with session_conf(lines.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
-        return _trigger(writer, available_now).start()
+    """Keep the counts per date current; read them with ``current_trip_counts``."""
+    return start_totals(trip_counts(lines, header), sink_dir, checkpoint_dir, available_now, state_partitions)
 
 
 def current_trip_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Latest published count of every date, sorted by date."""
-    latest = latest_by_batch(spark, sink_dir, "trip_date", COUNTS_SCHEMA)
-    return latest.select("trip_date", F.col("trips").cast("bigint")).orderBy("trip_date")
+    return read_totals(spark, sink_dir, COUNTS_SCHEMA).orderBy("trip_date")
 
 
 # ------------------------------------------------------ row messages

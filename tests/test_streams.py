@@ -52,16 +52,39 @@ def test_running_totals_and_replica_after_restarts(spark, tmp_path):
         pay.start_running_totals(source, str(tmp_path / "totals"), str(tmp_path / "c1")).awaitTermination()
         source = pay.file_source(spark, landing, max_files_per_trigger=1)
         pay.start_replica(source, str(tmp_path / "replica"), str(tmp_path / "c2")).awaitTermination()
-    totals = pay.latest_by_batch(
-        spark, str(tmp_path / "totals"), "payment_type",
-        "payment_type string, messages bigint, amount_sum bigint, amount_missing bigint",
-    )
+    totals = pay.current_totals(spark, str(tmp_path / "totals"))
     got = {r.payment_type: (r.messages, r.amount_sum, r.amount_missing) for r in totals.collect()}
     assert got == {"하나": (4, 250, 1), "롯데": (2, 5, 1), "현대": (1, 1, 0)}
     replica = spark.read.parquet(str(tmp_path / "replica"))
     assert sorted(r.offset for r in replica.collect()) == list(range(8))
 
 
+def test_totals_are_bounded_and_survive_a_replayed_batch(spark, tmp_path):
+    from tessera.streaming.totals import KEPT
+
+    landing, sink, ckpt = (str(tmp_path / name) for name in ("in", "out", "ckpt"))
+    days = [f"2021-03-{d:02d}" for d in range(1, 10)]
+    for day in days:  # made-up ride lines, one file and so one batch a day
+        _arrive(spark, [(f"HV0003,B02764,{day} 00:01:00,{day} 00:09:00,1,2,N",)] * 2, trips.LINE_SCHEMA, landing)
+
+    def run():
+        stream = trips.parquet_stream(spark, landing, trips.LINE_SCHEMA, max_files_per_trigger=1)
+        trips.start_trip_counts(stream, sink, ckpt).awaitTermination()
+        return [(str(r.trip_date), r.trips) for r in trips.current_trip_counts(spark, sink).collect()]
+
+    expected = [(day, 2) for day in days]
+    assert run() == expected and len(os.listdir(sink)) == KEPT
+    # A failure before the last batch was marked as done: the restart runs it again.
+    last = max((name for name in os.listdir(f"{ckpt}/commits") if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{ckpt}/commits/{name}"):
+            os.remove(f"{ckpt}/commits/{name}")
+    assert run() == expected and len(os.listdir(sink)) == KEPT + 1
+    # A table that a lost run left unfinished is not read.
+    os.makedirs(f"{sink}/batch-999999999999-unfinished")
+    assert [r.trips for r in trips.current_trip_counts(spark, sink).collect()] == [2] * len(days)
+
+
 def test_row_messages_match_python_csv_and_decode(spark, tmp_path, odd_dir):
     import csv
     import io
