@@ -5,6 +5,8 @@ blocks of equal length. Seats of the mix go to the sources with the highest
 quotients target / (2k - 1), one block a seat, so any run of seats holds the
 sources in proportion; equal runs are the shards. A seeded order of a source's
 blocks says which of them its seats take: all of them once before any twice.
+Sources too small for these blocks are apportioned among themselves, in smaller
+ones.
 """
 
 from __future__ import annotations
@@ -14,12 +16,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Blocks the whole corpus is cut into. The block table has as many rows, plus one a source.
+#: Blocks that the sources apportioned together are cut into, unless that leaves all of them too few.
 BLOCKS = 65_536
+#: Blocks that a source has and is due at least, if they are longer than a word.
+LEAST = 256
 #: Ranges of the seeded order in which a source's words are numbered apart.
 RANGES = 1024
 
 SIZE, SOURCE_SIZE, TARGET, TAKEN = "__size", "__source_size", "__target", "__taken"
+#: Words in a block of the source.
+_LENGTH = "__length"
 #: The source with a mark in front; empty for a null source, which sorts last.
 _KEY = "__source"
 _EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -59,28 +65,50 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     )
 
 
-def allocate_seats(targets: DataFrame, block_words: int, shards: int, most: int) -> DataFrame:
+def with_block_lengths(targets: DataFrame) -> DataFrame:
+    """``targets`` with the length of each source's blocks.
+
+    Going down from the largest sources, a length serves as long as the sources
+    have and are due ``LEAST`` such blocks; the rest share a shorter one. So a
+    source's blocks are short beside its target however large the others are.
+    """
+    reach = F.when(F.col(TARGET) > 0, F.least(SOURCE_SIZE, TARGET)).otherwise(F.col(SOURCE_SIZE))
+    bits = F.length(F.bin(F.ceil(reach)))
+    words = dict(targets.groupBy(bits).agg(F.sum(SOURCE_SIZE)).collect())  # 64 rows at most
+    left, length, lengths = sum(words.values()), 0, {}
+    for n in sorted(words, reverse=True):
+        smallest = 2 ** (n - 1)
+        if not length or smallest < LEAST * length:
+            length = max(1, min(-(-left // BLOCKS), smallest // LEAST))
+        lengths[n] = length
+        left -= words[n]
+    return targets.withColumn(_LENGTH, F.element_at(F.array(*[F.lit(lengths.get(n, 1)).cast("long") for n in range(1, 65)]), bits))
+
+
+def allocate_seats(targets: DataFrame, shards: int, most: int) -> DataFrame:
     """The seats of the mix by falling quotient: source, number in its source, shard.
 
-    A source has at most ``most`` seats a block. The rows of a source and shard
-    are that shard's integer quota.
+    Sources with blocks of one length are apportioned together. A source has at
+    most ``most`` seats a block. The rows of a source and shard are that shard's
+    integer quota.
     """
-    blocks = F.ceil(F.col(SOURCE_SIZE) / block_words).cast("int")
-    place = F.row_number().over(Window.orderBy((F.col(TARGET) / (2 * F.col("__seat") - 1)).desc(), _KEY))
+    blocks = F.ceil(F.col(SOURCE_SIZE) / F.col(_LENGTH)).cast("int")
+    together = Window.partitionBy(_LENGTH)
+    place = F.row_number().over(together.orderBy((F.col(TARGET) / (2 * F.col("__seat") - 1)).desc(), _KEY))
     seats = F.col("__seats")
     return (
         targets.where(F.col(SOURCE_SIZE) > 0)
-        .withColumn("__seats", F.round(F.sum(TARGET).over(Window.orderBy(F.lit(0)).rowsBetween(*_EVERYTHING)) / block_words))
-        .select(_KEY, "__seats", TARGET, F.explode(F.sequence(F.lit(1), blocks * most)).alias("__seat"))
+        .withColumn("__seats", F.round(F.sum(TARGET).over(together) / F.col(_LENGTH)))
+        .select(_KEY, _LENGTH, "__seats", TARGET, F.explode(F.sequence(F.lit(1), blocks * most)).alias("__seat"))
         .withColumn("__place", place)
         .where(F.col("__place") <= seats)
         .select(_KEY, "__seat", F.floor((F.col("__place") - 1) * shards / seats).alias("__shard"))
     )
 
 
-def choose_blocks(targets: DataFrame, seats: DataFrame, block_words: int, seed: int) -> DataFrame:
+def choose_blocks(targets: DataFrame, seats: DataFrame, seed: int) -> DataFrame:
     """How often the mix takes each block, and the words it takes before that block."""
-    blocks = F.ceil(F.col(SOURCE_SIZE) / block_words).cast("int")
+    blocks = F.ceil(F.col(SOURCE_SIZE) / F.col(_LENGTH)).cast("int")
     shuffled = Window.partitionBy(_KEY).orderBy(F.xxhash64(F.lit(seed), _KEY, "__block"), "__block")
     quota = seats.groupBy(_KEY).agg(F.count("*").alias("__quota"))
     count = F.count("*").over(Window.partitionBy(_KEY))
@@ -88,10 +116,10 @@ def choose_blocks(targets: DataFrame, seats: DataFrame, block_words: int, seed:
     earlier = Window.partitionBy(_KEY).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     return (
         targets.where(F.col(SOURCE_SIZE) > 0)
-        .select(_KEY, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("__block"))
+        .select(_KEY, _LENGTH, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("__block"))
         .join(quota, _KEY, "left")
         .withColumn("__turns", F.coalesce(turns, F.lit(0)))
-        .withColumn("__before", F.coalesce(F.sum("__turns").over(earlier), F.lit(0)) * block_words)
+        .withColumn("__before", F.coalesce(F.sum("__turns").over(earlier), F.lit(0)) * F.col(_LENGTH))
         .select(_KEY, "__block", "__turns", "__before")
     )
 
@@ -113,7 +141,7 @@ def mix_sources(
     taken at most ``most`` times each. A null source is a source like any other
     and comes last. Rows without words give none. Repeated rows are separate
     documents, and runs over the same rows agree. A source's taken words differ
-    from its target by about two blocks, each 1/65,536 of all words.
+    from its target by about two of its blocks: under one hundredth, or two words.
 
     A source may hold any share of the rows: its words are numbered in 1,024
     ranges of the seeded order, joined by the ranges' sums.
@@ -126,9 +154,8 @@ def mix_sources(
     sums = sums.select(_KEY, "__range", F.coalesce(offset, F.lit(0)).alias("__offset"), "__words")
 
     targets = source_targets(sums.groupBy(_KEY).agg(F.sum("__words").alias(SOURCE_SIZE)), weights, share, most)
-    words = targets.agg(F.sum(SOURCE_SIZE)).first()[0] or 0
-    block = max(1, -(-words // BLOCKS))
-    plan = choose_blocks(targets, allocate_seats(targets, block, shards, most), block, seed)
+    targets = with_block_lengths(targets)
+    plan = choose_blocks(targets, allocate_seats(targets, shards, most), seed)
 
     in_range = Window.partitionBy(_KEY, "__range").orderBy("__place", id_col, SIZE).rowsBetween(Window.unboundedPreceding, 0)
     start, end = F.col("__end") - F.col(SIZE), F.col("__end")
@@ -136,20 +163,20 @@ def mix_sources(
         keyed.withColumn("__end", F.sum(SIZE).over(in_range))
         .join(sums.drop("__words"), [_KEY, "__range"])
         .withColumn("__end", F.col("__end") + F.col("__offset"))
-        .withColumns({"__first": F.floor(start / block), "__last": F.floor((end - 1) / block)})
+        .join(F.broadcast(targets), _KEY)
+        .withColumns({"__first": F.floor(start / F.col(_LENGTH)), "__last": F.floor((end - 1) / F.col(_LENGTH))})
     )
 
     def taken_before(at: Column, side: str) -> Column:
-        return F.col(f"__before{side}") + F.col(f"__turns{side}") * (at - F.col(f"__block{side}") * block)
+        return F.col(f"__before{side}") + F.col(f"__turns{side}") * (at - F.col(f"__block{side}") * F.col(_LENGTH))
 
-    def side(name: str) -> DataFrame:  # at most BLOCKS rows and one a source
+    def side(name: str) -> DataFrame:  # its rows depend on the sources, not on their words
         return F.broadcast(plan.select(_KEY, *[F.col(c).alias(c + name) for c in ("__block", "__turns", "__before")]))
 
     taken = taken_before(end, "_b") - taken_before(start, "_a")
     return (
         placed.withColumn("__block_a", F.col("__first")).join(side("_a"), [_KEY, "__block_a"], "left")
         .withColumn("__block_b", F.col("__last")).join(side("_b"), [_KEY, "__block_b"], "left")
-        .join(F.broadcast(targets), _KEY)
         .withColumn(TAKEN, F.when(F.col(SIZE) > 0, taken).otherwise(0).cast("long"))
         .select(*sized.columns, SOURCE_SIZE, TARGET, TAKEN)
     )

@@ -54,6 +54,14 @@ def test_mix_reaches_targets(spark):
     assert mixing.mixed_documents(table(spark, [])).count() == 0
 
 
+def test_mix_reaches_targets_of_tiny_sources(spark):
+    sizes = {"huge": [1_000_000] * 1200, "small": [500] * 80, "tiny": [311] * 4, "word": [1]}
+    rows = [(i, s, n) for i, (s, n) in enumerate((s, n) for s, all_of_it in sizes.items() for n in all_of_it)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, f"doc_id long, source string, {mixing.SIZE} long"))
+    got = mixed.groupBy("source").agg(F.sum(mixing.TAKEN), F.first(mixing.TARGET)).collect()
+    assert len(got) == 4 and all(taken == pytest.approx(target, rel=0.01) for _, taken, target in got), got
+
+
 def test_components(spark):
     r = random.Random(5)
     links = [(r.randrange(300), r.randrange(300)) for _ in range(170)] + [(1000 + i, 1001 + i) for i in range(60)]
