@@ -24,6 +24,8 @@ LEAST = 256
 RANGES = 1024
 
 SIZE, SOURCE_SIZE, TARGET, TAKEN = "__size", "__source_size", "__target", "__taken"
+#: Words of the source before the row, and words the mix takes of the whole source.
+START, SOURCE_TAKEN = "__start", "__source_taken"
 #: Words in a block of the source.
 _LENGTH = "__length"
 #: The source with a mark in front; empty for a null source, which sorts last.
@@ -107,20 +109,22 @@ def allocate_seats(targets: DataFrame, shards: int, most: int) -> DataFrame:
 
 
 def choose_blocks(targets: DataFrame, seats: DataFrame, seed: int) -> DataFrame:
-    """How often the mix takes each block, and the words it takes before that block."""
+    """How often the mix takes each block, and the words it takes before that block and of the source."""
     blocks = F.ceil(F.col(SOURCE_SIZE) / F.col(_LENGTH)).cast("int")
     shuffled = Window.partitionBy(_KEY).orderBy(F.xxhash64(F.lit(seed), _KEY, "__block"), "__block")
     quota = seats.groupBy(_KEY).agg(F.count("*").alias("__quota"))
     count = F.count("*").over(Window.partitionBy(_KEY))
     turns = F.floor(F.col("__quota") / count) + (F.row_number().over(shuffled) - 1 < F.col("__quota") % count).cast("int")
+    words = F.least(F.col(_LENGTH), F.col(SOURCE_SIZE) - F.col("__block") * F.col(_LENGTH))
     earlier = Window.partitionBy(_KEY).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     return (
         targets.where(F.col(SOURCE_SIZE) > 0)
-        .select(_KEY, _LENGTH, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("__block"))
+        .select(_KEY, _LENGTH, SOURCE_SIZE, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("__block"))
         .join(quota, _KEY, "left")
         .withColumn("__turns", F.coalesce(turns, F.lit(0)))
         .withColumn("__before", F.coalesce(F.sum("__turns").over(earlier), F.lit(0)) * F.col(_LENGTH))
-        .select(_KEY, "__block", "__turns", "__before")
+        .withColumn(SOURCE_TAKEN, F.sum(F.col("__turns") * words).over(Window.partitionBy(_KEY)))
+        .select(_KEY, "__block", "__turns", "__before", SOURCE_TAKEN)
     )
 
 
@@ -136,6 +140,8 @@ def mix_sources(
 ) -> DataFrame:
     """Add to every row its source's size and target and the words the mix takes of it.
 
+    ``START`` and ``SOURCE_TAKEN`` say where the row stands in its source's
+    seeded order and how many words the mix takes of that source.
     ``sized`` has the column ``SIZE``, the words of each row. A block may begin
     or end inside a document, so a document can be taken in part; its words are
     taken at most ``most`` times each. A null source is a source like any other
@@ -170,20 +176,28 @@ def mix_sources(
     def taken_before(at: Column, side: str) -> Column:
         return F.col(f"__before{side}") + F.col(f"__turns{side}") * (at - F.col(f"__block{side}") * F.col(_LENGTH))
 
-    def side(name: str) -> DataFrame:  # its rows depend on the sources, not on their words
-        return F.broadcast(plan.select(_KEY, *[F.col(c).alias(c + name) for c in ("__block", "__turns", "__before")]))
+    def side(name: str, *more: str) -> DataFrame:  # its rows depend on the sources, not on their words
+        return F.broadcast(plan.select(_KEY, *more, *[F.col(c).alias(c + name) for c in ("__block", "__turns", "__before")]))
 
     taken = taken_before(end, "_b") - taken_before(start, "_a")
     return (
-        placed.withColumn("__block_a", F.col("__first")).join(side("_a"), [_KEY, "__block_a"], "left")
+        placed.withColumn("__block_a", F.col("__first")).join(side("_a", SOURCE_TAKEN), [_KEY, "__block_a"], "left")
         .withColumn("__block_b", F.col("__last")).join(side("_b"), [_KEY, "__block_b"], "left")
         .withColumn(TAKEN, F.when(F.col(SIZE) > 0, taken).otherwise(0).cast("long"))
-        .select(*sized.columns, SOURCE_SIZE, TARGET, TAKEN)
+        .select(*sized.columns, SOURCE_SIZE, TARGET, TAKEN, start.alias(START), SOURCE_TAKEN)
     )
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """The mix as whole documents: each row as often as its taken words amount to, rounded."""
+    """The mix as whole documents.
+
+    Every document of a source comes as often as the words taken of the source
+    hold it in full; the first in its seeded order come once more, up to the
+    words that remain. So a source differs from its taken words by half a
+    document at most. Documents without words are left out.
+    """
     mixed = mix_sources(docs.withColumn(SIZE, word_count(text_col)), id_col, source_col, **options)
-    times = F.round(F.col(TAKEN) / F.greatest(SIZE, F.lit(1))).cast("int")
-    return mixed.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
+    rest = F.col(SOURCE_TAKEN) % F.col(SOURCE_SIZE)
+    times = F.floor(F.col(SOURCE_TAKEN) / F.col(SOURCE_SIZE)) + (F.col(START) + F.col(SIZE) / 2 < rest).cast("int")
+    mixed = mixed.where(F.col(SIZE) > 0).withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
+    return mixed.select(*docs.columns)

@@ -62,6 +62,15 @@ def test_mix_reaches_targets_of_tiny_sources(spark):
     assert len(got) == 4 and all(taken == pytest.approx(target, rel=0.01) for _, taken, target in got), got
 
 
+def test_mixed_documents_reach_targets(spark):
+    r = random.Random(2)
+    docs = table(spark, [(i, prose(i, r.randrange(1, 900)), "abcdef"[i % 6] if i % 9 else None) for i in range(400)])
+    words = mixing.word_count("text")
+    targets = mixing.mix_sources(docs.withColumn(mixing.SIZE, words)).groupBy("source").agg(F.first(mixing.TARGET), F.max(mixing.SIZE)).collect()
+    got = dict(mixing.mixed_documents(docs).groupBy("source").agg(F.sum(words)).collect())
+    assert all(abs(got[s] - target) <= longest / 2 + 4 for s, target, longest in targets), (got, targets)
+
+
 def test_components(spark):
     r = random.Random(5)
     links = [(r.randrange(300), r.randrange(300)) for _ in range(170)] + [(1000 + i, 1001 + i) for i in range(60)]
