@@ -4,8 +4,9 @@ A first neighbour graph comes from sorting the vectors by the signs of random
 projections and taking sort neighbours. Each round then compares the neighbours
 of every vector with one another and keeps the closest for each. A vector whose
 whole list is above the threshold is saturated and gets a list twice as long.
-After the rounds an exact search for a sample of vectors measures recall; more
-rounds follow while it is low.
+After the rounds an exact search for a sample of vectors measures recall, apart
+for vectors in large groups and for all others. While either is low, sort
+neighbours from new projections join the graph and another round follows.
 
 Links at the threshold give groups. Vectors of one group are then compared in
 blocks, which gives each its number of links without a table of pairs.
@@ -27,9 +28,11 @@ from tessera.llm.storage import stored
 TABLES, SIGNS, NEXT = 20, 24, 3
 #: First length of a neighbour list.
 WIDTH = 8
-ROUNDS, MORE_ROUNDS = 2, 4
-#: Vectors that the audit searches exactly, and the recall below which rounds go on.
-AUDIT, RECALL = 200, 0.98
+ROUNDS, MORE_ROUNDS = 2, 10
+#: Members from which a group is large; vectors in large groups, and others, that the audit searches exactly.
+LARGE, AUDIT_LARGE, AUDIT_OTHERS = 32, 200, 1000
+#: Recall below which rounds go on.
+RECALL = 0.99
 #: Centres whose neighbours one task compares at a time; vectors of a group compared at once.
 CENTRES, BLOCK = 2048, 1024
 
@@ -142,23 +145,34 @@ def _confirm(near: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     return near.join(a, "a").join(b, "b").where(cosine >= threshold).select("a", "b")
 
 
-def _recall(groups: DataFrame, nodes: DataFrame, threshold: float) -> float:
-    """Share of a sample's exact links whose two ends are in one group."""
-    sample = nodes.orderBy(F.xxhash64("id")).limit(AUDIT).select("id", "vec").toPandas()
-    by_size = {size: (rows["id"].to_numpy(), _matrix(rows["vec"])) for size, rows in sample.groupby(sample["vec"].map(len))}
+def _recall(groups: DataFrame, nodes: DataFrame, threshold: float) -> tuple[float, float]:
+    """Mean share of a vector's exact links that lead into its own group: in large groups, and elsewhere.
+
+    Each sampled vector with links counts once, so a large group cannot hide
+    lost pairs.
+    """
+    sizes = groups.groupBy("component").agg((F.count("*") >= LARGE).alias("large"))
+    placed = nodes.select("id", "vec").join(groups.join(sizes, "component"), "id", "left").select(
+        "id", "vec", F.coalesce("component", "id").alias("component"), F.coalesce("large", F.lit(False)).alias("large")
+    )
+    drawn = placed.orderBy(F.xxhash64("id"), "id")
+    sample = drawn.where("large").limit(AUDIT_LARGE).unionAll(drawn.where("not large").limit(AUDIT_OTHERS)).toPandas()
+    by_size = {size: (rows["id"].to_numpy(), rows["component"].to_numpy(), _matrix(rows["vec"])) for size, rows in sample.groupby(sample["vec"].map(len))}
 
     def search(batches):
         for rows in batches:
             for size, part in rows.groupby(rows["vec"].map(len)):
                 if size in by_size:
-                    ids, m = by_size[size]
-                    i, j = np.nonzero(_matrix(part["vec"]) @ m.T >= threshold)
-                    yield pd.DataFrame({"a": part["id"].to_numpy()[i], "b": ids[j]})
+                    ids, components, m = by_size[size]
+                    # The margin leaves out pairs that rounding alone puts on one side or the other.
+                    near = (_matrix(part["vec"]) @ m.T >= threshold + 1e-9) & (part["id"].to_numpy()[:, None] != ids)
+                    found = near & (part["component"].to_numpy()[:, None] == components)
+                    yield pd.DataFrame({"id": ids, "links": near.sum(0), "found": found.sum(0)})
 
-    exact = nodes.select("id", "vec").mapInPandas(search, "a long, b long").where("a != b")
-    a, b = (groups.select(F.col("id").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
-    links, found = exact.join(a, "a", "left").join(b, "b", "left").agg(F.count("*"), F.count_if(F.col("in_a") == F.col("in_b"))).first()
-    return found / links if links else 1.0
+    counts = placed.select("id", "vec", "component").mapInPandas(search, "id long, links long, found long")
+    counts = counts.groupBy("id").agg(F.sum("links").alias("links"), F.sum("found").alias("found")).where("links > 0").toPandas()
+    share = (counts["found"] / counts["links"]).groupby(counts["id"].isin(sample["id"][sample["large"]])).mean()
+    return float(share.get(True, 1.0)), float(share.get(False, 1.0))
 
 
 def _count_links(groups: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
@@ -188,20 +202,26 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     ``unit_vectors`` leaves out have no links and are their own group. Vectors
     of different length have no cosine and are never linked. Equal vectors are
     searched once and count as often as they occur. Repeated rows are separate
-    vectors.
+    vectors. Raises RuntimeError if the sampled recall stays below ``RECALL``.
     """
     units = stored(unit_vectors(vectors, id_col, vector_col), "near_vectors")
     nodes = stored(units.groupBy("vec").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "near_vectors")
     count = nodes.count()
     graph = stored(_closest(_first_graph(nodes, seed)), "near_vectors")
     for turn in range(1, ROUNDS + MORE_ROUNDS + 1):
+        if turn > ROUNDS:
+            widths = graph.groupBy("a").agg(F.max("width").alias("width"))
+            graph = stored(_closest(graph.select("a", "b", "sim").unionAll(_first_graph(nodes, seed + turn)), widths), "near_vectors")
         graph = stored(_descend(graph, nodes, count, threshold), "near_vectors")
         if turn >= ROUNDS:
             # Single precision proposes links, with a margin; double precision decides.
             near = graph.where(F.col("sim") >= threshold - 1e-5)
             groups = stored(connected_components(_confirm(near, nodes, threshold), "near_vectors"), "near_vectors")
-            if _recall(groups, nodes, threshold) >= RECALL:
+            recall = _recall(groups, nodes, threshold)
+            if min(recall) >= RECALL:
                 break
+    else:
+        raise RuntimeError(f"recall is {recall[0]:.3f} in large groups and {recall[1]:.3f} elsewhere, below {RECALL}")
 
     found = (
         nodes.join(groups, "id", "left").join(_count_links(groups, nodes, threshold), "id", "left")

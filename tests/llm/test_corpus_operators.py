@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import exact_copies, mixing, near_copies, quality
+from tessera.llm import exact_copies, mixing, near_copies, near_vectors, quality
 from tessera.llm.archives import read_archives, write_archives
 from tessera.llm.byte_bpe import PATTERN, Vocabulary
 from tessera.llm.components import connected_components
@@ -163,6 +163,23 @@ def test_near_vectors(spark):
     assert got == {i: (int(near[i].sum()) - 1, int(near[i].argmax())) for i in range(len(m))} | {len(m) + i: (0, len(m) + i) for i in range(4)}
 
 
+def test_near_vectors_find_pairs_beside_a_large_group(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    pairs = rng.normal(size=(600, 64))
+    group = rng.normal(size=64) + 0.1 * rng.normal(size=(600, 64))
+    vectors = np.concatenate((pairs, pairs + 0.25 * rng.normal(size=pairs.shape), group))
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    monkeypatch.setattr(near_vectors, "TABLES", 3)  # as few as miss many pairs at first
+    got = {r["id"]: r["component"] for r in near_vector_groups(rows).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = [i for i in range(600) if units[i] @ units[600 + i] >= 0.95]
+    assert len(linked) > 500 and np.mean([got[600 + i] == i for i in linked]) > 0.97
+    assert {got[i] for i in range(1200, 1800)} == {1200}
+    monkeypatch.setattr(near_vectors, "MORE_ROUNDS", 0)
+    with pytest.raises(RuntimeError, match="recall"):
+        near_vector_groups(rows)
+
+
 def test_huffman_blocks_round_trip():
     rng = np.random.default_rng(1)
     for ids in (np.zeros(1, int), np.full(5000, 7), rng.zipf(1.3, 50_000) % 40_000, 2 ** np.arange(30).repeat(2) % 65_536):
