@@ -15,10 +15,14 @@ from tessera.llm import exact_copies as copies
 from tessera.llm import mixing, quality
 from tessera.llm.archives import read_archives, write_archives
 from tessera.llm.byte_bpe import decoder, encoder
+from tessera.llm.centroids import cluster_vectors
 from tessera.llm.language import train_languages
 from tessera.llm.near_copies import near_copy_groups
 from tessera.llm.near_vectors import near_vector_groups
+from tessera.llm.periodic_runs import longest_run, periodic_runs
 from tessera.llm.personal_data import KINDS, span_list, train_field
+from tessera.llm.secrets import KINDS as SECRET_KINDS
+from tessera.llm.secrets import secrets
 from tessera.llm.storage import stored
 from tessera.llm.token_store import read_token_ids, write_token_ids
 from tessera.session import table_path
@@ -95,6 +99,16 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest of 40 centroids of every 64-dimensional embedding after five rounds of k-means."""
+    found, centroids = cluster_vectors(_read(spark, data_dir, "embeddings", "vec_id", "embedding"))
+    digests = [(i, ",".join(map(str, c))) for i, c in enumerate(centroids.tolist())]
+    named = spark.createDataFrame(digests, "cluster int, components string")
+    return found.withColumnRenamed("id", "vec_id").join(F.broadcast(named), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("components", 256).alias("centroid_sha256")
+    )
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -122,15 +136,38 @@ def token_id_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """E-mail and IP addresses, cards and phone numbers in every document, as counts and spans."""
-    docs = _read(spark, data_dir, "documents", "doc_id", "text")
-    found = docs.select("doc_id", train_field(docs).finder()("text").alias("spans"))
+def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts and digest of what the patterns found, and all spans, of rows with a column ``spans``."""
     base = F.filter("spans", lambda s: ~s["added"])
 
     def count(kind: str):
         return F.size(F.filter("spans", lambda s: ~s["added"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
 
     return found.select(
-        "doc_id", *map(count, KINDS), F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans")
+        "doc_id", *map(count, kinds), F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans")
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, cards and phone numbers in every document, as counts and spans."""
+    docs = _read(spark, data_dir, "documents", "doc_id", "text")
+    return _span_report(docs.select("doc_id", train_field(docs).finder()("text").alias("spans")), KINDS)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, tokens and keys in every document, as counts and spans."""
+    docs = _read(spark, data_dir, "documents", "doc_id", "text")
+    return _span_report(docs.select("doc_id", secrets("text").alias("spans")), SECRET_KINDS)
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """Runs of repeating words in every text of ``docs`` (doc_id, text): their number, the longest one,
+    and digests of all runs and of the text without the repeats."""
+    found = docs.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = found.select("*", longest_run(F.col("runs")).alias("longest"))
+    return longest.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )

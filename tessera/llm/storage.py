@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import run_dir
@@ -26,3 +26,9 @@ def hashed_sample(rows: DataFrame, id_col: str, most: int) -> DataFrame:
     """
     ids = rows.select(id_col).where(F.col(id_col).isNotNull()).distinct().orderBy(F.xxhash64(id_col), id_col).limit(most)
     return rows.join(F.broadcast(ids), id_col).dropDuplicates([id_col])
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a table that this run has written under ``run_dir`` and no longer needs."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
