@@ -8,6 +8,7 @@ built-in expression, so it runs inside whole-stage code generation.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,11 +42,13 @@ def parse_json_text(text: Column) -> Column:
     """One JSON value as a VARIANT; NULL for invalid JSON or text after the value.
 
     The parser stops after the first value, so the text is parsed as the first
-    element of an array with a known end. The array is parsed once.
+    element of an array, once, with an end mark as the second. The mark is drawn
+    anew for each query, so no text can close the array early and bring its own.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    mark = uuid.uuid4().hex
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]')))
     alone = F.transform(F.array(framed), lambda v: F.when(
-        (F.try_variant_get(v, "$[1]", "string") == "end") & F.variant_get(v, "$[2]", "variant").isNull(),
+        (F.try_variant_get(v, "$[1]", "string") == mark) & F.variant_get(v, "$[2]", "variant").isNull(),
         F.variant_get(v, "$[0]", "variant"),
     ))
     return F.get(alone, 0)
@@ -135,7 +138,7 @@ def decode_payments(
     the decoded texts p_type, p_to, p_date, p_time, p_amount (NULL for JSON
     null or an absent key), p_date_str and p_time_str (only when those are
     JSON strings), p_amount_int with p_is_amount (a JSON integer),
-    p_has_amount, and the raw VARIANT values p_type_raw, p_amount_raw and
+    p_has_amount, p_plain_texts (PAYMENT_TYPE and TO are each a string or null), and the raw VARIANT values p_type_raw, p_amount_raw and
     p_to_raw for re-encoding.
     """
     parsed = add_once(messages, {"_v": parse_json_bytes(F.col("value"))})
@@ -144,6 +147,9 @@ def decode_payments(
     def string_or_null(key: str) -> Column:
         return F.when(F.schema_of_variant(field(v, key)) == "STRING", field_text(v, key))
 
+    def plain_text(key: str) -> Column:
+        return F.coalesce(F.schema_of_variant(field(v, key)).isin("STRING", "VOID"), F.lit(False))
+
     is_int = is_integer_field(v, "AMOUNT")
     fields = {
         "p_reason": reject_reason(v),
@@ -158,6 +164,7 @@ def decode_payments(
         "p_amount_int": F.when(is_int, F.try_variant_get(v, "$.AMOUNT", "bigint")),
         "p_is_amount": is_int,
         "p_has_amount": has_key(v, "AMOUNT"),
+        "p_plain_texts": plain_text("PAYMENT_TYPE") & plain_text("TO"),
         "p_type_raw": field(v, "PAYMENT_TYPE"),
         "p_amount_raw": field(v, "AMOUNT"),
         "p_to_raw": field(v, "TO"),

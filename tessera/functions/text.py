@@ -29,7 +29,12 @@ def first_word(c: Column) -> Column:
 def csv_fields(c: Column) -> Column:
     """Parse one CSV line into its field strings: comma separator,
     double-quote quoting, surrounding quotes removed and doubled quotes
-    turned back into one. Short lines give short arrays."""
+    turned back into one. Short lines give short arrays. Lines without a
+    quote, which are most, are only split."""
+    return F.when(F.contains(c, F.lit('"')), _quoted_csv_fields(c)).otherwise(F.split(c, ",", -1))
+
+
+def _quoted_csv_fields(c: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_CSV_FIELD), F.lit(1))
     return F.transform(
         raw,

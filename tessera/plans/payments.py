@@ -26,6 +26,7 @@ from tessera.functions.messages import (
 )
 from tessera.session import run_dir, table_path
 from tessera.sources.files import read_parquet, read_sink
+from tessera.streaming import ledger
 from tessera.streaming import payments as streams
 
 
@@ -81,6 +82,22 @@ def payment_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rendered(spark, data_dir, FRAUD_TOPIC, "payment_fraud_alerts")
 
 
+def payment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct usable payment, booked from the stream into a table partitioned by payment date."""
+    out = run_dir(spark, "payment_ledger")
+    source = streams.file_source(spark, table_path(data_dir, "payment_messages"))
+    ledger.start_ledger(source, f"{out}/ledger", f"{out}/quarantine", f"{out}/checkpoints/ledger").awaitTermination()
+    return ledger.read_ledger(spark, f"{out}/ledger")
+
+
+def payment_activity_windows(spark: SparkSession, data_dir: str, length: str = "10 minutes") -> DataFrame:
+    """Payments and amounts per time window and route, kept current by a stream for a live chart."""
+    out = run_dir(spark, "payment_activity_windows")
+    source = streams.file_source(spark, table_path(data_dir, "payment_messages"))
+    streams.start_activity(source, f"{out}/windows", f"{out}/checkpoints/windows", length).awaitTermination()
+    return streams.current_activity(spark, f"{out}/windows")
+
+
 # -------------------------------------------------------------- reports
 
 def payment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,19 +305,42 @@ SELECT topic, partition, CAST(count(*) AS BIGINT) AS messages, min("offset") AS
 FROM payment_messages GROUP BY topic, partition
 """
 
-# Messages that arrived more than 60 s after their stamped time.
-PAYMENT_ARRIVAL_DELAY_SQL = _ROUTED + """,
-t AS (SELECT partition, "offset", timestamp,
+_TIMED = _ROUTED + """,
+t AS (SELECT *,
         CASE WHEN json_type(o, '$.DATE') = 'VARCHAR' AND json_type(o, '$.TIME') = 'VARCHAR'
               AND regexp_matches(json_extract_string(o, '$.DATE'), '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
               AND regexp_matches(json_extract_string(o, '$.TIME'), '^[0-9]{2}:[0-9]{2}:[0-9]{2}$')
              THEN timezone('Asia/Seoul', try_strptime(json_extract_string(o, '$.DATE') || ' ' || json_extract_string(o, '$.TIME'), '%m/%d/%Y %H:%M:%S'))
         END AS event_time
       FROM r WHERE o IS NOT NULL)
+"""
+
+# Messages that arrived more than 60 s after their stamped time.
+PAYMENT_ARRIVAL_DELAY_SQL = _TIMED + """
 SELECT partition, "offset", event_time, timestamp, (epoch_us(timestamp) - epoch_us(event_time)) / 1000000.0 AS delay_seconds
 FROM t WHERE event_time IS NOT NULL AND (epoch_us(timestamp) - epoch_us(event_time)) / 1000000.0 > 60
 """
 
+# Each distinct usable payment once.
+PAYMENT_LEDGER_SQL = _TIMED + """
+SELECT CAST(try_strptime(json_extract_string(o, '$.DATE'), '%m/%d/%Y') AS DATE) AS paid_date, event_time AS paid_at,
+       json_extract_string(o, '$.PAYMENT_TYPE') AS payment_type, TRY_CAST(json_extract(o, '$.AMOUNT') AS BIGINT) AS amount,
+       json_extract_string(o, '$.TO') AS recipient, route = 'fraud_payments' AS suspicious
+FROM (SELECT DISTINCT value, o, route, event_time FROM t)
+WHERE route <> 'rejected' AND event_time IS NOT NULL AND json_type(o, '$.AMOUNT') IN ('BIGINT', 'UBIGINT')
+  AND TRY_CAST(json_extract(o, '$.AMOUNT') AS BIGINT) IS NOT NULL
+  AND json_type(o, '$.PAYMENT_TYPE') IN ('VARCHAR', 'NULL') AND json_type(o, '$.TO') IN ('VARCHAR', 'NULL')
+"""
+
+# Routable messages and their integer amounts per ten minutes and route.
+PAYMENT_ACTIVITY_WINDOWS_SQL = _TIMED + """
+SELECT time_bucket(INTERVAL 10 minutes, event_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start, route,
+       CAST(count(*) AS BIGINT) AS messages,
+       CAST(coalesce(sum(CASE WHEN json_type(o, '$.AMOUNT') IN ('BIGINT', 'UBIGINT')
+                              THEN CAST(json_extract(o, '$.AMOUNT') AS BIGINT) END), 0) AS BIGINT) AS amount_sum
+FROM t WHERE route <> 'rejected' AND event_time IS NOT NULL GROUP BY 1, 2
+"""
+
 # Committed position, log end and lag per reader group and topic partition.
 CONSUMER_LAG_REPORT_SQL = """
 WITH latest AS (

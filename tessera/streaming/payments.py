@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.functions.dates import SEOUL, instant_from_local
 from tessera.functions.messages import (
     ENCODED_COLUMNS,
     FRAUD_ALERT_PREFIX,
@@ -38,6 +39,7 @@ MESSAGE_SCHEMA = (
     "timestamp timestamp, timestampType int"
 )
 ROUTED_SCHEMA = "partition int, offset bigint, value binary, route string"
+ACTIVITY_SCHEMA = "window_start timestamp, route string, messages bigint, amount_sum bigint"
 TOTALS_SCHEMA = "payment_type string, messages bigint, amount_sum bigint, amount_missing bigint"
 
 
@@ -233,9 +235,41 @@ def current_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
     return read_totals(spark, sink_dir, TOTALS_SCHEMA)
 
 
+def activity_windows(messages: DataFrame, length: str = "10 minutes", zone: str = SEOUL) -> DataFrame:
+    """Messages and their integer amounts per window of ``length`` and route.
+
+    A message counts in the window that holds the time stamped inside it, whenever it
+    arrives. Messages that cannot be routed or hold no valid time are left out. The rows
+    grow with the time that payments cover, not with their number, so as a stream the
+    aggregation keeps every window open for corrections.
+    """
+    decoded = decode_payments(messages.select("value"), ["p_route", "p_date_str", "p_time_str", "p_amount_int"])
+    timed = decoded.filter(F.col("p_route") != REJECTED).select(
+        F.col("p_route").alias("route"), F.col("p_amount_int").alias("amount"),
+        instant_from_local(F.col("p_date_str"), F.col("p_time_str"), zone).alias("event_time"),
+    )
+    counted = timed.filter(F.col("event_time").isNotNull()).groupBy(F.window("event_time", length), "route").agg(
+        F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("amount_sum")
+    )
+    return counted.select(F.col("window.start").alias("window_start"), "route", "messages", "amount_sum")
+
+
+def start_activity(
+    messages: DataFrame, sink_dir: str, checkpoint_dir: str, length: str = "10 minutes", available_now: bool = True,
+    state_partitions: int = 8,
+) -> StreamingQuery:
+    """Publish the activity windows after each batch; read them with ``current_activity``."""
+    return start_totals(activity_windows(messages, length), sink_dir, checkpoint_dir, available_now, state_partitions)
+
+
+def current_activity(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Latest published activity windows."""
+    return read_totals(spark, sink_dir, ACTIVITY_SCHEMA)
+
+
 __all__ = [
     "FRAUD_TOPIC", "LEGIT_TOPIC", "MESSAGE_SCHEMA", "ROUTED_SCHEMA", "file_source", "kafka_source",
     "route_messages", "start_router", "start_kafka_router", "routed_topic", "render_lines",
     "start_line_renderer", "start_encoder", "trace_rows", "start_trace", "start_replica", "payment_amounts", "running_totals",
-    "start_running_totals", "current_totals",
+    "start_running_totals", "current_totals", "activity_windows", "start_activity", "current_activity",
 ]

@@ -16,10 +16,13 @@ def test_text_keeps_every_line_break_through_csv(spark, tmp_path):
 
 
 def test_json_is_one_whole_value(spark):
-    values = ['{"a": 1}', ' {"a": [1, 2]} ', '{"a": 1} tail', '{"a": 1}{"b": 2}', '{"a": 1},"end"', '{"a"', "[1]", ""]
+    values = [
+        '{"a": 1}', ' {"a": [1, 2]} ', '{"a": 1} tail', '{"a": 1}{"b": 2}', '{"a": 1},"end"', '{"a"', "[1]", "",
+        '{"TO":"me","PAYMENT_TYPE":"x"},"end"] tail', '{"a": 1}]', '{"a": 1},"end"]',
+    ]
     df = spark.createDataFrame(list(enumerate(values)), "id int, v string")
     got = [r[0] for r in df.orderBy("id").select(is_object(parse_json_text(F.col("v")))).collect()]
-    assert got == [True, True, False, False, False, False, False, False]
+    assert got == [True, True] + [False] * 9
 
 
 def test_routing_takes_other_lists(spark, tmp_path):
