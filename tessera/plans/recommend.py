@@ -96,3 +96,28 @@ def catalogue_coverage(recommendations: DataFrame, movies: DataFrame) -> DataFra
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalogue the stored top-five recommendations reach."""
     return catalogue_coverage(movie_recommendations(spark, data_dir), load_movies(spark, data_dir))
+
+
+def similar_titles(model: ALSModel, movies: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` catalogue movies most like each catalogue movie that the model has learned."""
+    titles = movies.select(F.col("movieId").cast("bigint").alias("similar_movieId"), F.col("title").alias("similar_title"))
+    known = als.movie_vectors(model).join(titles.select(F.col("similar_movieId").alias("id")), "id", "left_semi")
+    found = als.similar(known, n).select(
+        F.col("query").alias("movieId"), "rank", F.col("item").alias("similar_movieId"), F.greatest(F.least("score", F.lit(1.0)), F.lit(-1.0)).alias("similarity")
+    )
+    return found.join(titles, "similar_movieId").select("movieId", "rank", "similar_movieId", "similarity", "similar_title")
+
+
+def similar_movies(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Five similar titles for every movie, by the vectors of the saved rating model."""
+    out = run_dir(spark, "similar_movies")
+    model_path, _ = stage_training(spark, stage_split(spark, data_dir, out), out)
+    return similar_titles(ALSModel.load(model_path), load_movies(spark, data_dir), n)
+
+
+def recommendation_hit_rate(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """How often unseen movies that are recommended were rated later, by the saved model and by popularity."""
+    out = run_dir(spark, "recommendation_hit_rate")
+    split = stage_split(spark, data_dir, out)
+    model_path, _ = stage_training(spark, split, out)
+    return als.hit_rates(ALSModel.load(model_path), read_split(spark, split, "train"), read_split(spark, split, "test"), n)
