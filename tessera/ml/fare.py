@@ -174,6 +174,32 @@ def train_model(train: DataFrame, alpha: float, reg_param: float, max_iter: int
     return PipelineModel(stages=[*features.stages, lr])
 
 
+def backtest(
+    mart: DataFrame, period: str, alpha: float, reg_param: float, max_iter: int = 50, parallelism: int = 4
+) -> list[tuple]:
+    """Test the model as it would be used: for each ``period`` but the first, fit on all earlier
+    rows and predict the period's own.
+
+    Returns (period, train rows, test rows, rmse, baseline rmse), where the baseline predicts
+    the mean amount of the train rows. ``mart`` should be stored by ``period``, so that each
+    fit reads only its past. Only one row a period reaches the driver.
+    """
+    sizes = mart.groupBy(period).agg(F.count(F.lit(1)), F.sum(LABEL)).orderBy(period).collect()
+
+    def test(i: int) -> tuple:
+        now, test_rows, _ = sizes[i]
+        train_rows = sum(rows for _, rows, _ in sizes[:i])
+        mean = sum(amount for *_, amount in sizes[:i]) / train_rows
+        model = train_model(mart.filter(F.col(period) < now), alpha, reg_param, max_iter)
+        errors = model.transform(mart.filter(F.col(period) == now)).agg(
+            *[F.sqrt(F.avg(F.pow(guess - F.col(LABEL), 2))) for guess in (F.col("prediction"), F.lit(mean))]
+        )
+        return now, train_rows, test_rows, *errors.first()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(test, range(1, len(sizes))))
+
+
 def error_by(scored: DataFrame, *keys: str) -> DataFrame:
     """Per key of scored rows: trips, root-mean-square error and mean error of the prediction."""
     error = F.col("prediction") - F.col(LABEL)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.ml import fare as model_lib
 from tessera.operators.splits import sample_rows
-from tessera.plans.taxi import build_feature_mart, clean_trips, load_trips
+from tessera.plans.taxi import build_feature_mart, clean_trips, keeps, load_trips, shape_mart
 from tessera.session import run_dir, table_path
 from tessera.sources.files import read_parquet, read_sink, write_parquet
 from tessera.streaming.trips import run_fare_scoring_stream
@@ -160,6 +160,18 @@ def fare_error_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_lib.error_by(scored, "pickup_location_id")
 
 
+def fare_model_backtest(spark: SparkSession, data_dir: str, alpha: float = 0.1, reg_param: float = 0.1) -> DataFrame:
+    """Error of the fare model in each month when trained on all earlier months only."""
+    path = f"{run_dir(spark, 'fare_model_backtest')}/mart"
+    month = F.trunc("tpep_pickup_datetime", "month").alias("month")
+    write_parquet(shape_mart(load_trips(spark, data_dir).filter(keeps()), month), path, ["month"])
+    mart = read_sink(spark, path, shape_mart(load_trips(spark, data_dir), month).schema)
+    return spark.createDataFrame(
+        model_lib.backtest(mart, "month", alpha, reg_param),
+        "month date, train_rows bigint, test_rows bigint, rmse double, baseline_rmse double",
+    )
+
+
 def stream_fare_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score taxi trips as they arrive on a stream with the saved model."""
     out, _, model_path, _ = _through_training(spark, data_dir, "stream_fare_scoring")

@@ -64,8 +64,8 @@ def keeps(start: str = MART_START, end: str = MART_END) -> Column:
     return cond
 
 
-def shape_mart(trips: DataFrame) -> DataFrame:
-    """The seven mart columns of (already filtered) trips."""
+def shape_mart(trips: DataFrame, *more: Column) -> DataFrame:
+    """The seven mart columns of (already filtered) trips, and ``more`` columns."""
     ts = F.col("tpep_pickup_datetime")
     return trips.select(
         "passenger_count",
@@ -75,6 +75,7 @@ def shape_mart(trips: DataFrame) -> DataFrame:
         hour_of_day(ts).alias("pickup_time"),
         weekday_name(ts).alias("day_of_week"),
         "total_amount",
+        *more,
     )
 
 

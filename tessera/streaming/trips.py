@@ -1,5 +1,5 @@
 """Trip stream jobs: running date counts, row publishing and decoding, and
-fare scoring of arriving taxi trips.
+fare scoring and clustering of arriving taxi trips.
 
 Ride lines and trips arrive as files (Parquet or text) in a folder; each
 job reads them with the file stream source, keeps its progress in a
@@ -25,6 +25,11 @@ LINE_SCHEMA = "value string"
 MESSAGE_VALUE_SCHEMA = "value binary"
 COUNTS_SCHEMA = "trip_date date, trips bigint"
 
+CLUSTERED_SCHEMA = (
+    "tpep_pickup_datetime timestamp_ntz, passenger_count int, PULocationID int, DOLocationID int, "
+    "trip_distance double, cluster int"
+)
+
 DECODED_COLUMNS = (
     "license string, base string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, "
     "PULocationID int, DOLocationID int, sr_flag string"
@@ -118,15 +123,12 @@ def start_row_decoder(
     return _trigger(writer, available_now).start()
 
 
-# ------------------------------------------------------- fare scoring
+# ------------------------------------------- scoring and clustering trips
 
-def start_fare_scoring(
-    trips: DataFrame, model: PipelineModel, sink_dir: str, checkpoint_dir: str, available_now: bool = True
-) -> StreamingQuery:
-    """Score each arriving trip that passes the mart filters."""
+def _kept_trips(trips: DataFrame) -> DataFrame:
+    """Arriving trips that pass the mart filters: stored columns and the mart's names for them."""
     ts = F.col("tpep_pickup_datetime")
-    kept = trips.filter(keeps())
-    rows = kept.select(
+    return trips.filter(keeps()).select(
         "tpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance", "total_amount",
         "passenger_count",
         F.col("PULocationID").alias("pickup_location_id"),
@@ -134,15 +136,34 @@ def start_fare_scoring(
         hour_of_day(ts).alias("pickup_time"),
         weekday_name(ts).alias("day_of_week"),
     )
-    scored = model.transform(rows).select(
-        "tpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance", "total_amount", "prediction"
-    )
+
+
+def _start_applying(
+    trips: DataFrame, model: PipelineModel, columns: list[str], sink_dir: str, checkpoint_dir: str, available_now: bool
+) -> StreamingQuery:
     writer = (
-        scored.writeStream.format("parquet").option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
+        model.transform(_kept_trips(trips)).select(*columns).writeStream.format("parquet")
+        .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
     )
     return _trigger(writer, available_now).start()
 
 
+def start_fare_scoring(
+    trips: DataFrame, model: PipelineModel, sink_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Score each arriving trip that passes the mart filters."""
+    columns = ["tpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance", "total_amount", "prediction"]
+    return _start_applying(trips, model, columns, sink_dir, checkpoint_dir, available_now)
+
+
+def start_trip_clustering(
+    trips: DataFrame, model: PipelineModel, sink_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Assign each arriving trip that passes the mart filters to its cluster."""
+    columns = ["tpep_pickup_datetime", "passenger_count", "PULocationID", "DOLocationID", "trip_distance", "cluster"]
+    return _start_applying(trips, model, columns, sink_dir, checkpoint_dir, available_now)
+
+
 def run_fare_scoring_stream(
     spark: SparkSession, source_path: str, model_path: str, sink_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
@@ -153,3 +174,14 @@ def run_fare_scoring_stream(
     query = start_fare_scoring(trips, PipelineModel.load(model_path), sink_dir, checkpoint_dir)
     query.awaitTermination()
     return sink_dir
+
+
+def run_trip_clustering_stream(
+    spark: SparkSession, source_path: str, model_path: str, sink_dir: str, checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> str:
+    """Assign all trips available under ``source_path`` by the saved clusters; returns the sink path."""
+    trips = parquet_stream(spark, source_path, TAXI_SCHEMA, max_files_per_trigger)
+    query = start_trip_clustering(trips, PipelineModel.load(model_path), sink_dir, checkpoint_dir)
+    query.awaitTermination()
+    return sink_dir
