@@ -51,6 +51,17 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     return numbered.drop("_part", "_row_id", "_offset")
 
 
+def with_next(df: DataFrame, group: list[str], order: str, name: str) -> DataFrame:
+    """Add the next row's ``order`` within ``group`` as ``name``, null for the last row.
+
+    Rows are unique by ``group`` and ``order``. Neighbours are found by position in one sort of
+    the table, so a group of any size is spread over many tasks, which a window would not do.
+    """
+    numbered = with_position(df, [*map(F.col, group), F.col(order)], "_position")
+    following = numbered.select(*group, F.col(order).alias(name), (F.col("_position") - 1).alias("_position"))
+    return numbered.join(following, [*group, "_position"], "left").drop("_position")
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered 1..k in ``name``.
 

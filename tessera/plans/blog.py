@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import bracket_label, path_for, words
 from tessera.operators.joins import lookup_by_keys
-from tessera.operators.ranking import with_position
+from tessera.operators.ranking import with_next, with_position
 from tessera.session import run_dir, table_path
 from tessera.sources.files import read_parquet, write_parquet
 
@@ -71,6 +71,26 @@ def post_audit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, out).select(*POST_COLUMNS)
 
 
+def version_history(posts: DataFrame, saves: DataFrame) -> DataFrame:
+    """Every version of every post with the time span in which it was valid.
+
+    Versions are those of :func:`apply_saves`, and the same one wins at equal times. A
+    version holds until the post's next one. Texts move once, by post and time; the spans
+    come from the keys alone.
+    """
+    snapshot = posts.select("pk", F.col("updated_time").alias("valid_from"), F.lit(None).cast("long").alias("save_id"), "title", "content")
+    versions = snapshot.unionByName(saves.select("pk", F.col("saved_at").alias("valid_from"), "save_id", "title", "content"))
+    spans = with_next(versions.select("pk", "valid_from").distinct(), ["pk"], "valid_from", "valid_to")
+    order = F.struct(F.col("save_id").isNotNull(), "save_id")
+    kept = versions.groupBy("pk", "valid_from").agg(F.max_by(F.struct("save_id", "title", "content"), order).alias("v"))
+    return kept.join(spans, ["pk", "valid_from"]).select("pk", "valid_from", "valid_to", "v.save_id", "v.title", "v.content")
+
+
+def post_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each blog post, to show a post as it stood at any moment."""
+    return version_history(load_posts(spark, data_dir), load_saves(spark, data_dir))
+
+
 def post_lookup_by_key(spark: SparkSession, data_dir: str, keys: DataFrame | list | None = None) -> DataFrame:
     """Posts fetched by a list or a table of keys, by default the keys of all
     saved posts. A repeated key matches once, an unknown one never."""
@@ -141,3 +161,14 @@ SELECT word, CAST(count(*) AS BIGINT) AS occurrences
 FROM (SELECT unnest(regexp_split_to_array(content, '\\s+')) AS word FROM blog_posts)
 WHERE word <> '' GROUP BY word ORDER BY occurrences DESC, word
 """
+
+# Every version of each post with its time span.
+POST_HISTORY_SQL = """
+WITH v AS (
+  SELECT pk, updated_time AS valid_from, CAST(NULL AS BIGINT) AS save_id, title, content FROM blog_posts
+  UNION ALL SELECT pk, saved_at, save_id, title, content FROM post_saves
+), k AS (
+  SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY pk, valid_from ORDER BY save_id DESC NULLS LAST) = 1
+)
+SELECT pk, valid_from, lead(valid_from) OVER (PARTITION BY pk ORDER BY valid_from) AS valid_to, save_id, title, content FROM k
+"""

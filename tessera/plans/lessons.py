@@ -49,6 +49,12 @@ def min_temp_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.groupBy("region").agg((F.min("value") / F.lit(10.0)).alias("min_temp_c"))
 
 
+def country_student_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students per country, as written in the table."""
+    students = read_parquet(spark, table_path(data_dir, "students"))
+    return students.groupBy(F.col("NationalITy").alias("country")).agg(F.count(F.lit(1)).alias("students"))
+
+
 # Distinct teenagers per age.
 AGE_BAND_COUNT_SQL = """
 SELECT age, CAST(count(DISTINCT id) AS BIGINT) AS people FROM friend_profiles
@@ -66,3 +72,8 @@ MIN_TEMP_BY_REGION_SQL = """
 SELECT region, CAST(min(value) AS DOUBLE) / 10.0 AS min_temp_c FROM weather_readings
 WHERE element = 'TMIN' AND value IS NOT NULL AND q_flag = '' GROUP BY region
 """
+
+# Students per country.
+COUNTRY_STUDENT_COUNTS_SQL = """
+SELECT NationalITy AS country, CAST(count(*) AS BIGINT) AS students FROM students GROUP BY 1
+"""

@@ -20,8 +20,8 @@ from tessera.operators.keyed import (
     project_keys,
     reduce_by_key_with_total,
 )
-from tessera.session import table_path
-from tessera.sources.files import read_parquet
+from tessera.session import run_dir, table_path
+from tessera.sources.files import read_parquet, write_bucketed, write_parquet
 
 NO_GENRES = "(no genres listed)"
 
@@ -171,6 +171,35 @@ def movie_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.groupBy("genre", "rating").agg(F.sum("n").cast("bigint").alias("ratings"))
 
 
+# ------------------------------------------------- ratings stored by user
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """Each user's latest rating of each movie, the higher one at equal times."""
+    return ratings.groupBy("userId", "movieId").agg(F.max_by("rating", F.struct("timestamp", "rating")).alias("rating"))
+
+
+def genre_taste(stored: DataFrame, movies: DataFrame) -> DataFrame:
+    """Mean rating per user and genre beside the user's overall mean, from ratings stored by user."""
+    overall = stored.groupBy("userId").agg(F.avg("rating").alias("user_avg"))
+    by_genre = stored.join(movie_genres(movies), "movieId").groupBy("userId", "genre").agg(
+        F.count(F.lit(1)).alias("movies"), F.avg("rating").alias("genre_avg")
+    )
+    return by_genre.join(overall, "userId").select("userId", "genre", "movies", "genre_avg", "user_avg")
+
+
+def user_genre_taste(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+    """Each user's taste by genre. The current ratings are stored by user once; both
+    groupings and their join then read them without moving them again."""
+    out = run_dir(spark, "user_genre_taste")
+    table = f"current_ratings_{out.rsplit('/', 1)[1]}"
+    write_bucketed(current_ratings(load_ratings(spark, data_dir)), table, f"{out}/ratings", "userId", buckets)
+    try:
+        write_parquet(genre_taste(spark.table(table), load_movies(spark, data_dir)), f"{out}/taste")
+    finally:
+        spark.sql(f"DROP TABLE {table}")  # the catalog's entry; the files stay
+    return read_parquet(spark, f"{out}/taste")
+
+
 # ------------------------------------------------------------ DuckDB SQL
 
 # The user key of every rating.
@@ -238,6 +267,20 @@ SELECT genre, CAST(count(*) AS BIGINT) AS movies, CAST(coalesce(sum(n), 0) AS BI
 FROM g LEFT JOIN r USING (movieId) GROUP BY genre
 """
 
+# Mean rating per user and genre, and the user's overall mean, over current ratings.
+USER_GENRE_TASTE_SQL = """
+WITH c AS (
+  SELECT userId, movieId, rating FROM movie_ratings
+  QUALIFY row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC, rating DESC) = 1
+), g AS (
+  SELECT DISTINCT movieId, genre
+  FROM (SELECT movieId, unnest(string_split(genres, '|')) AS genre FROM movies)
+  WHERE genre <> '' AND genre <> '(no genres listed)'
+), u AS (SELECT userId, avg(rating) AS user_avg FROM c GROUP BY userId)
+SELECT userId, genre, CAST(count(*) AS BIGINT) AS movies, avg(rating) AS genre_avg, any_value(user_avg) AS user_avg
+FROM c JOIN g USING (movieId) JOIN u USING (userId) GROUP BY userId, genre
+"""
+
 # Ratings per genre and rating value.
 MOVIE_RATING_HISTOGRAM_SQL = """
 WITH g AS (

@@ -24,6 +24,7 @@ from tessera.functions.messages import (
     decode_payments,
     decoded_encoding,
 )
+from tessera.operators.asof import largest_until
 from tessera.session import run_dir, table_path
 from tessera.sources.files import read_parquet, read_sink
 from tessera.streaming import ledger
@@ -205,6 +206,19 @@ def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each reader group was behind at every commit: the log end at that time and the lag."""
+    commits = read_parquet(spark, table_path(data_dir, "consumer_offsets"))
+    dated = largest_until(
+        commits, load_messages(spark, data_dir), ["topic", "partition"], "committed_at", "timestamp", "offset", "_newest"
+    )
+    log_end = F.col("_newest") + 1
+    return dated.select(
+        "group_id", "topic", "partition", "committed_at", "committed_offset",
+        log_end.alias("log_end_offset"), (log_end - F.col("committed_offset")).alias("lag"),
+    )
+
+
 def payment_recipient_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stamped payment date (the DATE field, Seoul calendar day) and
     recipient: routable payments, those routed to fraud, and the sum of
@@ -353,6 +367,14 @@ SELECT l.group_id, l.topic, l.partition, l.committed_offset AS current_offset, e
 FROM latest l LEFT JOIN ends e ON l.topic = e.topic AND l.partition = e.partition
 """
 
+# Log end and lag at the time of every commit.
+CONSUMER_LAG_HISTORY_SQL = """
+SELECT group_id, topic, partition, committed_at, committed_offset, log_end_offset, log_end_offset - committed_offset AS lag
+FROM (SELECT *, (SELECT max(m."offset") + 1 FROM payment_messages m
+                 WHERE m.topic = c.topic AND m.partition = c.partition AND m.timestamp <= c.committed_at) AS log_end_offset
+      FROM consumer_offsets c)
+"""
+
 # Routable payments, fraud and integer amounts per stamped day and recipient.
 PAYMENT_RECIPIENT_DAILY_TOTALS_SQL = _ROUTED + """
 SELECT CASE WHEN regexp_matches(json_extract_string(o, '$.DATE'), '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')

@@ -94,6 +94,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> None:
+    """Store rows as the new table ``table`` at ``path``, laid out by ``key``.
+
+    Rows of one key share a bucket, so joins and groupings by it need no shuffle.
+    Repartitioning first gives each bucket one file.
+    """
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.option("path", path).format("parquet").saveAsTable(table)
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
     """Export as CSV parts under ``path``, text kept exactly."""
     df.write.mode(mode).options(**CSV_TEXT_OPTIONS).option("header", header).csv(path)
