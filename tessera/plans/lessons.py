@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.ml.students import predict_results
 from tessera.session import table_path
 from tessera.sources.files import read_parquet
 
@@ -55,6 +56,11 @@ def country_student_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.groupBy(F.col("NationalITy").alias("country")).agg(F.count(F.lit(1)).alias("students"))
 
 
+def student_result_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's result class, predicted by a model that has not seen that student."""
+    return predict_results(read_parquet(spark, table_path(data_dir, "students")))
+
+
 # Distinct teenagers per age.
 AGE_BAND_COUNT_SQL = """
 SELECT age, CAST(count(DISTINCT id) AS BIGINT) AS people FROM friend_profiles

@@ -121,3 +121,38 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str, n: int = 5) -> D
     split = stage_split(spark, data_dir, out)
     model_path, _ = stage_training(spark, split, out)
     return als.hit_rates(ALSModel.load(model_path), read_split(spark, split, "train"), read_split(spark, split, "test"), n)
+
+
+def recommendation_reasons_for(
+    recommendations: DataFrame, train: DataFrame, model: ALSModel, movies: DataFrame
+) -> DataFrame:
+    """Each recommended movie with the most similar movie that its user liked.
+
+    Liked are movies with a train rating not below the user's mean. Each of a user's few
+    recommendations meets that user's liked movies only, and each task keeps the best
+    one before anything is grouped.
+    """
+    mean = train.groupBy("userId").agg(F.avg("rating").alias("mean"))
+    liked = train.join(mean, "userId").filter("rating >= mean").select("userId", F.col("movieId").alias("reason_movieId")).distinct()
+    vectors = als.movie_vectors(model)
+    titles = movies.select(F.col("movieId").alias("reason_movieId"), F.col("title").alias("reason_title"))
+    candidates = vectors.withColumnsRenamed({"id": "reason_movieId", "vector": "reason"}).join(titles, "reason_movieId")
+    product = F.aggregate(F.zip_with("vector", "reason", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+    best = (
+        recommendations.select("userId", "rank", "movieId").join(vectors.withColumnRenamed("id", "movieId"), "movieId")
+        .join(liked.join(candidates, "reason_movieId"), "userId").filter("movieId <> reason_movieId")
+        .withColumn("similarity", F.greatest(F.least(product, F.lit(1.0)), F.lit(-1.0)))
+        .groupBy("userId", "rank").agg(F.max_by(F.struct("reason_movieId", "reason_title", "similarity"), "similarity").alias("r"))
+    )
+    return recommendations.join(best, ["userId", "rank"], "left").select(
+        "userId", "rank", "movieId", "title", F.col("r.reason_movieId").cast("int").alias("reason_movieId"), "r.reason_title", "r.similarity"
+    )
+
+
+def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored recommendations, each with a 'because you liked' title."""
+    out = run_dir(spark, "recommendation_reasons")
+    split = stage_split(spark, data_dir, out)
+    model_path, _ = stage_training(spark, split, out)
+    stored = read_text_csv(spark, stage_recommend(spark, data_dir, split, model_path, out), RECOMMENDATION_SCHEMA, header=True)
+    return recommendation_reasons_for(stored, read_split(spark, split, "train"), ALSModel.load(model_path), load_movies(spark, data_dir))
