@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import run_dir
+from tessera.sources.files import file_system
 
 
 def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
@@ -30,5 +31,5 @@ def hashed_sample(rows: DataFrame, id_col: str, most: int) -> DataFrame:
 
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a table that this run has written under ``run_dir`` and no longer needs."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    fs, make = file_system(spark, path)
+    fs.delete(make(path), True)
