@@ -27,7 +27,7 @@ from tessera.functions.messages import (
 from tessera.operators.asof import largest_until
 from tessera.session import run_dir, table_path
 from tessera.sources.files import read_parquet, read_sink
-from tessera.streaming import ledger
+from tessera.streaming import bursts, ledger
 from tessera.streaming import payments as streams
 
 
@@ -99,6 +99,14 @@ def payment_activity_windows(spark: SparkSession, data_dir: str, length: str = "
     return streams.current_activity(spark, f"{out}/windows")
 
 
+def payment_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = 60) -> DataFrame:
+    """Bursts of payments to one recipient, kept current by a stream that books the payments first."""
+    out = run_dir(spark, "payment_bursts")
+    source = streams.file_source(spark, table_path(data_dir, "payment_messages"))
+    bursts.start_bursts(source, out, f"{out}/checkpoints/bursts", gap_seconds).awaitTermination()
+    return bursts.current_bursts(spark, out, gap_seconds)
+
+
 # -------------------------------------------------------------- reports
 
 def payment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,6 +354,16 @@ WHERE route <> 'rejected' AND event_time IS NOT NULL AND json_type(o, '$.AMOUNT'
   AND json_type(o, '$.PAYMENT_TYPE') IN ('VARCHAR', 'NULL') AND json_type(o, '$.TO') IN ('VARCHAR', 'NULL')
 """
 
+# Bursts of booked payments to one recipient, at most a minute apart.
+PAYMENT_BURSTS_SQL = "WITH ledger AS (" + PAYMENT_LEDGER_SQL + """), g AS (
+  SELECT *, CASE WHEN paid_at - lag(paid_at) OVER w <= INTERVAL 60 seconds THEN 0 ELSE 1 END AS opens
+  FROM ledger WINDOW w AS (PARTITION BY recipient ORDER BY paid_at)
+), n AS (SELECT *, sum(opens) OVER (PARTITION BY recipient ORDER BY paid_at) AS burst FROM g)
+SELECT recipient, min(paid_at) AS burst_start, max(paid_at) AS burst_end, CAST(count(*) AS BIGINT) AS payments,
+       CAST(sum(amount) AS DECIMAL(38, 0)) AS amount_sum
+FROM n GROUP BY recipient, burst
+"""
+
 # Routable messages and their integer amounts per ten minutes and route.
 PAYMENT_ACTIVITY_WINDOWS_SQL = _TIMED + """
 SELECT time_bucket(INTERVAL 10 minutes, event_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start, route,

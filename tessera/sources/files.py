@@ -28,6 +28,12 @@ CSV_TEXT_OPTIONS = {
 }
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` (local, HDFS or object store) and a maker of its paths."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files at ``path``: column ``value``."""
     return spark.read.text(path)

@@ -62,20 +62,40 @@ def booked_columns(
     )
 
 
-def append_missing(rows: DataFrame, path: str, schema: str, keys: list[str], partition: str) -> None:
+def append_missing(rows: DataFrame, path: str, schema: str, keys: list[str], partition: str) -> list | None:
     """Append the rows whose ``keys`` the table at ``path`` lacks in their ``partition``.
 
     ``rows`` hold each key once. Only the partitions they fall in are read. A large
-    partition is written by several tasks, small ones by one each.
+    partition is written by several tasks, small ones by one each. Returns the values of
+    ``partition`` that occur, or None if they are more than ``NAMED_PARTITIONS``.
     """
     touched = [r[0] for r in rows.select(partition).distinct().limit(NAMED_PARTITIONS + 1).collect()]
     if not touched:
-        return
-    stored = read_sink(rows.sparkSession, path, schema)
-    if len(touched) <= NAMED_PARTITIONS:
-        stored = stored.filter(F.col(partition).isin(touched))
+        return touched
+    named = touched if len(touched) <= NAMED_PARTITIONS else None
+    stored = in_partitions(read_sink(rows.sparkSession, path, schema), partition, named)
     missing = rows.join(stored.select(partition, *keys), [partition, *keys], "left_anti")
     missing.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
+    return named
+
+
+def in_partitions(table: DataFrame, partition: str, named: list | None) -> DataFrame:
+    """The rows in the named partitions, or all rows for None."""
+    return table if named is None else table.filter(F.col(partition).isin(named))
+
+
+def book_batch(decoded: DataFrame, batch_id: int, ledger_dir: str, quarantine_dir: str) -> list | None:
+    """Book one batch of ``booked_columns``; returns the payment dates in it, None for very many."""
+    decoded = decoded.persist()  # each message is parsed once
+    try:
+        unusable = decoded.filter("not usable").select(
+            "topic", "partition", "offset", "value", F.lit(batch_id).cast("bigint").alias("batch")
+        )
+        append_missing(unusable, quarantine_dir, QUARANTINE_SCHEMA, ["topic", "partition", "offset"], "batch")
+        payments = decoded.filter("usable").dropDuplicates(["digest"])
+        return append_missing(payments.select("digest", *LEDGER_COLUMNS), ledger_dir, LEDGER_SCHEMA, ["digest"], "paid_date")
+    finally:
+        decoded.unpersist()
 
 
 def start_ledger(
@@ -88,16 +108,7 @@ def start_ledger(
     """
 
     def book(batch: DataFrame, batch_id: int) -> None:
-        decoded = booked_columns(batch, recipients, types, zone).persist()  # each message is parsed once
-        try:
-            payments = decoded.filter("usable").dropDuplicates(["digest"])
-            append_missing(payments.select("digest", *LEDGER_COLUMNS), ledger_dir, LEDGER_SCHEMA, ["digest"], "paid_date")
-            unusable = decoded.filter("not usable").select(
-                "topic", "partition", "offset", "value", F.lit(batch_id).cast("bigint").alias("batch")
-            )
-            append_missing(unusable, quarantine_dir, QUARANTINE_SCHEMA, ["topic", "partition", "offset"], "batch")
-        finally:
-            decoded.unpersist()
+        book_batch(booked_columns(batch, recipients, types, zone), batch_id, ledger_dir, quarantine_dir)
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(book)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")

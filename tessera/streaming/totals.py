@@ -14,18 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.session import session_conf
+from tessera.sources.files import file_system
 
 #: Newest tables that a run keeps, so that a reader can finish the one it has begun.
 KEPT = 5
 _PREFIX = "batch-"
 
 
-def _file_system(spark: SparkSession, path: str):
-    """The Hadoop file system of ``path`` (local, HDFS or object store) and a maker of its paths."""
-    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
-
-
 def start_totals(
     totals: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True, state_partitions: int = 8
 ) -> StreamingQuery:
@@ -44,7 +39,7 @@ def start_totals(
         batch.write.parquet(folder)
         mine.append(folder)
         while len(mine) > KEPT:
-            fs, path = _file_system(spark, sink_dir)
+            fs, path = file_system(spark, sink_dir)
             fs.delete(path(mine.pop(0)), True)
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
@@ -55,7 +50,7 @@ def start_totals(
 
 def read_totals(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
     """The newest finished table under ``sink_dir``; before the first batch, no rows."""
-    fs, path = _file_system(spark, sink_dir)
+    fs, path = file_system(spark, sink_dir)
     found = fs.listStatus(path(sink_dir)) if fs.exists(path(sink_dir)) else []
     names = sorted((name for status in found if (name := status.getPath().getName()).startswith(_PREFIX)), reverse=True)
     for name in names:

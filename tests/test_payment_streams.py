@@ -5,6 +5,7 @@ All messages here are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import random
@@ -12,7 +13,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.streaming import ledger
+from tessera.streaming import bursts, ledger
 from tessera.streaming import payments as pay
 from tests.conftest import as_multiset
 
@@ -105,3 +106,43 @@ def test_activity_windows_are_corrected_by_late_messages(spark, tmp_path, cuts):
     ])
     hourly = pay.activity_windows(spark.createDataFrame(rows, pay.MESSAGE_SCHEMA), "1 hour")
     assert hourly.agg(F.sum("messages")).first()[0] == 13 and hourly.count() == 3
+
+
+def plain_bursts(payments, gap):
+    """Bursts of (recipient, second, amount), one payment after the other."""
+    found = []
+    for recipient, at, amount in sorted(payments, key=lambda p: (str(p[0]), p[1])):
+        if found and found[-1][0] == recipient and at - found[-1][2] <= gap:
+            _, start, _, n, total = found.pop()
+            found.append((recipient, start, at, n + 1, total + amount))
+        else:
+            found.append((recipient, at, at, 1, amount))
+    return found
+
+
+@pytest.mark.parametrize("cuts, gap", [(1, 60), (6, 60), (3, 4000)])
+def test_bursts_are_joined_by_late_payments(spark, tmp_path, cuts, gap):
+    r = random.Random(cuts)
+    payments = list({(r.choice(["me", "mom", None]), r.randrange(3 * 86_400) // r.choice([1, 40]), i) for i in range(400)})
+    payments += [("edge", 15 * 3600 + s, 1000 + s) for s in (-90, -30, 0, 60, 121)]  # around midnight in Seoul
+    base = 1_653_350_400  # 2022-05-24 00:00 UTC
+
+    def value(recipient, at, amount):
+        local = dt.datetime.fromtimestamp(base + at + 9 * 3600, dt.timezone.utc)
+        return json.dumps({"DATE": f"{local:%m/%d/%Y}", "TIME": f"{local:%H:%M:%S}", "PAYMENT_TYPE": "x", "AMOUNT": amount, "TO": recipient}).encode()
+
+    rows = [message(value(*p), i) for i, p in enumerate(payments)] + [message(value(*payments[0]), 999)]
+    r.shuffle(rows)
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for i in range(cuts):
+        arrive(spark, rows[i::cuts], landing)
+        bursts.start_bursts(pay.file_source(spark, landing), out, str(tmp_path / "checkpoint"), gap).awaitTermination()
+    os.makedirs(f"{out}/bursts/version=999999999999-unfinished")  # what a lost run left
+    got = bursts.current_bursts(spark, out, gap).select(
+        "recipient", (F.unix_seconds("burst_start") - base), (F.unix_seconds("burst_end") - base), "payments", F.col("amount_sum").cast("bigint")
+    )
+    assert as_multiset(got.collect()) == as_multiset(plain_bursts(payments, gap))
+
+
+def test_bursts_before_any_batch(spark, tmp_path):
+    assert bursts.current_bursts(spark, str(tmp_path / "none")).collect() == []
