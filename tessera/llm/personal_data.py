@@ -1,20 +1,22 @@
 """Personal data by patterns and a skip-chain conditional random field.
 
 Patterns find e-mail and IP addresses, payment cards and phone numbers. The field
-then labels every word that holds a digit or an at sign. Its potentials link a
-word to the next one and, however far apart, to the last word that is the same
-or has the same digits; loopy message passing over these links makes the labels
-of a document agree. So a number that is written in full once is also found
-where it lacks its prefix. Words the field is sure of and no pattern matched are
-added as spans.
-
-The field learns its weights by pseudo-likelihood, with what the patterns find
-in a bounded sample of documents as labels.
+then labels every mention: an address, or a number, also one written in groups. Its
+potentials link a mention to the next one and, however far apart, to the last that
+names the same digits or mailbox; loopy message passing over these links makes the
+labels of a document agree. So a number that is written in full once is also found
+where it lacks its prefix or is grouped in another way. Mentions that the field is sure
+of and no pattern matched are added as spans.
+
+The field learns its weights by pseudo-likelihood from a bounded sample of mentions.
+What the patterns find are its labels. As they say nothing of forms that they miss,
+each training document also gets second mentions in such forms, labelled like the first.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +29,8 @@ from tessera.llm.storage import hashed_sample
 KINDS = ("email", "ip", "card", "phone")
 #: Documents that the field learns from, rounds of message passing, least probability of an added span.
 SAMPLE, ROUNDS, SURE = 3000, 8, 0.95
-#: Words a document that the training sample holds at most; scoring has no such bound.
-SAMPLE_WORDS = 200
+#: Mentions a document, drawn from its whole text, that the field learns from at most; scoring has no such bound.
+SAMPLE_MENTIONS = 100
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -37,7 +39,8 @@ _NUMBER = re.compile(r"[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-_WORD = re.compile(r"\S+")
+_MENTION = re.compile(r"[^\s@]*@\S*|(?<![\w+])\+?\(?[0-9](?:[ ().\-/]{0,2}[0-9])*+(?!\w)")
+_GROUP = re.compile(r"\S+")
 _EDGES = "\"'()[]{}<>,;:.!?|*&%$#="
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -91,27 +94,60 @@ def _features(word: str) -> list[float]:
     ]
 
 
+def _mentions(text: str) -> Iterator[tuple[int, str]]:
+    """Addresses and numbers of a text with their starts. Short groups of digits in a row are one number."""
+    for match in _MENTION.finditer(text):
+        bounds: list[list[int]] = []
+        after_long = True
+        for group in _GROUP.finditer(text, *match.span()):
+            long = "@" in match[0] or len(_NOT_DIGIT.sub("", group[0])) >= 8
+            if long or after_long:
+                bounds.append([*group.span()])
+            bounds[-1][1], after_long = group.end(), long
+        for start, end in bounds:
+            raw = text[start:end]
+            if word := raw.strip(_EDGES):
+                yield start + len(raw) - len(raw.lstrip(_EDGES)), word
+
+
+def _named(word: str) -> str:
+    """What a mention names, however it is written: the mailbox, the four parts of an IP address, or a number's last digits."""
+    if "@" in word:
+        return word.split("@")[0].lower() + "@"
+    parts = _NUMBER.findall(word)
+    digits = "".join(parts)
+    return ".".join(parts) if len(parts) == 4 and all(len(p) < 4 and int(p) < 256 for p in parts) else digits[-7:] if len(digits) >= 7 else word
+
+
+def _restated(word: str, kind: int) -> str:
+    """A second mention of the same thing in a form that the patterns miss; which one, its digits say."""
+    digits = _NOT_DIGIT.sub("", word)
+    way = int(digits[-5:] or 0)
+    if KINDS[kind] == "email":
+        return word.split(".", word.count(".", 0, word.index("@")) + 1)[0] if "." in word[word.index("@") :] else ""
+    if KINDS[kind] == "ip":
+        return "-".join(_NUMBER.findall(word))
+    if KINDS[kind] == "card":
+        return "./"[way % 2].join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    dialled = (digits, "00" + digits, "0" + digits[2:], "0" + digits)[way % 4]  # abroad, at home, and as often mistaken
+    return ("", " ", "-", ".", "")[way % 5].join(dialled[i : i + 3] for i in range(0, len(dialled), 3))
+
+
 class _Graph:
-    """Words with a digit or at sign of many documents, and the links between them."""
+    """Mentions of many documents, and the links between them.
+
+    Documents without a span are left out unless ``every``, as nothing in them can be named again.
+    """
 
-    def __init__(self, texts: list[str], spans: list[list[Span]], most: int | None = None):
+    def __init__(self, texts: list[str], spans: list[list[Span]], every: bool = False):
         self.row, self.start, self.end, self.label = [], [], [], []
         features, chain, skip = [], [], []
         for row, (text, base) in enumerate(zip(texts, spans, strict=True)):
-            if not base and "@" not in text and not _NUMBER.search(text):
+            if not base and not every:
                 continue
-            last_end, last, seen, at, began = -2, -1, {}, 0, len(self.row)
+            last_end, last, seen, at = -2, -1, {}, 0
             base = sorted(base, key=lambda s: s[2])
-            for match in _WORD.finditer(text):
-                raw = match[0]
-                if "@" not in raw and not _NUMBER.search(raw):
-                    continue
-                if most and len(self.row) - began >= most:
-                    break
-                word = raw.strip(_EDGES)
-                if not word:
-                    continue
-                start = match.start() + len(raw) - len(raw.lstrip(_EDGES))
+            for start, word in _mentions(text):
                 end, here = start + len(word), len(self.row)
                 while at < len(base) and base[at][2] <= start:
                     at += 1
@@ -120,28 +156,36 @@ class _Graph:
                 self.start.append(start)
                 self.end.append(end)
                 features.append(_features(word))
-                if match.start() <= last_end + 1:
+                if start <= last_end + 1:
                     chain.append((last, here))
-                digits = _NOT_DIGIT.sub("", word)
-                for key in {word.lower(), digits[-7:] if len(digits) >= 7 else word.lower()}:
-                    if key in seen:
-                        skip.append((seen[key], here))
-                    seen[key] = here
-                last_end, last = match.end(), here
+                if (key := _named(word)) in seen:
+                    skip.append((seen[key], here))
+                seen[key] = here
+                last_end, last = end, here
         self.features = np.array(features, float).reshape(-1, len(_features("0")))
         self.chain, self.skip = (np.array(x, int).reshape(-1, 2) for x in (chain, skip))
 
+    def around(self) -> np.ndarray:
+        """How many linked mentions of each mention have each label, for both kinds of links."""
+        truth, found = np.eye(len(KINDS) + 1)[np.array(self.label, int)], []
+        for links in (self.chain, self.skip):
+            seen = np.zeros_like(truth)
+            np.add.at(seen, links[:, 0], truth[links[:, 1]])
+            np.add.at(seen, links[:, 1], truth[links[:, 0]])
+            found.append(seen)
+        return np.concatenate(found, 1)
+
 
 @dataclass(frozen=True)
 class SkipChainField:
-    """Weights of the words' features, of neighbours' labels and of distant like words' labels."""
+    """Weights of the mentions' features, of neighbours' labels and of distant like mentions' labels."""
 
     features: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
 
     def probabilities(self, graph: _Graph) -> np.ndarray:
-        """Probability of each label of each word after message passing; base labels are given."""
+        """Probability of each label of each mention after message passing; base labels are given."""
         own = graph.features @ self.features
         label = np.array(graph.label, int)
         given = label > 0
@@ -183,7 +227,7 @@ class SkipChainField:
         return F.arrow_udf(find, "array<struct<start:int,kind:string,end:int,added:boolean>>")
 
     def added(self, texts: list[str], base: list[list[Span]]) -> list[list[Span]]:
-        """Words that the field is sure of and no pattern matched; neighbours of one kind make one span."""
+        """Mentions that the field is sure of and no pattern matched; neighbours of one kind make one span."""
         graph, out = _Graph(texts, base), [[] for _ in texts]
         if not graph.row:
             return out
@@ -198,31 +242,46 @@ class SkipChainField:
         return out
 
 
-def train_field(docs: DataFrame, text: str = "text", steps: int = 400, rate: float = 2.0) -> SkipChainField:
-    """Fit the field on up to ``SAMPLE`` documents in which a pattern may match.
-
-    Each word's label is predicted from its features and from the labels of the
-    words it is linked to, which is the pseudo-likelihood of the field.
+def _examples(texts: pa.Array) -> pa.Array:
+    """Training rows of each text, restated mentions included: label, features and labels around, in one list."""
+    out = []
+    for value in texts:
+        text = value.as_py() or ""
+        base = pattern_spans(text)
+        extended, labelled = text, list(base)
+        for start, kind, end in base:
+            again = _restated(text[start:end], kind)
+            if again and not pattern_spans(again):
+                labelled.append((len(extended) + 2, kind, len(extended) + 2 + len(again)))
+                extended += "\n\n" + again
+        graph = _Graph([extended], [labelled], every=True)
+        rows = np.column_stack((graph.label, graph.features, graph.around())) if graph.row else np.zeros((0, 1))
+        if len(rows) > SAMPLE_MENTIONS:
+            rows = rows[np.random.default_rng(len(text)).choice(len(rows), SAMPLE_MENTIONS, replace=False)]
+        out.append(rows.astype(np.float32).tolist())
+    return pa.array(out, pa.list_(pa.list_(pa.float32())))
+
+
+def train_field(docs: DataFrame, text: str = "text", steps: int = 5000, rate: float = 0.3) -> SkipChainField:
+    """Fit the field on mentions of up to ``SAMPLE`` documents in which a pattern may match.
+
+    Each mention's label is predicted from its features and from the labels of the
+    mentions it is linked to, which is the pseudo-likelihood of the field.
     """
     likely = docs.where(F.col(text).rlike(r"@|[0-9]{3}")).select("doc_id", F.col(text).alias("text"))
-    rows = hashed_sample(likely, "doc_id", SAMPLE).select(F.substring("text", 1, 20_000).alias("text")).toArrow()
-    texts = rows["text"].to_pylist()
-    graph = _Graph(texts, [pattern_spans(t) for t in texts], SAMPLE_WORDS)
-    label, labels = np.array(graph.label, int), len(KINDS) + 1
-    truth = np.eye(labels)[label]
-    around = []
-    for links in (graph.chain, graph.skip):
-        seen = np.zeros((len(label), labels))
-        np.add.at(seen, links[:, 0], truth[links[:, 1]])
-        np.add.at(seen, links[:, 1], truth[links[:, 0]])
-        around.append(seen)
-    x = np.concatenate((graph.features, *around), 1)
+    examples = F.arrow_udf(_examples, "array<array<float>>")
+    rows = hashed_sample(likely, "doc_id", SAMPLE).select(F.explode(examples("text")).alias("row")).groupBy("row").count().toPandas()
+    labels, n = len(KINDS) + 1, len(_features("0"))
+    values = np.array(rows["row"].tolist(), float).reshape(len(rows), 1 + n + 2 * labels)  # mentions differ in few ways
+    share = rows["count"].to_numpy()[:, None] / max(1, rows["count"].sum())
+    x, truth = values[:, 1:], np.eye(labels)[values[:, 0].astype(int)]
     weight = np.zeros((x.shape[1], labels))
-    for _ in range(steps if len(label) else 0):
+    pace = np.zeros_like(weight)
+    for _ in range(steps if len(x) else 0):
         p = np.exp((z := x @ weight) - z.max(1, keepdims=True))
         p /= p.sum(1, keepdims=True)
-        weight += rate * (x.T @ (truth - p) / len(label) - 1e-4 * weight)
-    n = graph.features.shape[1]
+        pace = 0.95 * pace + x.T @ (share * (truth - p)) - 1e-5 * weight  # momentum, as some kinds are rare
+        weight += rate * pace
     chain, skip = weight[n : n + labels], weight[n + labels :]
     return SkipChainField(weight[:n], (chain + chain.T) / 2, (skip + skip.T) / 2)
 
