@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 PROFILE, DOCUMENT = 600, 300
 #: Documents a language that its profile is learned from.
 SAMPLE = 2000
+#: Parts in which a language's documents are ordered first.
+PARTS = 64
 UNKNOWN = "und"
 _PIECE = 1 << 20
 
@@ -109,9 +111,12 @@ class LanguageModel:
 
 def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = SAMPLE) -> LanguageModel:
     """Profiles from up to ``per_language`` documents of each non-null language, by the hash of their identifier."""
-    place = F.row_number().over(Window.partitionBy("__lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     ids = docs.select("doc_id", F.col(lang).alias("__lang")).where("doc_id is not null and __lang is not null")
-    chosen = ids.withColumn("__place", place).where(F.col("__place") <= per_language)
+    chosen = ids.withColumn("__part", F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(PARTS)))
+    for keys in (["__lang", "__part"], ["__lang"]):  # the first of each part, then of those the first of all
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        chosen = chosen.withColumn("__place", place).where(F.col("__place") <= per_language)
+    chosen = chosen.select("doc_id", "__lang")
     sample = docs.select("doc_id", F.col(text).alias("__text")).join(F.broadcast(chosen), "doc_id")
 
     def count(batches):
