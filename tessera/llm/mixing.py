@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 BLOCKS = 65_536
 #: Blocks that a source has and is due at least, if they are longer than a word.
 LEAST = 256
+#: Blocks whose plan, of some 50 bytes each, may be sent to every task.
+SENT_BLOCKS = 400_000
 #: Ranges of the seeded order in which a source's words are numbered apart.
 RANGES = 1024
 
@@ -108,20 +110,30 @@ def allocate_seats(targets: DataFrame, shards: int, most: int) -> DataFrame:
     )
 
 
-def choose_blocks(targets: DataFrame, seats: DataFrame, seed: int) -> DataFrame:
-    """How often the mix takes each block, and the words it takes before that block and of the source."""
+def fill_shards(targets: DataFrame, seats: DataFrame, seed: int) -> DataFrame:
+    """The block that each seat takes: source, shard and block.
+
+    The seats of a source go through its blocks in a seeded order, and through all of them before any comes again.
+    """
     blocks = F.ceil(F.col(SOURCE_SIZE) / F.col(_LENGTH)).cast("int")
     shuffled = Window.partitionBy(_KEY).orderBy(F.xxhash64(F.lit(seed), _KEY, "__block"), "__block")
-    quota = seats.groupBy(_KEY).agg(F.count("*").alias("__quota"))
-    count = F.count("*").over(Window.partitionBy(_KEY))
-    turns = F.floor(F.col("__quota") / count) + (F.row_number().over(shuffled) - 1 < F.col("__quota") % count).cast("int")
+    order = targets.where(F.col(SOURCE_SIZE) > 0).select(_KEY, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("__block"))
+    order = order.select(_KEY, "__block", (F.row_number().over(shuffled) - 1).alias("__turn"))
+    turns = seats.join(targets.select(_KEY, blocks.alias("__blocks")), _KEY).withColumn("__turn", (F.col("__seat") - 1) % F.col("__blocks"))
+    return turns.join(order, [_KEY, "__turn"]).select(_KEY, "__shard", "__block")
+
+
+def choose_blocks(targets: DataFrame, filled: DataFrame) -> DataFrame:
+    """How often the shards take each block, and the words they take before that block and of the source."""
+    blocks = F.ceil(F.col(SOURCE_SIZE) / F.col(_LENGTH)).cast("int")
+    taken = filled.groupBy(_KEY, "__block").agg(F.count("*").alias("__turns"))
     words = F.least(F.col(_LENGTH), F.col(SOURCE_SIZE) - F.col("__block") * F.col(_LENGTH))
     earlier = Window.partitionBy(_KEY).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     return (
         targets.where(F.col(SOURCE_SIZE) > 0)
         .select(_KEY, _LENGTH, SOURCE_SIZE, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("__block"))
-        .join(quota, _KEY, "left")
-        .withColumn("__turns", F.coalesce(turns, F.lit(0)))
+        .join(taken, [_KEY, "__block"], "left")
+        .withColumn("__turns", F.coalesce("__turns", F.lit(0)))
         .withColumn("__before", F.coalesce(F.sum("__turns").over(earlier), F.lit(0)) * F.col(_LENGTH))
         .withColumn(SOURCE_TAKEN, F.sum(F.col("__turns") * words).over(Window.partitionBy(_KEY)))
         .select(_KEY, "__block", "__turns", "__before", SOURCE_TAKEN)
@@ -161,23 +173,24 @@ def mix_sources(
 
     targets = source_targets(sums.groupBy(_KEY).agg(F.sum("__words").alias(SOURCE_SIZE)), weights, share, most)
     targets = with_block_lengths(targets)
-    plan = choose_blocks(targets, allocate_seats(targets, shards, most), seed)
+    plan = choose_blocks(targets, fill_shards(targets, allocate_seats(targets, shards, most), seed))
+    blocks = targets.agg(F.sum(F.ceil(F.col(SOURCE_SIZE) / F.col(_LENGTH)))).first()[0] or 0
 
     in_range = Window.partitionBy(_KEY, "__range").orderBy("__place", id_col, SIZE).rowsBetween(Window.unboundedPreceding, 0)
     start, end = F.col("__end") - F.col(SIZE), F.col("__end")
     placed = (
         keyed.withColumn("__end", F.sum(SIZE).over(in_range))
-        .join(sums.drop("__words"), [_KEY, "__range"])
+        .join(sums.drop("__words").join(targets, _KEY), [_KEY, "__range"])
         .withColumn("__end", F.col("__end") + F.col("__offset"))
-        .join(F.broadcast(targets), _KEY)
         .withColumns({"__first": F.floor(start / F.col(_LENGTH)), "__last": F.floor((end - 1) / F.col(_LENGTH))})
     )
 
     def taken_before(at: Column, side: str) -> Column:
         return F.col(f"__before{side}") + F.col(f"__turns{side}") * (at - F.col(f"__block{side}") * F.col(_LENGTH))
 
-    def side(name: str, *more: str) -> DataFrame:  # its rows depend on the sources, not on their words
-        return F.broadcast(plan.select(_KEY, *more, *[F.col(c).alias(c + name) for c in ("__block", "__turns", "__before")]))
+    def side(name: str, *more: str) -> DataFrame:
+        rows = plan.select(_KEY, *more, *[F.col(c).alias(c + name) for c in ("__block", "__turns", "__before")])
+        return F.broadcast(rows) if blocks <= SENT_BLOCKS else rows  # very many sources have more blocks: join them by key
 
     taken = taken_before(end, "_b") - taken_before(start, "_a")
     return (
