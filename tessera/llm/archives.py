@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import hashed_sample, stored
+from tessera.llm.storage import hashed_sample, one_task_each, stored
 from tessera.session import run_dir
 
 #: First bytes of the skippable frame that holds a dictionary.
@@ -161,14 +161,14 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> tuple[str, DataFra
     whole group has none.
     """
     payload = F.coalesce("html", F.lit(""))
-    keyed = pages.select("page_id", "url", "html", F.sha1(payload.cast("binary")).alias("sha1"))
+    keyed = pages.select("page_id", "url", "html", F.sha2(payload.cast("binary"), 256).alias("sha256"))
     # The winners of repeated payloads, combined within tasks before they move.
     repeated = (
-        keyed.where(F.octet_length(payload) >= least_bytes).groupBy("sha1")
+        keyed.where(F.octet_length(payload) >= least_bytes).groupBy("sha256")
         .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages")).where("pages > 1 and refers_to is not null").drop("pages")
     )
     revisit = F.col("refers_to").isNotNull() & ~F.col("refers_to").eqNullSafe(F.col("page_id"))
-    rows = keyed.join(repeated, "sha1", "left").select(
+    rows = keyed.join(repeated, "sha256", "left").select(
         "page_id", "url", "html", "refers_to", revisit.alias("revisit")
     )
     sample = hashed_sample(pages, "page_id", SAMPLE).select("page_id", "url", F.substring(payload, 1, SAMPLE_BYTES).alias("html"))
@@ -180,4 +180,4 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> tuple[str, DataFra
 
 def read_archives(folder: str, files: DataFrame, with_payload: bool = True) -> DataFrame:
     """All records of the listed archives, checked against their digests."""
-    return files.repartition("file").mapInArrow(partial(_read, folder=folder, with_payload=with_payload), _READ_SCHEMA)
+    return one_task_each(files, "file").mapInArrow(partial(_read, folder=folder, with_payload=with_payload), _READ_SCHEMA)

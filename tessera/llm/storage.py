@@ -20,6 +20,14 @@ def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def one_task_each(rows: DataFrame, column: str) -> DataFrame:
+    """Few rows that stand for much work, such as names of files, each in a task of its own.
+
+    Ranges deal them out evenly, and a given number of tasks is not merged although the rows are small.
+    """
+    return rows.repartitionByRange(max(1, rows.count()), column)
+
+
 def hashed_sample(rows: DataFrame, id_col: str, most: int) -> DataFrame:
     """Up to ``most`` rows with different identifiers, those with the smallest hashes.
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.packed import Strings, in_slices, ship
-from tessera.llm.storage import stored
+from tessera.llm.storage import one_task_each, stored
 from tessera.session import run_dir
 
 MAGIC = b"IDSHUFF1"
@@ -212,9 +212,13 @@ def read_segments(stream) -> Iterator[tuple[int | None, int, bytes]]:
 
 
 def _write(batches, folder: str, lengths: np.ndarray, offsets: dict[int, int]):
-    """Write one file with all rows of a task, in segments of neighbouring documents."""
+    """Write the rows of a task in segments of neighbouring documents.
+
+    Each unbroken run of documents has a file of its own, named by the ids before it in
+    the corpus, so the files in order of their names hold the corpus in order.
+    """
     store, root = fs.FileSystem.from_uri(folder)
-    name, out = f"{uuid.uuid4().hex}.ids", None
+    out, files = None, []
     rows: list[tuple[int | None, bytes]] = []
     start = end = 0
     for batch in batches:
@@ -223,17 +227,21 @@ def _write(batches, folder: str, lengths: np.ndarray, offsets: dict[int, int]):
             if rows and (at != end or end - start >= SEGMENT_IDS):
                 out.write(make_segment(rows, start, lengths))
                 rows = []
+            if out is not None and at != end:
+                out.close()
+                out = None
             if not rows:
                 start = at
             if out is None:
                 store.create_dir(root, recursive=True)
-                out = store.open_output_stream(f"{root}/{name}")
+                files.append({"file": f"{at:020d}-{uuid.uuid4().hex[:12]}.ids"})
+                out = store.open_output_stream(f"{root}/{files[-1]['file']}")
             rows.append((doc_id.as_py(), ids.as_py()))
             end = at + len(rows[-1][1]) // 4
     if out is not None:
         out.write(make_segment(rows, start, lengths))
         out.close()
-        yield pa.RecordBatch.from_pylist([{"file": name}])
+        yield pa.RecordBatch.from_pylist(files)
 
 
 def _read(batches, folder: str):
@@ -273,4 +281,4 @@ def write_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> tu
 
 def read_token_ids(folder: str, files: DataFrame) -> DataFrame:
     """(doc_id, start, ids) of every document; ids are unsigned 32-bit integers."""
-    return files.repartition("file").mapInArrow(partial(_read, folder=folder), "doc_id long, start long, ids binary")
+    return one_task_each(files, "file").mapInArrow(partial(_read, folder=folder), "doc_id long, start long, ids binary")

@@ -17,7 +17,9 @@ from tessera.llm.language import train_languages
 from tessera.llm.near_vectors import near_vector_groups
 from tessera.llm.packed import in_slices
 from tessera.llm.personal_data import KINDS, pattern_spans, train_field
+from tessera.llm.storage import stored
 from tessera.llm.token_store import code_lengths, pack, read_token_ids, unpack, write_token_ids
+from tessera.session import session_conf
 
 DOCS = "doc_id long, text string, lang string, source string, kept string"
 WORDS = "the of and to in is was for that with river stone cloud paper window garden music letter winter market".split()
@@ -82,6 +84,17 @@ def test_components(spark):
     assert got == {n: c for n, c in smallest.items() if n in got} and all(a == b or (a in got and b in got) for a, b in links)
 
 
+def test_components_of_a_long_chain(spark, monkeypatch):
+    from tessera.llm import components
+
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, job: written.append(job) or stored(df, job))
+    chain = [(i, i + 1) for i in range(300)] + [(1000, 1000 + i) for i in range(1, 300)]
+    got = dict(connected_components(spark.createDataFrame(chain, "a long, b long"), "test").collect())
+    assert got == {i: 0 for i in range(301)} | {1000 + i: 1000 for i in range(300)}
+    assert len(written) < 40  # two tables a round
+
+
 def test_near_copies_match_brute_force(spark):
     r, texts = random.Random(2), []
     for i in range(25):
@@ -206,3 +219,50 @@ def test_token_files_equal_the_tokenizer(spark):
         assert ids == tokenizer.encode(texts[10 - r["doc_id"]] or "", add_special_tokens=False).ids + [1] and r["start"] == start
         start += len(ids)
     assert read_token_ids(*write_token_ids(docs.limit(0), path)).count() == 0
+
+
+def test_token_files_in_order_of_their_names_hold_the_corpus_in_order(spark):
+    from pyarrow import fs
+
+    from tessera.llm.token_store import read_segments
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(i, prose(i, i % 90)) for i in range(3000)], "doc_id long, text string").repartition(7)
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):  # small partitions stay apart
+        folder, files = write_token_ids(docs, path)
+    names = sorted(r["file"] for r in files.collect())
+    store, root = fs.FileSystem.from_uri(folder)
+    found, end = [], 0
+    for name in names:
+        with store.open_input_stream(f"{root}/{name}") as stream:
+            for doc_id, start, ids in read_segments(stream):
+                assert start == end
+                found.append(doc_id)
+                end += len(ids) // 4
+    assert found == list(range(3000)) and len(names) > 1
+    tasks = read_token_ids(folder, files).select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1
+
+
+def test_mix_of_very_many_sources(spark, monkeypatch):
+    rows = [(i, f"s{i % 2000}", 20 + i % 7) for i in range(6000)]
+    sized = spark.createDataFrame(rows, f"doc_id long, source string, {mixing.SIZE} long")
+    sent = mixing.mix_sources(sized).orderBy("doc_id").collect()
+    monkeypatch.setattr(mixing, "SENT_BLOCKS", 0)
+    assert mixing.mix_sources(sized).orderBy("doc_id").collect() == sent
+    taken, target = {}, {r["source"]: r[mixing.TARGET] for r in sent}
+    for r in sent:
+        taken[r["source"]] = taken.get(r["source"], 0) + r[mixing.TAKEN]
+    assert len(taken) == 2000 and all(abs(taken[s] - target[s]) <= 2 for s in taken)
+
+
+def test_shards_hold_the_sources_in_proportion(spark):
+    sizes = {"=a": 60_000, "=b": 20_000, "=c": 20_000}
+    targets = spark.createDataFrame([(s, n, 1.5 * n) for s, n in sizes.items()], f"__source string, {mixing.SOURCE_SIZE} long, {mixing.TARGET} double")
+    targets = mixing.with_block_lengths(targets)
+    filled = mixing.fill_shards(targets, mixing.allocate_seats(targets, 10, 2), seed=1)
+    quotas = {(r[0], r[1]): r[2] for r in filled.groupBy("__source", "__shard").count().collect()}
+    total = sum(quotas.values())
+    assert all(abs(quotas[s, shard] - total / 10 * n / 100_000) <= 2 for s, n in sizes.items() for shard in range(10))
+    times = [r[0] for r in filled.groupBy("__source", "__block").count().select("count").distinct().collect()]
+    assert sorted(times) == [1, 2]  # every block once, half of them again
