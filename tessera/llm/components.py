@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import stored
 
 
-def connected_components(links: DataFrame, job: str) -> DataFrame:
+def connected_components(links: DataFrame, job: str, named: bool = True) -> DataFrame:
     """(id, component): each linked node with the smallest node it can reach.
 
     ``links`` has the columns a and b, in any direction and any number. Each round maps
@@ -16,7 +16,8 @@ def connected_components(links: DataFrame, job: str) -> DataFrame:
     keeps the links between what they map to. Hashes are seeded anew each round, so about
     half of the nodes of any chain go in a round, whatever the order of its identifiers:
     rounds grow with the logarithm of the longest chain. Then the maps are followed back
-    and every component gets its smallest node. A hub's links are reduced within tasks
+    and every component gets its smallest node; unless ``named``, it keeps the node that
+    the maps end in, which saves a pass. A hub's links are reduced within tasks
     before they move, and each round is written to the shared folder.
     """
     rounds: list[DataFrame] = []
@@ -40,6 +41,8 @@ def connected_components(links: DataFrame, job: str) -> DataFrame:
     while rounds:
         last = found.select(F.col("id").alias("component"), F.col("component").alias("__last"))
         found = rounds.pop().join(last, "component", "left").select("id", F.coalesce("__last", "component").alias("component"))
+    if not named:
+        return found
     found = stored(found, job)
     smallest = found.groupBy("component").agg(F.min("id").alias("__smallest"))
     return found.join(smallest, "component").select("id", F.col("__smallest").alias("component"))

@@ -161,7 +161,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     banded = classes.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
     candidates = banded.join(shared, "band").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    families = connected_components(stored(candidates.distinct(), "near_copies"), "near_copies")
+    families = connected_components(stored(candidates.distinct(), "near_copies"), "near_copies", named=False)
 
     links = _compare_families(families, classes, ids, words, threshold)
     copies = known.join(classes.where("rows > 1").select("set", F.col("id").alias("b")), "set").select(F.col("id").alias("a"), "b")
