@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tessera.plans import movies, passengers, payments, taxi
-from tessera.session import table_path
 
 
 def test_approx_distinct_raters_within_bounds(spark, small_dir):
@@ -51,6 +50,14 @@ def test_no_python_in_routing_and_reports(spark, small_dir):
 
 
 def test_dimension_join_does_not_shuffle_ratings(spark, small_dir):
-    plan = _plan(movies.join_ratings_movies_right(spark, small_dir))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    assert table_path(small_dir, "movies")
+    lines = movies.join_ratings_movies_right(spark, small_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [next((i for i, c in enumerate(line) if c.isalpha()), 0) for line in lines]
+    whole = [i for i, line in enumerate(lines) if "FileScan" in line and "rating:double" in line]
+    assert whole
+    for at in whole:  # the scan of whole ratings, not the one of their distinct movies
+        above, level = [], depth[at]
+        for i in range(at - 1, -1, -1):
+            if depth[i] < level:
+                above.append(lines[i])
+                level = depth[i]
+        assert any("BroadcastHashJoin" in line for line in above) and not any("Exchange" in line for line in above), above
