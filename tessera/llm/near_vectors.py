@@ -8,6 +8,9 @@ After the rounds an exact search for a sample of vectors measures recall, apart
 for vectors in large groups and for all others. While either is low, sort
 neighbours from new projections join the graph and another round follows.
 
+Neighbours are searched with vectors in half precision, packed as bytes: a quarter
+of the size in double precision, which decides about every link in the end.
+
 Links at the threshold give groups. Vectors of one group are then compared in
 blocks, which gives each its number of links without a table of pairs.
 """
@@ -35,12 +38,32 @@ LARGE, AUDIT_LARGE, AUDIT_OTHERS = 32, 200, 1000
 RECALL = 0.99
 #: Centres whose neighbours one task compares at a time; vectors of a group compared at once.
 CENTRES, BLOCK = 2048, 1024
+#: A cosine in half precision is off by under twice 2**-11, so this finds all pairs at the threshold.
+MARGIN = 0.001
 
 _EDGE = "a long, b long, sim double"
 
 
-def _matrix(column) -> np.ndarray:
-    return np.stack(column.to_numpy()) if len(column) else np.zeros((0, 1))
+def _matrix(column, dtype=np.float64) -> np.ndarray:
+    """Packed vectors of one length as rows, at least in single precision."""
+    rows = np.frombuffer(b"".join(column), dtype).reshape(len(column), -1) if len(column) else np.zeros((0, 1), dtype)
+    return rows.astype(np.float32) if dtype == np.float16 else rows
+
+
+def _by_length(column) -> list[np.ndarray]:
+    """Positions of the packed vectors of each length."""
+    return list(pd.Series(range(len(column))).groupby([len(x) for x in column]).apply(np.array))
+
+
+def _pack(vectors: pa.Array) -> pa.Array:
+    ends = np.concatenate(([0], vectors.value_lengths().to_numpy().cumsum()))
+    flat = vectors.flatten().to_numpy(zero_copy_only=False) + 0.0  # -0.0 becomes 0.0
+
+    def as_bytes(dtype) -> pa.Array:
+        buffers = [None, pa.py_buffer((ends * np.dtype(dtype).itemsize).astype(np.int32)), pa.py_buffer(flat.astype(dtype).tobytes())]
+        return pa.Array.from_buffers(pa.binary(), len(vectors), buffers)
+
+    return pa.StructArray.from_arrays([as_bytes(np.float64), as_bytes(np.float16)], ["vec", "half"])
 
 
 def unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -65,32 +88,29 @@ def _first_graph(nodes: DataFrame, seed: int) -> DataFrame:
 
     def codes(batches):
         for batch in batches:
-            ids, rows = batch["id"].to_numpy(), batch["vec"].to_pylist()
-            by_size: dict[int, list[int]] = {}
-            for i, row in enumerate(rows):
-                by_size.setdefault(len(row), []).append(i)
-            for size, chosen in by_size.items():
-                m = np.array([rows[i] for i in chosen])
+            ids, packed = batch["id"].to_numpy(), batch["half"]
+            rows = packed.to_pylist()
+            for at in _by_length(rows):
+                m = _matrix([rows[i] for i in at], np.float16)
+                size = m.shape[1]
                 planes = np.random.default_rng([seed, size]).normal(size=(size, TABLES * SIGNS))
                 bits = (m @ planes > 0).reshape(len(m), TABLES, SIGNS) @ (1 << np.arange(SIGNS)[::-1])
-                flat = pa.array(m.astype(np.float32).repeat(TABLES, 0).ravel())
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.tile(np.arange(TABLES), len(m)) + TABLES * size), pa.array(bits.ravel().astype(np.int64)),
-                        pa.array(ids[chosen].repeat(TABLES)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(0, (len(m) * TABLES + 1) * size, size, dtype=np.int32)[: len(m) * TABLES + 1]), flat),
+                        pa.array(ids[at].repeat(TABLES)), packed.take(pa.array(at.repeat(TABLES))),
                     ],
-                    ["place", "code", "id", "vec"],
+                    ["place", "code", "id", "half"],
                 )
 
     def side_by_side(batches):
         for rows in batches:
             for _, table in rows.groupby("place"):
-                ids, m = table["id"].to_numpy(), _matrix(table["vec"])
+                ids, m = table["id"].to_numpy(), _matrix(table["half"], np.float16)
                 for k in range(1, min(NEXT + 1, len(ids))):
                     yield pd.DataFrame({"a": ids[:-k], "b": ids[k:], "sim": np.einsum("ij,ij->i", m[:-k], m[k:]).astype(float)})
 
-    coded = nodes.select("id", "vec").mapInArrow(codes, "place long, code long, id long, vec array<float>")
+    coded = nodes.select("id", "half").mapInArrow(codes, "place long, code long, id long, half binary")
     return coded.repartitionByRange("place", "code", "id").sortWithinPartitions("place", "code", "id").mapInPandas(side_by_side, _EDGE)
 
 
@@ -115,24 +135,27 @@ def _descend(graph: DataFrame, nodes: DataFrame, count: int, threshold: float) -
     named = members.groupBy("centre").agg(F.ceil(F.count("*") / (4 * WIDTH)).alias("parts"))
     members = (
         members.join(named, "centre").withColumn("part", F.pmod(F.xxhash64("id", "centre"), "parts"))
-        .join(worst, "id").join(nodes.select("id", F.col("vec").cast("array<float>").alias("vec")), "id")
+        .join(worst, "id").join(nodes.select("id", "half"), "id")
         .withColumn("task", F.pmod(F.xxhash64("centre", "part"), F.lit(max(1, ceil(count / CENTRES)))))
-        .select("task", "centre", "part", "id", "worst", "vec")
+        .select("task", "centre", "part", "id", "worst", "half")
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        # All neighbours of a centre have its length.
+        found = [pairs for at in _by_length(rows["half"]) for pairs in compare_equal_lengths(rows.iloc[at])]
+        return pd.concat(found).drop_duplicates(["a", "b"]) if found else pd.DataFrame({"a": [], "b": [], "sim": []})
+
+    def compare_equal_lengths(rows: pd.DataFrame):
         rows = rows.sort_values(["centre", "part", "id"])
         group = (rows["centre"].diff().ne(0) | rows["part"].diff().ne(0)).cumsum().to_numpy()
-        ids, least, m = rows["id"].to_numpy(), rows["worst"].to_numpy(), _matrix(rows["vec"])
-        found = []
+        ids, least, m = rows["id"].to_numpy(), rows["worst"].to_numpy(), _matrix(rows["half"], np.float16)
         for k in range(1, len(ids)):
             at = np.flatnonzero(group[k:] == group[:-k])
             if not len(at):
                 break
             sim = np.einsum("ij,ij->i", m[at], m[at + k]).astype(float)
             better = sim > np.minimum(least[at], least[at + k])
-            found.append(pd.DataFrame({"a": ids[at][better], "b": ids[at + k][better], "sim": sim[better]}))
-        return pd.concat(found).drop_duplicates(["a", "b"]) if found else pd.DataFrame({"a": [], "b": [], "sim": []})
+            yield pd.DataFrame({"a": ids[at][better], "b": ids[at + k][better], "sim": sim[better]})
 
     new = members.groupBy("task").applyInPandas(compare, _EDGE)
     return _closest(graph.select("a", "b", "sim").unionAll(new), widths)
@@ -141,8 +164,15 @@ def _descend(graph: DataFrame, nodes: DataFrame, count: int, threshold: float) -
 def _confirm(near: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose cosine in double precision reaches the threshold."""
     a, b = (nodes.select(F.col("id").alias(x), F.col("vec").alias(f"vec_{x}")) for x in "ab")
-    cosine = F.aggregate(F.zip_with("vec_a", "vec_b", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    return near.join(a, "a").join(b, "b").where(cosine >= threshold).select("a", "b")
+
+    def linked(vec_a: pa.Array, vec_b: pa.Array) -> pa.Array:
+        rows_a, rows_b = vec_a.to_pylist(), vec_b.to_pylist()
+        near = np.zeros(len(rows_a), bool)
+        for at in _by_length(rows_a):
+            near[at] = np.einsum("ij,ij->i", _matrix([rows_a[i] for i in at]), _matrix([rows_b[i] for i in at])) >= threshold
+        return pa.array(near)
+
+    return near.join(a, "a").join(b, "b").where(F.arrow_udf(linked, "boolean")("vec_a", "vec_b")).select("a", "b")
 
 
 def _recall(groups: DataFrame, nodes: DataFrame, threshold: float) -> tuple[float, float]:
@@ -204,18 +234,18 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     searched once and count as often as they occur. Repeated rows are separate
     vectors. Raises RuntimeError if the sampled recall stays below ``RECALL``.
     """
-    units = stored(unit_vectors(vectors, id_col, vector_col), "near_vectors")
-    nodes = stored(units.groupBy("vec").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "near_vectors")
+    packed = F.arrow_udf(_pack, "vec binary, half binary")("vec")
+    units = stored(unit_vectors(vectors, id_col, vector_col).select("id", packed.alias("packed")).select("id", "packed.*"), "near_vectors")
+    nodes = stored(units.groupBy("vec", "half").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "near_vectors")
     count = nodes.count()
     graph = stored(_closest(_first_graph(nodes, seed)), "near_vectors")
     for turn in range(1, ROUNDS + MORE_ROUNDS + 1):
         if turn > ROUNDS:
             widths = graph.groupBy("a").agg(F.max("width").alias("width"))
             graph = stored(_closest(graph.select("a", "b", "sim").unionAll(_first_graph(nodes, seed + turn)), widths), "near_vectors")
-        graph = stored(_descend(graph, nodes, count, threshold), "near_vectors")
+        graph = stored(_descend(graph, nodes, count, threshold - MARGIN), "near_vectors")
         if turn >= ROUNDS:
-            # Single precision proposes links, with a margin; double precision decides.
-            near = graph.where(F.col("sim") >= threshold - 1e-5)
+            near = graph.where(F.col("sim") >= threshold - MARGIN)
             groups = stored(connected_components(_confirm(near, nodes, threshold), "near_vectors"), "near_vectors")
             recall = _recall(groups, nodes, threshold)
             if min(recall) >= RECALL:
@@ -227,7 +257,7 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
         nodes.join(groups, "id", "left").join(_count_links(groups, nodes, threshold), "id", "left")
         .select("vec", F.coalesce("component", "id").alias("component"), (F.coalesce("links", "copies") - 1).alias("n_links"))
     )
-    named = units.join(found, "vec").groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component").alias("component"))
+    named = units.drop("half").join(found, "vec").groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component").alias("component"))
     return vectors.select(F.col(id_col).alias("id")).join(named, "id", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component")
     )

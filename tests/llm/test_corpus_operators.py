@@ -176,6 +176,21 @@ def test_near_vectors(spark):
     assert got == {i: (int(near[i].sum()) - 1, int(near[i].argmax())) for i in range(len(m))} | {len(m) + i: (0, len(m) + i) for i in range(4)}
 
 
+def test_near_vectors_of_different_lengths(spark):
+    rng = np.random.default_rng(6)
+    vectors = []
+    for size in (8, 24, 64):
+        base = rng.normal(size=(30, size))
+        vectors += np.concatenate((base, 3 * base + 0.02 * rng.normal(size=base.shape), -0.0 * base[:1], base[:2])).tolist()
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = {r["id"]: (r["n_links"], r["component"]) for r in near_vector_groups(rows).collect()}
+    for start in (0, 63, 126):
+        for i in range(30):
+            links = 2 if i < 2 else 1
+            assert got[start + i] == got[start + 30 + i] == (links, start + i)
+        assert got[start + 60] == (0, start + 60) and got[start + 61] == (2, start)
+
+
 def test_near_vectors_find_pairs_beside_a_large_group(spark, monkeypatch):
     rng = np.random.default_rng(4)
     pairs = rng.normal(size=(600, 64))
