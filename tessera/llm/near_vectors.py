@@ -55,32 +55,39 @@ def _by_length(column) -> list[np.ndarray]:
     return list(pd.Series(range(len(column))).groupby([len(x) for x in column]).apply(np.array))
 
 
-def _pack(vectors: pa.Array) -> pa.Array:
-    ends = np.concatenate(([0], vectors.value_lengths().to_numpy().cumsum()))
-    flat = vectors.flatten().to_numpy(zero_copy_only=False) + 0.0  # -0.0 becomes 0.0
-
-    def as_bytes(dtype) -> pa.Array:
-        buffers = [None, pa.py_buffer((ends * np.dtype(dtype).itemsize).astype(np.int32)), pa.py_buffer(flat.astype(dtype).tobytes())]
-        return pa.Array.from_buffers(pa.binary(), len(vectors), buffers)
-
-    return pa.StructArray.from_arrays([as_bytes(np.float64), as_bytes(np.float16)], ["vec", "half"])
+def _pack_units(vectors: pa.Array) -> pa.Array:
+    """Each vector at length 1 as bytes, in double and in half precision; null if it has no direction."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    flat = vectors.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)  # null components become NaN
+    full = lengths > 0
+    starts = (lengths.cumsum() - lengths)[full]
+    largest, norm = np.zeros(len(vectors)), np.ones(len(vectors))
+    with np.errstate(all="ignore"):
+        if len(starts):
+            largest[full] = np.maximum.reduceat(np.abs(flat), starts)
+            flat = flat / largest.repeat(lengths)
+            norm[full] = np.sqrt(np.add.reduceat(flat * flat, starts))
+        flat = flat / norm.repeat(lengths) + 0.0  # -0.0 becomes 0.0
+        ends = np.concatenate(([0], lengths.cumsum()))
+
+        def as_bytes(dtype) -> pa.Array:
+            buffers = [None, pa.py_buffer((ends * np.dtype(dtype).itemsize).astype(np.int32)), pa.py_buffer(flat.astype(dtype).tobytes())]
+            return pa.Array.from_buffers(pa.binary(), len(vectors), buffers)
+
+        lost = ~(np.isfinite(largest) & (largest > 0))
+        return pa.StructArray.from_arrays([as_bytes(np.float64), as_bytes(np.float16)], ["vec", "half"], mask=pa.array(lost))
 
 
 def unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(id, vec): the vectors at length 1.
+    """(id, vec, half): the vectors at length 1, packed in double and in half precision.
 
-    Vectors that are null or zero or hold a null or non-finite component are
-    left out, as are rows without an identifier.
+    Vectors that are null, empty or zero or hold a null or non-finite component
+    are left out, as are rows without an identifier. The table is stored, so
+    that the filter does not pack the vectors a second time.
     """
-    finite = F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (
-        vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vec"))
-        .where("id is not null and vec is not null").where(finite)
-        .withColumn("largest", F.array_max(F.transform("vec", F.abs))).where("largest > 0")
-        .withColumn("vec", F.transform("vec", lambda x: x / F.col("largest")))
-        .withColumn("norm", F.sqrt(F.aggregate("vec", F.lit(0.0), lambda s, x: s + x * x)))
-        .select("id", F.transform("vec", lambda x: x / F.col("norm")).alias("vec"))
-    )
+    packed = F.arrow_udf(_pack_units, "vec binary, half binary")(vector_col)
+    named = vectors.select(F.col(id_col).alias("id"), packed.alias("packed"))
+    return stored(named.select("id", "packed.*"), "near_vectors").where("id is not null and vec is not null")
 
 
 def _first_graph(nodes: DataFrame, seed: int) -> DataFrame:
@@ -234,8 +241,7 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     searched once and count as often as they occur. Repeated rows are separate
     vectors. Raises RuntimeError if the sampled recall stays below ``RECALL``.
     """
-    packed = F.arrow_udf(_pack, "vec binary, half binary")("vec")
-    units = stored(unit_vectors(vectors, id_col, vector_col).select("id", packed.alias("packed")).select("id", "packed.*"), "near_vectors")
+    units = unit_vectors(vectors, id_col, vector_col)
     nodes = stored(units.groupBy("vec", "half").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "near_vectors")
     count = nodes.count()
     graph = stored(_closest(_first_graph(nodes, seed)), "near_vectors")

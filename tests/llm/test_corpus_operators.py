@@ -168,12 +168,12 @@ def test_near_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(150, 24))
     vectors = np.concatenate((base, base[:40] + 0.02 * rng.normal(size=(40, 24)), base[:3])).tolist()
-    odd = [None, [0.0] * 24, [float("nan")] * 24, [1.0, 2.0]]
+    odd = [None, [0.0] * 24, [1.0, float("nan")] * 12, [1.0, 2.0], [], [None] + [1.0] * 23, [float("inf")] + [1.0] * 23]
     rows = spark.createDataFrame(list(enumerate(vectors + odd)), "vec_id long, embedding array<double>")
     got = {r["id"]: (r["n_links"], r["component"]) for r in near_vector_groups(rows).collect()}
     m = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
     near = m @ m.T >= 0.95
-    assert got == {i: (int(near[i].sum()) - 1, int(near[i].argmax())) for i in range(len(m))} | {len(m) + i: (0, len(m) + i) for i in range(4)}
+    assert got == {i: (int(near[i].sum()) - 1, int(near[i].argmax())) for i in range(len(m))} | {len(m) + i: (0, len(m) + i) for i in range(len(odd))}
 
 
 def test_near_vectors_of_different_lengths(spark):
