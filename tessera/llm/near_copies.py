@@ -31,8 +31,8 @@ from tessera.llm.wordhash import lower_ascii, mixed, text_groups, word_hashes
 ROWS = 5
 #: Chance that a pair exactly at the threshold shares no band.
 MISS = 1e-6
-#: Documents of a family compared at once.
-BLOCK = 512
+#: Documents in a part of a family, and shingles in it on average; two parts are compared at once.
+BLOCK, SHINGLES = 512, 4_000_000
 _COLUMNS = 8192
 
 
@@ -154,8 +154,8 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     # Documents with the same set are one class, named by its smallest identifier.
     classes = stored(
-        known.where("set is not null").groupBy("set").agg(F.min(F.struct("id", "bands")).alias("first"), F.count("*").alias("rows"))
-        .select("set", "first.id", "first.bands", "rows"),
+        known.where("set is not null").groupBy("set").agg(F.min(F.struct("id", "bands", "n_shingles")).alias("first"), F.count("*").alias("rows"))
+        .select("set", "first.*", "rows"),
         "near_copies",
     )
     banded = classes.select("id", F.explode("bands").alias("band"))
@@ -173,7 +173,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def _compare_families(families: DataFrame, classes: DataFrame, ids: DataFrame, words: int, threshold: float) -> DataFrame:
     """Links within each family that together join all documents that belong together."""
-    parts = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    # Families of long texts have more parts, so that a task holds a bounded number of shingles.
+    lengths = families.join(classes.select("id", "n_shingles"), "id")
+    parts = lengths.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / SHINGLES)).alias("parts"))
     placed = families.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     # A family of one part is one block; otherwise each pair of parts is.
     other = F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))

@@ -95,21 +95,24 @@ def test_components_of_a_long_chain(spark, monkeypatch):
     assert len(written) < 40  # two tables a round
 
 
-def test_near_copies_match_brute_force(spark):
+@pytest.mark.parametrize("block, shingles", [(512, 4_000_000), (512, 150), (2, 4_000_000)])
+def test_near_copies_match_brute_force(spark, monkeypatch, block, shingles):
+    monkeypatch.setattr(near_copies, "BLOCK", block)
+    monkeypatch.setattr(near_copies, "SHINGLES", shingles)
     r, texts = random.Random(2), []
     for i in range(25):
         base = prose(i, 60).split()
         for _ in range(6):
             texts.append(" ".join(w if r.random() > 0.02 else "new" for w in base))
     texts += ["", None, "two words", "Two WORDS", "one", prose(99, 60_000)]
-    shingles = [{tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if (w := (t or "").lower().split()) else set() for t in texts]
+    sets = [{tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if (w := (t or "").lower().split()) else set() for t in texts]
     group = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
-        if shingles[a] and 100 * len(shingles[a] & shingles[b]) >= 85 * len(shingles[a] | shingles[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
             group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
     docs = table(spark, [(i, t, "x") for i, t in enumerate(texts)])
     got = {r["id"]: (r["n_shingles"], r["component"]) for r in near_copies.near_copy_groups(docs, words=3, threshold=0.85).collect()}
-    assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(shingles, group, strict=True))}
+    assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
 def test_quality_and_language_on_held_out_rows(spark):
