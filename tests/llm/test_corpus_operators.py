@@ -18,7 +18,7 @@ from tessera.llm.near_vectors import near_vector_groups
 from tessera.llm.packed import in_slices
 from tessera.llm.personal_data import KINDS, pattern_spans, train_field
 from tessera.llm.storage import stored
-from tessera.llm.token_store import code_lengths, pack, read_token_ids, unpack, write_token_ids
+from tessera.llm.token_store import WordEncoder, code_lengths, pack, read_token_ids, unpack, write_token_ids
 from tessera.session import session_conf
 
 DOCS = "doc_id long, text string, lang string, source string, kept string"
@@ -239,6 +239,30 @@ def test_token_files_equal_the_tokenizer(spark):
     assert read_token_ids(*write_token_ids(docs.limit(0), path)).count() == 0
 
 
+def test_words_of_letters_reach_the_tokenizer_together():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    plain, given = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    r = random.Random(3)
+    words = ["".join(r.choices("abcdeéßñµÀZ", k=r.randrange(1, 12))) for _ in range(5000)]
+    texts = [" ".join(words), "One\n\ttwo\x0b12 x\xa0y.\xa0,\r\n", "", "Ωμέγα isn't Here\u2003now", "don't 'Tis\nit's"]
+    want = [[*plain.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+
+    def ids():
+        return [np.frombuffer(x.as_py(), "<u4").tolist() for x in encoder.encode(pa.array(texts), 1)]
+
+    assert ids() == want and len(given) < 200
+    encoder.known.clear()
+    encoder.ends[:] = False  # a vocabulary that does not mark the ends of words
+    assert ids() == want
+
+
 def test_token_files_in_order_of_their_names_hold_the_corpus_in_order(spark):
     from pyarrow import fs
 
